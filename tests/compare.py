@@ -7,6 +7,7 @@ import decimal
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 LANDED = ["listing_snapshots", "price_feed", "investor_flows", "market_cap", "index_price", "price_pages", "load_runs"]
@@ -26,8 +27,10 @@ def _norm(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, list):
         return tuple(v)
     if isinstance(v, pd.Timestamp):
