@@ -53,6 +53,10 @@ class Inputs:
 
 
 # Bars in SQL: complete deliveries, last one per (code, trade_date) wins.
+def bars_sql(source: str = "price_feed") -> str:
+    return BARS_SQL.replace("FROM price_feed", f"FROM {source}")
+
+
 BARS_SQL = """
 SELECT code, trade_date AS date, open, high, low, close, volume, CAST(chg AS DECIMAL(20,5)) AS chg
 FROM (

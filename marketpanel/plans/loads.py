@@ -26,6 +26,7 @@ from marketpanel.plans.common import (
     DEFAULT_DAY,
     Inputs,
     as_date,
+    bars_sql,
     company_info_sql,
 )
 from marketpanel.plans.stores import store_for
@@ -229,3 +230,32 @@ def watch_history_reload(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.struct("started_at", "run_id", "received_at", "volume", "traded_value")).alias("w")
     ).select("code", "date", "w.*")
     return kept_base.select(*BAR_COLUMNS).unionByName(kept_watch.select(*BAR_COLUMNS))
+
+
+WATCH_HISTORY_RELOAD_SQL = f"""
+WITH watch AS (SELECT run_id, started_at FROM load_runs WHERE tasks = ['watch']),
+base AS ({bars_sql("(SELECT * FROM price_feed WHERE run_id NOT IN (SELECT run_id FROM watch))")}),
+starts AS (
+  SELECT p.code, p.run_id, w.started_at, min(p.trade_date) AS from_date
+  FROM price_feed p JOIN watch w ON w.run_id = p.run_id GROUP BY ALL
+),
+wb AS (
+  SELECT DISTINCT p.code, p.run_id, w.started_at, p.trade_date AS date, open, high, low, close, volume, chg
+  FROM price_feed p JOIN watch w ON w.run_id = p.run_id
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    AND volume IS NOT NULL AND chg IS NOT NULL
+),
+kept_base AS (
+  SELECT b.* FROM base b JOIN (SELECT code, min(from_date) AS mf FROM starts GROUP BY code) s ON s.code = b.code
+  WHERE b.date < s.mf
+),
+kept_watch AS (
+  SELECT * FROM wb WHERE NOT EXISTS (
+    SELECT 1 FROM starts l WHERE l.code = wb.code
+      AND (l.started_at > wb.started_at OR (l.started_at = wb.started_at AND l.run_id > wb.run_id))
+      AND l.from_date <= wb.date)
+)
+SELECT code, date, open, high, low, close, volume, CAST(chg AS DOUBLE) AS chg FROM kept_base
+UNION ALL
+SELECT code, date, open, high, low, close, volume, chg FROM kept_watch
+"""
