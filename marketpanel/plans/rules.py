@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from marketpanel.operators import custom, indicators as ind, rules
 from marketpanel.operators.series import by_key, sma, trailing
 from marketpanel.plans.common import BARS_SQL, DEFAULT_DAY, Inputs, as_date, company_info_sql
-from marketpanel.plans.indicators import _GAINS, _RSI_PARTS, _RSI_SELECT
+from marketpanel.plans.indicators import _RSI_PARTS, _RSI_SELECT
+from marketpanel.plans.stores import store_for
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,9 +235,17 @@ PRESETS = {p.rule: p for p in (rules.RSI_PRESET, rules.BOLLINGER_PRESET, rules.S
 
 
 def rule_account(spark: SparkSession, data_dir: str, rule: str) -> dict[str, DataFrame]:
+    """Ledger, equity curve and summary of one preset rule.
+
+    The ledger is written once as a stored table and read back, so the grouped
+    scan runs once however many outputs (equity, summary) read it, and the
+    outputs' lineage starts at the stored table.
+    """
     preset = PRESETS[rule]
     bars, orders = _rule_orders(spark, data_dir, preset)
-    ledger = rules.trade_ledger(orders, preset)
+    store = store_for(spark, data_dir)
+    store.overwrite(f"trade_ledger_{rule}", rules.trade_ledger(orders, preset))
+    ledger = store.read(f"trade_ledger_{rule}")
     curve = rules.equity_curve(bars, ledger, preset)
     return {"ledger": ledger, "equity": curve, "summary": rules.strategy_summary(curve, ledger, preset)}
 
