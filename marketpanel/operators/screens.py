@@ -130,16 +130,29 @@ def buy_power_screen(report: DataFrame, agent: DataFrame, as_of: dt.date) -> Dat
     )
 
 
-def day_major_flows(latest: DataFrame) -> DataFrame:
-    """Per ``(code, trade_date)`` with any flow row: the major net buying, missing or NULL as 0."""
+def day_major_flows(flows: DataFrame) -> DataFrame:
+    """Per ``(code, trade_date)`` with any flow row: the major net buying, missing or NULL as 0.
+
+    One aggregate keyed by ``(code, trade_date)`` takes each major label's latest
+    delivery as the maximum of ``(received_at, net_buy)``, so deduplication and the
+    sum share a single shuffle.
+    """
     from marketpanel.operators.loads import MAJOR_LABELS
 
-    major = F.coalesce(F.sum(F.when(F.col("investor").isin(MAJOR_LABELS), F.col("net_buy"))), F.lit(0)).cast("long")
-    return latest.groupBy("code", "trade_date").agg(major.alias("major_net_buy"))
+    latest = [
+        F.max(F.when(F.col("investor") == label, F.struct("received_at", "net_buy"))).alias(f"_m{i}")
+        for i, label in enumerate(MAJOR_LABELS)
+    ]
+    wide = flows.groupBy("code", "trade_date").agg(*latest)
+    total = None
+    for i in range(len(MAJOR_LABELS)):
+        term = F.coalesce(F.col(f"_m{i}.net_buy"), F.lit(0))
+        total = term if total is None else total + term
+    return wide.select("code", "trade_date", total.cast("long").alias("major_net_buy"))
 
 
-def daily_buy_power(latest_flows: DataFrame, market_cap: DataFrame) -> DataFrame:
-    """Buy power for every code-day that has both a cap row and a flow row."""
+def daily_buy_power(flows: DataFrame, market_cap: DataFrame) -> DataFrame:
+    """Buy power for every code-day that has both a cap row and a flow row (raw flow deliveries in)."""
     caps = market_cap.groupBy("code", "trade_date").agg(F.max("market_cap").alias("market_cap"))
-    out = day_major_flows(latest_flows).join(caps, ["code", "trade_date"])
+    out = day_major_flows(flows).join(caps, ["code", "trade_date"])
     return out.withColumn("buy_power", safe_div("major_net_buy", "market_cap") * 100)

@@ -121,10 +121,11 @@ def load_investor_flows(store: TableStore, flows: DataFrame) -> DataFrame:
         "daily_flows", batch, keys=["code", "trade_date", "investor"],
         order=["received_at", "net_buy", "buy_value", "sell_value"], partition_by=["year"],
     )
-    touched = batch.select("year").distinct()
-    stored = store.read("daily_flows").join(touched, "year", "left_semi")
+    # The years a batch touches: a short list bounded by the calendar, not by the data.
+    touched = [str(r[0]) for r in batch.select("year").distinct().collect()]
+    stored = store.read("daily_flows", partitions=touched)
     agent = loads.pivot_investors(stored).withColumn("year", F.year("date"))
-    store.replace_partitions("daily_agent", agent, ["year"])
+    store.replace_partitions("daily_agent", agent, ["year"], touched)
     return store.read("daily_agent")
 
 

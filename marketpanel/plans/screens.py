@@ -27,8 +27,8 @@ def compute_leader_report(src: Inputs, as_of: dt.date) -> DataFrame:
 def store_report(store: TableStore, report: DataFrame, as_of: dt.date) -> DataFrame:
     """Write the dated copy, replace the current report from it, and return the dated rows."""
     dated = report.withColumn("as_of", F.lit(as_of))
-    store.replace_partitions("leader_report_dated", dated, ["as_of"])
-    stored = store.read("leader_report_dated").where(F.col("as_of") == F.lit(as_of)).drop("as_of")
+    store.replace_partitions("leader_report_dated", dated, ["as_of"], [str(as_of)])
+    stored = store.read("leader_report_dated", partitions=[str(as_of)]).drop("as_of")
     store.overwrite("leader_report_current", stored)
     return stored.select(*screens.REPORT_COLUMNS)
 
@@ -78,16 +78,14 @@ LEADER_REPORT_SQL = leader_report_sql()
 
 def screen_from_report(store: TableStore, src: Inputs, as_of: dt.date) -> DataFrame:
     """Buy-power screen over the stored report of ``as_of`` (computed and stored first if absent)."""
-    report = None
-    if store.exists("leader_report_dated"):
-        dated = store.read("leader_report_dated").where(F.col("as_of") == F.lit(as_of))
-        if dated.limit(1).count() > 0:
-            report = dated.drop("as_of")
-    if report is None:
+    stored = store.manifest("leader_report_dated")
+    if stored is not None and str(as_of) in {p["value"] for p in stored["parts"]}:
+        report = store.read("leader_report_dated", partitions=[str(as_of)]).drop("as_of")
+    else:
         report = store_report(store, compute_leader_report(src, as_of), as_of)
-    screen = screens.buy_power_screen(report, src.agent(), as_of)
-    store.replace_partitions("buy_power_screen_dated", screen.withColumn("as_of", F.lit(as_of)), ["as_of"])
-    return store.read("buy_power_screen_dated").where(F.col("as_of") == F.lit(as_of)).select(*SCREEN_COLUMNS)
+    screen = screens.buy_power_screen(report, src.agent(), as_of).withColumn("as_of", F.lit(as_of))
+    store.replace_partitions("buy_power_screen_dated", screen, ["as_of"], [str(as_of)])
+    return store.read("buy_power_screen_dated", partitions=[str(as_of)]).select(*SCREEN_COLUMNS)
 
 
 def buy_power_screen(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_DAY) -> DataFrame:
@@ -114,7 +112,7 @@ def market_buy_power(spark: SparkSession, data_dir: str, day: dt.date | str = DE
     """Whole-market buy power on ``day``, keeping codes above 0.1 percent."""
     d = as_date(day)
     src = Inputs(spark, data_dir)
-    flows = src.latest_flows().where(F.col("trade_date") == F.lit(d))
+    flows = src.table("investor_flows").where(F.col("trade_date") == F.lit(d))
     caps = src.table("market_cap").where(F.col("trade_date") == F.lit(d))
     out = screens.daily_buy_power(flows, caps).where(F.col("buy_power") > screens.MARKET_CUT)
     return out.select("code", "trade_date", "major_net_buy", "market_cap", "buy_power")
@@ -143,7 +141,7 @@ SELECT * FROM ({buy_power_sql()}) WHERE trade_date = DATE '2026-12-30' AND buy_p
 def top_buy_power_daily(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """For every trading day, the ``top_n`` codes with the highest buy power (ties by code)."""
     src = Inputs(spark, data_dir)
-    bp = screens.daily_buy_power(src.latest_flows(), src.table("market_cap")).where(F.col("buy_power").isNotNull())
+    bp = screens.daily_buy_power(src.table("investor_flows"), src.table("market_cap")).where(F.col("buy_power").isNotNull())
     w = Window.partitionBy("trade_date").orderBy(F.col("buy_power").desc(), F.col("code"))
     ranked = bp.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     return ranked.select("trade_date", F.col("rank").cast("int").alias("rank"), "code", "buy_power")
@@ -169,9 +167,11 @@ def leader_report_history(spark: SparkSession, data_dir: str, days: int = 20) ->
     bars = src.bars()
     dates = bars.select("date").distinct().orderBy(F.col("date").desc()).limit(days).withColumnRenamed("date", "as_of")
     report = screens.leader_report_multi(bars, src.table("listing_snapshots"), src.agent(), src.table("market_cap"), dates)
+    # The report dates are a parameter-sized list (``days`` values).
+    touched = [str(r[0]) for r in dates.collect()]
     store = store_for(spark, data_dir)
-    store.overwrite("leader_report_history", report, ["as_of"])
-    return store.read("leader_report_history").select("as_of", *screens.REPORT_COLUMNS)
+    store.replace_partitions("leader_report_dated", report, ["as_of"], touched)
+    return store.read("leader_report_dated", partitions=touched).select("as_of", *screens.REPORT_COLUMNS)
 
 
 def investor_screen_run(

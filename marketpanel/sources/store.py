@@ -1,11 +1,18 @@
 """Stored tables on plain Parquet: upserts, replace-from-date, full refresh, dated reports.
 
-Each table lives in ``<root>/<name>/data``. A write never overwrites the path it
-reads: the merged rows are first written to a staging folder of this run, then
-moved into place with an overwrite that, for partitioned tables, replaces only
-the partitions the batch touches (dynamic partition overwrite). Daily loads
-therefore rewrite a year partition, not the whole history. The staging folder,
-made by the same call, is removed afterwards.
+A table is a set of immutable version folders plus a numbered manifest log:
+
+* every write puts its rows in a fresh ``<root>/<name>/v-<id>/`` folder (partitioned by
+  at most one column, e.g. ``year`` or ``as_of``);
+* a manifest ``<root>/<name>/_manifest/<n>.json`` then lists which version folder holds
+  each live partition (and the schema). Publishing is writing manifest ``n + 1``,
+  created exclusively, so a concurrent writer fails instead of losing rows.
+
+Nothing is ever overwritten or deleted: an upsert that touches one year writes
+that year again and points the manifest at it, leaving older folders for a
+retention job to collect. A failed write leaves the current manifest, and so the
+table, unchanged; a rerun starts over from it. Reads only open the partitions the
+manifest lists (and, when asked, only some of them).
 
 Upserts are keyed: per key the row last in ``order`` wins, and stored rows keep
 their ordering columns, so an older delivery landing late never overwrites a
@@ -28,82 +35,127 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # -- file system -------------------------------------------------------
-    def _fs_path(self, path: str):
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return fs.exists(p)
-
-    def _remove_own(self, path: str) -> None:
-        """Remove a staging folder that this store created in the same call."""
-        fs, p = self._fs_path(path)
-        if fs.exists(p):
-            fs.delete(p, True)
-
-    def data_path(self, name: str) -> str:
-        return f"{self.root}/{name}/data"
+    def _read_text(self, path: str) -> str:
+        fs, p = self._fs(path)
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(p)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return "\n".join(lines)
 
-    def _marker(self, name: str) -> str:
-        return f"{self.root}/{name}/_PUBLISHED"
+    def _create_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _list_dirs(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+    # -- manifests ---------------------------------------------------------
+    def _manifest_dir(self, name: str) -> str:
+        return f"{self.root}/{name}/_manifest"
+
+    def _manifest_numbers(self, name: str) -> list[int]:
+        fs, p = self._fs(self._manifest_dir(name))
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+    def manifest(self, name: str) -> dict | None:
+        numbers = self._manifest_numbers(name)
+        if not numbers:
+            return None
+        text = self._read_text(f"{self._manifest_dir(name)}/{numbers[-1]:010d}.json")
+        return json.loads(text)
+
+    def _publish(self, name: str, schema: T.StructType, partition_by: list[str], parts: list[dict]) -> None:
+        numbers = self._manifest_numbers(name)
+        nxt = (numbers[-1] + 1) if numbers else 1
+        body = {"schema": schema.jsonValue(), "partition_by": partition_by, "parts": parts}
+        self._create_text(f"{self._manifest_dir(name)}/{nxt:010d}.json", json.dumps(body))
 
     def exists(self, name: str) -> bool:
-        return self._exists(self._marker(name))
+        return bool(self._manifest_numbers(name))
 
     # -- reads -------------------------------------------------------------
-    def _stored_schema(self, name: str) -> T.StructType:
-        fs, marker = self._fs_path(self._marker(name))
-        stream = fs.open(marker)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
-        finally:
-            stream.close()
-        return T.StructType.fromJson(json.loads(text))
-
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        if self.exists(name):
-            stored = self._stored_schema(name)
-            if not self._exists(self.data_path(name)):
-                return self.spark.createDataFrame([], stored)
-            return self.spark.read.schema(stored).parquet(self.data_path(name))
-        if schema is None:
-            raise FileNotFoundError(self.data_path(name))
-        return self.spark.createDataFrame([], schema)
+    def read(self, name: str, schema: T.StructType | None = None, partitions: list[str] | None = None) -> DataFrame:
+        """The table's live rows; ``partitions`` limits the read to those partition values."""
+        m = self.manifest(name)
+        if m is None:
+            if schema is None:
+                raise FileNotFoundError(f"{self.root}/{name}")
+            return self.spark.createDataFrame([], schema)
+        stored = T.StructType.fromJson(m["schema"])
+        parts = m["parts"]
+        if partitions is not None:
+            wanted = {str(v) for v in partitions}
+            parts = [p for p in parts if p.get("value") in wanted]
+        if not parts:
+            return self.spark.createDataFrame([], stored)
+        by_root: dict[str, list[str]] = {}
+        for p in parts:
+            by_root.setdefault(p["root"], []).append(p["leaf"])
+        frames = []
+        for root, leafs in by_root.items():
+            base = f"{self.root}/{name}/{root}"
+            paths = [f"{base}/{leaf}" if leaf else base for leaf in leafs]
+            frames.append(self.spark.read.schema(stored).option("basePath", base).parquet(*paths))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     # -- writes ------------------------------------------------------------
-    def _publish(self, name: str, rows: DataFrame, partition_by: list[str] | None, dynamic: bool = True) -> None:
-        staging = f"{self.root}/{name}/_staging-{uuid.uuid4().hex}"
-        writer = rows.write.mode("overwrite")
+    def _write_version(self, name: str, rows: DataFrame, partition_by: list[str]) -> list[dict]:
+        if len(partition_by) > 1:
+            raise ValueError("tables are partitioned by at most one column")
+        root = f"v-{uuid.uuid4().hex}"
+        path = f"{self.root}/{name}/{root}"
+        writer = rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        staged = self.spark.read.schema(rows.schema).parquet(staging)
-        out = staged.write.mode("overwrite")
-        if partition_by:
-            mode = "dynamic" if dynamic else "static"
-            out = out.partitionBy(*partition_by).option("partitionOverwriteMode", mode)
-        out.parquet(self.data_path(name))
-        self._remove_own(staging)
-        fs, marker = self._fs_path(self._marker(name))
-        out_stream = fs.create(marker, True)
-        try:
-            out_stream.write(bytearray(json.dumps(rows.schema.jsonValue()).encode("utf-8")))
-        finally:
-            out_stream.close()
+        writer.parquet(path)
+        if not partition_by:
+            return [{"root": root, "leaf": "", "value": None}]
+        prefix = f"{partition_by[0]}="
+        return [
+            {"root": root, "leaf": d, "value": d[len(prefix):]}
+            for d in sorted(self._list_dirs(path))
+            if d.startswith(prefix)
+        ]
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Replace the table wholly (or, when partitioned, the partitions present in ``rows``)."""
-        # A static overwrite also drops partitions the rows lack.
-        self._publish(name, rows, partition_by, dynamic=False)
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``rows`` (e.g. one dated report)."""
-        self._publish(name, rows, partition_by)
+        """Replace the table wholly."""
+        partition_by = partition_by or []
+        parts = self._write_version(name, rows, partition_by)
+        self._publish(name, rows.schema, partition_by, parts)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: list[str], touched: list[str] | None = None) -> None:
+        """Replace the partitions present in ``rows`` (and empty the ``touched`` ones that it lacks)."""
+        new_parts = self._write_version(name, rows, partition_by)
+        replaced = {p["value"] for p in new_parts} | {str(v) for v in (touched or [])}
+        m = self.manifest(name)
+        kept = [p for p in (m["parts"] if m else []) if p["value"] not in replaced]
+        self._publish(name, rows.schema, partition_by, kept + new_parts)
 
     def upsert(
         self,
@@ -113,16 +165,28 @@ class TableStore:
         order: list[str],
         partition_by: list[str] | None = None,
     ) -> None:
-        """Merge ``batch`` into the table: per key the row last in ``order`` wins."""
-        if self.exists(name):
+        """Merge ``batch`` into the table: per key the row last in ``order`` wins.
+
+        For a partitioned table only the partitions the batch touches are read and
+        rewritten; their values (e.g. the few years a daily load covers) are collected
+        to the driver, which is a list bounded by the partitioning, not by the data.
+        """
+        partition_by = partition_by or []
+        if not self.exists(name):
+            merged = last_per_key(batch, keys, order)
+            self.overwrite(name, merged, partition_by)
+            return
+        touched = None
+        if partition_by:
+            touched = [str(r[0]) for r in batch.select(*partition_by).distinct().collect()]
+            stored = self.read(name, partitions=touched)
+        else:
             stored = self.read(name)
-            if partition_by:
-                touched = batch.select(*partition_by).distinct()
-                stored = stored.join(touched, partition_by, "left_semi")
-            merged = stored.unionByName(batch.select(*stored.columns))
+        merged = last_per_key(stored.unionByName(batch.select(*stored.columns)), keys, order)
+        if partition_by:
+            self.replace_partitions(name, merged, partition_by, touched)
         else:
-            merged = batch
-        self._publish(name, last_per_key(merged, keys, order), partition_by)
+            self.overwrite(name, merged)
 
     def replace_from(
         self,
@@ -137,19 +201,22 @@ class TableStore:
 
         ``from_dates`` holds ``(key, from_date)``; keys not in it keep every row.
         """
-        if self.exists(name):
-            stored = self.read(name)
-            if partition_by:
-                touched = stored.join(from_dates, key).where(F.col(date_col) >= F.col("from_date"))
-                touched = touched.select(*partition_by).unionByName(batch.select(*partition_by)).distinct()
-                stored = stored.join(touched, partition_by, "left_semi")
-            kept = stored.join(from_dates, key, "left").where(
-                F.col("from_date").isNull() | (F.col(date_col) < F.col("from_date"))
-            ).drop("from_date")
-            merged = kept.unionByName(batch.select(*stored.columns))
+        partition_by = partition_by or []
+        if not self.exists(name):
+            self.overwrite(name, batch, partition_by)
+            return
+        stored = self.read(name)
+        kept = stored.join(from_dates, key, "left").where(
+            F.col("from_date").isNull() | (F.col(date_col) < F.col("from_date"))
+        ).drop("from_date")
+        merged = kept.unionByName(batch.select(*stored.columns))
+        if partition_by:
+            hit = stored.join(from_dates, key).where(F.col(date_col) >= F.col("from_date")).select(*partition_by)
+            touched = [str(r[0]) for r in hit.unionByName(batch.select(*partition_by)).distinct().collect()]
+            rows = merged.where(F.col(partition_by[0]).cast("string").isin(touched))
+            self.replace_partitions(name, rows, partition_by, touched)
         else:
-            merged = batch
-        self._publish(name, merged, partition_by)
+            self.overwrite(name, merged)
 
 
 def last_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

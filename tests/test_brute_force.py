@@ -214,3 +214,39 @@ def test_page_parsing_and_plan_without_last_page_cell(spark):
     ]
     plan = pages.page_plan(df).orderBy("page_no").collect()
     assert [(r["page_no"], r["fetched"]) for r in plan] == [(1, True), (2, False), (3, False)]
+
+
+def test_report_history_equals_separate_reports(spark, sf_mid):
+    from marketpanel.plans import screens as screen_jobs
+
+    hist = screen_jobs.leader_report_history(spark, sf_mid).toPandas()
+    dates = sorted(hist["as_of"].unique())
+    assert len(dates) == 20
+    for as_of in (dates[0], dates[10], dates[-1]):
+        one = screen_jobs.compute_leader_report(series_jobs.Inputs(spark, sf_mid), as_of).toPandas()
+        got = hist[hist["as_of"] == as_of].drop(columns="as_of")
+        cols = list(one.columns)
+        a = got[cols].sort_values("code").reset_index(drop=True)
+        b = one.sort_values("code").reset_index(drop=True)
+        pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=1e-9)
+
+
+def test_incremental_load_run_equals_full_load(spark, sf_mid, tmp_path):
+    from marketpanel.plans import loads as load_jobs
+
+    previous = spark.conf.get("spark.marketpanel.store", None)
+    spark.conf.set("spark.marketpanel.store", str(tmp_path / "store"))
+    try:
+        early = load_jobs.daily_load_run(spark, sf_mid, base_date="2026-11-30").toPandas().set_index("task")
+        full = load_jobs.daily_load_run(spark, sf_mid).toPandas().set_index("task")
+        again = load_jobs.daily_load_run(spark, sf_mid).toPandas().set_index("task")
+        bars = series_jobs.Inputs(spark, sf_mid).bars()
+        assert early.loc["price", "row_count"] < full.loc["price", "row_count"] == bars.count()
+        pd.testing.assert_frame_equal(full, again)
+        stored = load_jobs.daily_price_load(spark, sf_mid)
+        assert stored.exceptAll(bars).count() == 0 and bars.exceptAll(stored).count() == 0
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.marketpanel.store")
+        else:
+            spark.conf.set("spark.marketpanel.store", previous)
