@@ -61,9 +61,9 @@ def with_drawdown(df: DataFrame, price: str, key: str = "code", order: str = "da
     return out.withColumn("max_drawdown", F.min("drawdown").over(trailing(w, n)))
 
 
-def monthly_bars(bars: DataFrame) -> DataFrame:
-    """Monthly bars: first open, highest high, lowest low, last close, summed volume."""
-    return bars.groupBy("code", F.trunc("date", "month").alias("month")).agg(
+def monthly_bars(bars: DataFrame, period: str = "month") -> DataFrame:
+    """Monthly (or ``period='year'``) bars: first open, highest high, lowest low, last close, summed volume."""
+    return bars.groupBy("code", F.trunc("date", period).alias(period)).agg(
         F.min_by("open", "date").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -106,3 +106,16 @@ def chart_columns(bars: DataFrame) -> DataFrame:
     return out.withColumn("disparity60", safe_div("close", "ma60") * 100).withColumn(
         "disparity120", safe_div("close", "ma120") * 100
     )
+
+
+def sort_by_date(df: DataFrame, key: str = "code", order: str = "date", descending: bool = False) -> DataFrame:
+    """Rows in date order within each code (a global sort; use for final output only)."""
+    o = F.col(order).desc() if descending else F.col(order)
+    return df.orderBy(F.col(key), o)
+
+
+def head_tail(df: DataFrame, n: int, key: str = "code", order: str = "date", last: bool = False) -> DataFrame:
+    """The first (or last) ``n`` bars of each code; Spark limits each group before the shuffle."""
+    o = F.col(order).desc() if last else F.col(order)
+    w = Window.partitionBy(key).orderBy(o)
+    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")

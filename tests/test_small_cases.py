@@ -159,3 +159,52 @@ def test_investor_pivot_skips_incomplete_days(spark):
     df = spark.createDataFrame(rows, "code string, trade_date date, investor string, sell_value long, buy_value long, net_buy long, received_at timestamp_ntz")
     out = loads.pivot_investors(df).collect()
     assert len(out) == 1 and out[0]["code"] == "a" and out[0]["kt"] == 99 and out[0]["tot"] == 11
+
+
+def test_vendor_layouts_conform_to_bars(spark):
+    from marketpanel.sources import vendor
+
+    krx = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), 100, 110, 90, 105, 1000, 105000, 5.0)],
+        "`날짜` date, `시가` long, `고가` long, `저가` long, `종가` long, `거래량` long, `거래대금` long, `등락률` double",
+    )
+    reader = spark.createDataFrame(
+        [("20240102", "000020", 100.0, 110.0, 90.0, 105.0, 1000.0, 0.05), ("20231229", "000020", 1.0, 1.0, 1.0, 1.0, 1.0, 0.0)],
+        "Date string, Code string, Open double, High double, Low double, Close double, Volume double, Change double",
+    )
+    layout = vendor.BarLayout("reader", vendor.READER_LAYOUT.columns, "fraction", "yyyyMMdd")
+    a = vendor.conform_bars(krx, vendor.KRX_LAYOUT, code="000020").collect()[0]
+    b = vendor.conform_bars(reader, layout, from_date=dt.date(2024, 1, 1)).collect()
+    assert len(b) == 1
+    assert (a["code"], a["date"], a["close"], a["chg"]) == ("000020", dt.date(2024, 1, 2), 105, 5.0)
+    assert (b[0]["code"], b[0]["date"], b[0]["close"]) == ("000020", dt.date(2024, 1, 2), 105)
+    assert b[0]["chg"] == pytest.approx(5.0)
+    both = vendor.union_batches(vendor.conform_bars(krx, vendor.KRX_LAYOUT, code="000020"), reader.limit(0).selectExpr("Code AS code"))
+    assert both.count() == 1
+
+
+def test_dates_parse_strictly_and_format(spark):
+    from marketpanel.sources import vendor
+
+    df = spark.createDataFrame([("20240131",), ("2024-13-01",)], "s string")
+    lenient = [r[0] for r in df.select(vendor.parse_dates("s", "yyyyMMdd", strict=False)).collect()]
+    assert lenient == [dt.date(2024, 1, 31), None]
+    with pytest.raises(Exception):
+        df.select(vendor.parse_dates("s", "yyyyMMdd")).collect()
+    out = spark.createDataFrame([(dt.date(2024, 1, 31),)], "d date").select(vendor.format_dates("d"), vendor.format_dates("d", "yyyy-MM-dd"))
+    assert tuple(out.collect()[0]) == ("20240131", "2024-01-31")
+
+
+def test_cast_ohlcv_raises_on_bad_text(spark):
+    from marketpanel.sources import vendor
+
+    df = spark.createDataFrame([("1,000",)], "open string")
+    with pytest.raises(Exception):
+        vendor.cast_ohlcv(df, ("open",)).collect()
+
+
+def test_head_tail_and_yearly_bars(spark):
+    out = series.head_tail(bars_of(spark, CLOSES), 2, last=True)
+    assert sorted(column(out, "close")) == [99, 121]
+    yearly = series.monthly_bars(bars_of(spark, CLOSES), "year").collect()[0]
+    assert (yearly["open"], yearly["high"], yearly["close"], yearly["bar_count"]) == (100, 121, 121, 5)
