@@ -207,3 +207,34 @@ INVESTOR_SCREEN_RUN_SQL = f"""
 SELECT 'report' AS stage, code, name, leader, corr_inst, corr_foreign, market_cap, CAST(NULL AS DOUBLE) AS buy_power
 FROM ({LEADER_REPORT_SQL})
 """
+
+
+def investor_buy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code-day: institutional and foreign net buying and how many days in a row each has bought.
+
+    A streak counts consecutive stored code-days with net buying above zero and
+    restarts at the first day without; it is the bar number minus the number of
+    the last non-buying day, both running values over one window per code.
+    """
+    agent = screens.institutional_flow(Inputs(spark, data_dir).agent())
+    w = Window.partitionBy("code").orderBy("date")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    i = F.row_number().over(w)
+    out = agent.select("code", "date", F.col("inst").alias("inst_net"), F.col("foreign").alias("foreign_net"), i.alias("_i"))
+    for side in ("inst", "foreign"):
+        last_break = F.last(F.when(~(F.col(f"{side}_net") > 0), F.col("_i")), True).over(upto)
+        out = out.withColumn(f"{side}_streak", (F.col("_i") - F.coalesce(last_break, F.lit(0))).cast("int"))
+    return out.drop("_i")
+
+
+INVESTOR_BUY_STREAKS_SQL = f"""
+WITH a AS (
+  SELECT code, date, ts + sm + yk AS inst_net, fr AS foreign_net,
+         row_number() OVER (PARTITION BY code ORDER BY date) AS i
+  FROM ({AGENT_SQL})
+)
+SELECT code, date, inst_net, foreign_net,
+  CAST(i - coalesce(max(CASE WHEN NOT inst_net > 0 THEN i END) OVER w, 0) AS INTEGER) AS inst_streak,
+  CAST(i - coalesce(max(CASE WHEN NOT foreign_net > 0 THEN i END) OVER w, 0) AS INTEGER) AS foreign_streak
+FROM a WINDOW w AS (PARTITION BY code ORDER BY date ROWS UNBOUNDED PRECEDING)
+"""
