@@ -80,27 +80,28 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_snapshots) AND nam
 
 
 # ------------------------------------------------------------------ prices
-def incremental_feed(feed: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Feed rows a load must consider given the stored table.
+def incremental_feed(feed: DataFrame, marks: dict) -> DataFrame:
+    """Feed rows a load must consider given the stored table's high-water marks.
 
     Every bar dated from the stored maximum date (inclusive) on, plus every
     delivery that landed at or after the stored landing watermark (late and
-    revised bars). With nothing stored, the whole landed history is loaded.
+    revised bars). With nothing stored, the whole landed history is loaded. The
+    marks live in the table's manifest, so no stored rows are read to find them.
     """
-    if stored is None:
+    if not marks.get("date") or not marks.get("received_at"):
         return feed
-    marks = stored.agg(F.max("date").alias("max_date"), F.max("received_at").alias("max_received"))
-    return feed.crossJoin(F.broadcast(marks)).where(
-        (F.col("trade_date") >= F.col("max_date")) | (F.col("received_at") >= F.col("max_received"))
-        | F.col("max_date").isNull()
-    ).drop("max_date", "max_received")
+    max_date = dt.date.fromisoformat(marks["date"])
+    max_received = dt.datetime.fromisoformat(marks["received_at"])
+    return feed.where((F.col("trade_date") >= F.lit(max_date)) | (F.col("received_at") >= F.lit(max_received)))
 
 
 def load_daily_price(store: TableStore, feed: DataFrame) -> None:
-    stored = store.read("daily_price") if store.exists("daily_price") else None
-    batch = loads.latest_bar_per_key(incremental_feed(feed, stored), keep_lineage=True)
+    batch = loads.latest_bar_per_key(incremental_feed(feed, store.marks("daily_price")), keep_lineage=True)
     batch = batch.withColumn("year", F.year("date"))
-    store.upsert("daily_price", batch, keys=["code", "date"], order=PRICE_ORDER, partition_by=["year"])
+    store.upsert(
+        "daily_price", batch, keys=["code", "date"], order=PRICE_ORDER, partition_by=["year"],
+        marks=["date", "received_at"],
+    )
 
 
 def daily_price_load(spark: SparkSession, data_dir: str) -> DataFrame:

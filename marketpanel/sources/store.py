@@ -87,15 +87,43 @@ class TableStore:
         text = self._read_text(f"{self._manifest_dir(name)}/{numbers[-1]:010d}.json")
         return json.loads(text)
 
-    def _publish(self, name: str, schema: T.StructType, partition_by: list[str], parts: list[dict]) -> None:
+    def _publish(
+        self, name: str, schema: T.StructType, partition_by: list[str], parts: list[dict], marks: dict | None = None
+    ) -> None:
         numbers = self._manifest_numbers(name)
         nxt = (numbers[-1] + 1) if numbers else 1
-        body = {"schema": schema.jsonValue(), "partition_by": partition_by, "parts": parts}
+        body = {"schema": schema.jsonValue(), "partition_by": partition_by, "parts": parts, "marks": marks or {}}
         self._create_text(f"{self._manifest_dir(name)}/{nxt:010d}.json", json.dumps(body))
 
     def exists(self, name: str) -> bool:
         return bool(self._manifest_numbers(name))
 
+    def marks(self, name: str) -> dict:
+        """High-water marks kept with the table (e.g. latest date and landing time), as ISO text."""
+        m = self.manifest(name)
+        return dict(m.get("marks", {})) if m else {}
+
+    def _new_marks(self, name: str, parts: list[dict], columns: list[str], schema: T.StructType) -> dict:
+        """Old marks raised by the maxima of the folders just written (only their columns are read)."""
+        marks = self.marks(name)
+        if not columns or not parts:
+            return marks
+        by_root: dict[str, list[str]] = {}
+        for p in parts:
+            by_root.setdefault(p["root"], []).append(p["leaf"])
+        for root, leafs in by_root.items():
+            base = f"{self.root}/{name}/{root}"
+            paths = [f"{base}/{leaf}" if leaf else base for leaf in leafs]
+            row = (
+                self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+                .agg(*[F.max(c).cast("string").alias(c) for c in columns])
+                .collect()[0]
+            )
+            for c in columns:
+                if row[c] is not None and (c not in marks or row[c] > marks[c]):
+                    marks[c] = row[c]
+        return marks
+
     # -- reads -------------------------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None, partitions: list[str] | None = None) -> DataFrame:
         """The table's live rows; ``partitions`` limits the read to those partition values."""
@@ -143,19 +171,30 @@ class TableStore:
             if d.startswith(prefix)
         ]
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
+    def overwrite(
+        self, name: str, rows: DataFrame, partition_by: list[str] | None = None, marks: list[str] | None = None
+    ) -> None:
         """Replace the table wholly."""
         partition_by = partition_by or []
         parts = self._write_version(name, rows, partition_by)
-        self._publish(name, rows.schema, partition_by, parts)
+        new_marks = self._new_marks(name, parts, marks or [], rows.schema)
+        self._publish(name, rows.schema, partition_by, parts, new_marks)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: list[str], touched: list[str] | None = None) -> None:
+    def replace_partitions(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: list[str],
+        touched: list[str] | None = None,
+        marks: list[str] | None = None,
+    ) -> None:
         """Replace the partitions present in ``rows`` (and empty the ``touched`` ones that it lacks)."""
         new_parts = self._write_version(name, rows, partition_by)
         replaced = {p["value"] for p in new_parts} | {str(v) for v in (touched or [])}
         m = self.manifest(name)
         kept = [p for p in (m["parts"] if m else []) if p["value"] not in replaced]
-        self._publish(name, rows.schema, partition_by, kept + new_parts)
+        new_marks = self._new_marks(name, new_parts, marks or [], rows.schema)
+        self._publish(name, rows.schema, partition_by, kept + new_parts, new_marks)
 
     def upsert(
         self,
@@ -164,6 +203,7 @@ class TableStore:
         keys: list[str],
         order: list[str],
         partition_by: list[str] | None = None,
+        marks: list[str] | None = None,
     ) -> None:
         """Merge ``batch`` into the table: per key the row last in ``order`` wins.
 
@@ -174,7 +214,7 @@ class TableStore:
         partition_by = partition_by or []
         if not self.exists(name):
             merged = last_per_key(batch, keys, order)
-            self.overwrite(name, merged, partition_by)
+            self.overwrite(name, merged, partition_by, marks)
             return
         touched = None
         if partition_by:
@@ -184,9 +224,9 @@ class TableStore:
             stored = self.read(name)
         merged = last_per_key(stored.unionByName(batch.select(*stored.columns)), keys, order)
         if partition_by:
-            self.replace_partitions(name, merged, partition_by, touched)
+            self.replace_partitions(name, merged, partition_by, touched, marks)
         else:
-            self.overwrite(name, merged)
+            self.overwrite(name, merged, marks=marks)
 
     def replace_from(
         self,
