@@ -35,7 +35,19 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def bars(self) -> DataFrame:
-        """Bars: the daily price table, one row per ``(code, date)``."""
+        """Bars: the daily price table, one row per ``(code, date)``.
+
+        By default Bars are derived from the landed feed, so a job's result depends
+        on the landed files alone. With ``spark.marketpanel.bars=stored`` jobs read
+        the stored ``daily_price`` table kept up to date by the loads instead, which
+        saves re-reducing the whole feed in every job.
+        """
+        if self.spark.conf.get("spark.marketpanel.bars", "feed") == "stored":
+            from marketpanel.plans.stores import store_for
+
+            store = store_for(self.spark, self.data_dir)
+            if store.exists("daily_price"):
+                return store.read("daily_price").select("code", "date", *loads.BAR_VALUES)
         return loads.latest_bar_per_key(self.table("price_feed"))
 
     def bars_double(self) -> DataFrame:

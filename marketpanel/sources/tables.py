@@ -111,3 +111,32 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema (no inference)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def scan_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: list[str] | None = None,
+    codes: list[str] | None = None,
+    date_range: tuple | None = None,
+    date_col: str = "trade_date",
+) -> DataFrame:
+    """A landed table restricted to some columns, codes and an inclusive date range.
+
+    The restrictions are plain column predicates, so they reach the Parquet scan
+    as pushed filters and the read schema holds only the requested columns.
+    """
+    from pyspark.sql import functions as F
+
+    df = read_table(spark, data_dir, name)
+    key = "index_code" if name == "index_price" else "code"
+    if codes is not None:
+        df = df.where(F.col(key).isin(list(codes)))
+    if date_range is not None:
+        lo, hi = date_range
+        if lo is not None:
+            df = df.where(F.col(date_col) >= F.lit(lo))
+        if hi is not None:
+            df = df.where(F.col(date_col) <= F.lit(hi))
+    return df.select(*columns) if columns else df

@@ -208,3 +208,28 @@ def test_head_tail_and_yearly_bars(spark):
     assert sorted(column(out, "close")) == [99, 121]
     yearly = series.monthly_bars(bars_of(spark, CLOSES), "year").collect()[0]
     assert (yearly["open"], yearly["high"], yearly["close"], yearly["bar_count"]) == (100, 121, 121, 5)
+
+
+def test_scan_table_pushes_filters(spark, sf_small):
+    from marketpanel.sources.tables import scan_table
+
+    df = scan_table(spark, sf_small, "price_feed", ["code", "trade_date", "close"], ["000005"], (dt.date(2026, 12, 1), None))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "trade_date" in plan
+    assert {r[0] for r in df.select("code").distinct().collect()} == {"000005"}
+    assert df.columns == ["code", "trade_date", "close"]
+
+
+def test_jobs_can_read_stored_bars(spark, sf_small):
+    from marketpanel.plans import common, loads as load_jobs, series as series_jobs
+
+    load_jobs.daily_price_load(spark, sf_small)
+    spark.conf.set("spark.marketpanel.bars", "stored")
+    try:
+        stored = series_jobs.return_study(spark, sf_small)
+        assert "price_feed" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.marketpanel.bars")
+    fresh = series_jobs.return_study(spark, sf_small)
+    assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
+    assert common.Inputs(spark, sf_small).bars().count() == fresh.count()
