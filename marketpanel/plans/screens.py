@@ -238,3 +238,45 @@ SELECT code, date, inst_net, foreign_net,
   CAST(i - coalesce(max(CASE WHEN NOT foreign_net > 0 THEN i END) OVER w, 0) AS INTEGER) AS foreign_streak
 FROM a WINDOW w AS (PARTITION BY code ORDER BY date ROWS UNBOUNDED PRECEDING)
 """
+
+
+LEADER_REPORT_HISTORY_SQL = f"""
+WITH bars AS ({BARS_SQL}), agent AS ({AGENT_SQL}),
+dates AS (SELECT DISTINCT date AS as_of FROM bars ORDER BY as_of DESC LIMIT 20),
+info AS (
+  SELECT d.as_of, s.code, arg_max(s.name, s.snapshot_date) AS name
+  FROM listing_snapshots s JOIN dates d ON s.snapshot_date <= d.as_of
+  WHERE s.market IN ('KOSPI', 'KOSDAQ') GROUP BY d.as_of, s.code
+),
+panel AS (
+  SELECT d.as_of, b.code, i.name, b.date, b.close, a.ts + a.sm + a.yk AS inst, a.fr AS foreign_flow
+  FROM bars b
+  JOIN agent a ON a.code = b.code AND a.date = b.date
+  JOIN dates d ON b.date > d.as_of - INTERVAL 4 MONTH AND b.date <= d.as_of
+  JOIN info i ON i.as_of = d.as_of AND i.code = b.code
+),
+cum AS (
+  SELECT *, sum(inst) OVER w AS cum_inst, sum(foreign_flow) OVER w AS cum_foreign
+  FROM panel WINDOW w AS (PARTITION BY as_of, code ORDER BY date ROWS UNBOUNDED PRECEDING)
+),
+ma AS (
+  SELECT *,
+    CASE WHEN count(*) OVER w5 = 5 THEN avg(cum_inst) OVER w5 END AS ma5_inst,
+    CASE WHEN count(*) OVER w5 = 5 THEN avg(cum_foreign) OVER w5 END AS ma5_foreign,
+    covar_samp(close, cum_inst) OVER p / nullif(stddev_samp(close) OVER p * stddev_samp(cum_inst) OVER p, 0) AS corr_inst,
+    covar_samp(close, cum_foreign) OVER p / nullif(stddev_samp(close) OVER p * stddev_samp(cum_foreign) OVER p, 0) AS corr_foreign
+  FROM cum WINDOW w5 AS (PARTITION BY as_of, code ORDER BY date ROWS 4 PRECEDING), p AS (PARTITION BY as_of, code)
+),
+caps AS (
+  SELECT d.as_of, c.code, max(c.market_cap) AS market_cap
+  FROM market_cap c JOIN dates d ON c.trade_date = d.as_of GROUP BY d.as_of, c.code
+)
+SELECT m.as_of, m.code, name, date, close, CAST(cum_inst AS BIGINT) AS cum_inst, CAST(cum_foreign AS BIGINT) AS cum_foreign,
+  ma5_inst, ma5_foreign, corr_inst, corr_foreign,
+  CASE WHEN corr_inst > corr_foreign AND corr_inst > 0.8 THEN 'institution'
+       WHEN corr_foreign > corr_inst AND corr_foreign > 0.8 THEN 'foreign' END AS leader,
+  c.market_cap
+FROM ma m JOIN caps c ON m.code = c.code AND m.as_of = c.as_of
+WHERE date = m.as_of AND ma5_inst IS NOT NULL AND ma5_foreign IS NOT NULL
+  AND corr_inst IS NOT NULL AND corr_foreign IS NOT NULL AND name IS NOT NULL AND close IS NOT NULL
+"""
