@@ -5,10 +5,10 @@
 * ``daily_flows``   latest delivery per (code, date, investor), partitioned by year
 * ``daily_agent``   the pivot of ``daily_flows``, rebuilt for the touched years
 
-Loads are incremental: a price load takes deliveries that landed at or after
-the stored watermark, plus every bar dated from the stored maximum date on, and
-merges them by delivery order, so late, repeated and restarted deliveries give
-the same table as one full load.
+Loads are incremental: a price load takes the deliveries of runs it has not
+loaded yet, plus every bar dated from the stored maximum date on, and merges
+them by delivery order, so late, repeated and restarted deliveries, and runs
+loaded in any order, give the same table as one full load.
 """
 
 from __future__ import annotations
@@ -81,26 +81,31 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_snapshots) AND nam
 
 # ------------------------------------------------------------------ prices
 def incremental_feed(feed: DataFrame, marks: dict) -> DataFrame:
-    """Feed rows a load must consider given the stored table's high-water marks.
+    """Feed rows a load must consider given the stored table's marks.
 
     Every bar dated from the stored maximum date (inclusive) on, plus every
-    delivery that landed at or after the stored landing watermark (late and
-    revised bars). With nothing stored, the whole landed history is loaded. The
-    marks live in the table's manifest, so no stored rows are read to find them.
+    delivery of a run not yet loaded, whatever its dates (late bars, revisions,
+    restarts, and runs loaded out of order). With nothing stored, the whole landed
+    history is loaded. The marks (maximum date, loaded run ids) live in the
+    table's manifest, so no stored rows are read to find them.
     """
-    if not marks.get("date") or not marks.get("received_at"):
+    if not marks.get("date"):
         return feed
     max_date = dt.date.fromisoformat(marks["date"])
-    max_received = dt.datetime.fromisoformat(marks["received_at"])
-    return feed.where((F.col("trade_date") >= F.lit(max_date)) | (F.col("received_at") >= F.lit(max_received)))
+    loaded = marks.get("runs", [])
+    fresh = ~F.col("run_id").isin(loaded) | F.col("run_id").isNull() if loaded else F.lit(True)
+    return feed.where((F.col("trade_date") >= F.lit(max_date)) | fresh)
 
 
 def load_daily_price(store: TableStore, feed: DataFrame) -> None:
-    batch = loads.latest_bar_per_key(incremental_feed(feed, store.marks("daily_price")), keep_lineage=True)
-    batch = batch.withColumn("year", F.year("date"))
+    marks = store.marks("daily_price")
+    rows = incremental_feed(feed, marks)
+    # Run ids of this load: one per load run, a list that grows by a few a day.
+    runs = sorted({r[0] for r in rows.select("run_id").distinct().collect() if r[0] is not None} | set(marks.get("runs", [])))
+    batch = loads.latest_bar_per_key(rows, keep_lineage=True).withColumn("year", F.year("date"))
     store.upsert(
         "daily_price", batch, keys=["code", "date"], order=PRICE_ORDER, partition_by=["year"],
-        marks=["date", "received_at"],
+        marks=["date", "received_at"], extra={"runs": runs},
     )
 
 

@@ -172,12 +172,17 @@ class TableStore:
         ]
 
     def overwrite(
-        self, name: str, rows: DataFrame, partition_by: list[str] | None = None, marks: list[str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: list[str] | None = None,
+        marks: list[str] | None = None,
+        extra: dict | None = None,
     ) -> None:
         """Replace the table wholly."""
         partition_by = partition_by or []
         parts = self._write_version(name, rows, partition_by)
-        new_marks = self._new_marks(name, parts, marks or [], rows.schema)
+        new_marks = {**self._new_marks(name, parts, marks or [], rows.schema), **(extra or {})}
         self._publish(name, rows.schema, partition_by, parts, new_marks)
 
     def replace_partitions(
@@ -187,13 +192,14 @@ class TableStore:
         partition_by: list[str],
         touched: list[str] | None = None,
         marks: list[str] | None = None,
+        extra: dict | None = None,
     ) -> None:
         """Replace the partitions present in ``rows`` (and empty the ``touched`` ones that it lacks)."""
         new_parts = self._write_version(name, rows, partition_by)
         replaced = {p["value"] for p in new_parts} | {str(v) for v in (touched or [])}
         m = self.manifest(name)
         kept = [p for p in (m["parts"] if m else []) if p["value"] not in replaced]
-        new_marks = self._new_marks(name, new_parts, marks or [], rows.schema)
+        new_marks = {**self._new_marks(name, new_parts, marks or [], rows.schema), **(extra or {})}
         self._publish(name, rows.schema, partition_by, kept + new_parts, new_marks)
 
     def upsert(
@@ -204,6 +210,7 @@ class TableStore:
         order: list[str],
         partition_by: list[str] | None = None,
         marks: list[str] | None = None,
+        extra: dict | None = None,
     ) -> None:
         """Merge ``batch`` into the table: per key the row last in ``order`` wins.
 
@@ -214,7 +221,7 @@ class TableStore:
         partition_by = partition_by or []
         if not self.exists(name):
             merged = last_per_key(batch, keys, order)
-            self.overwrite(name, merged, partition_by, marks)
+            self.overwrite(name, merged, partition_by, marks, extra)
             return
         touched = None
         if partition_by:
@@ -224,9 +231,9 @@ class TableStore:
             stored = self.read(name)
         merged = last_per_key(stored.unionByName(batch.select(*stored.columns)), keys, order)
         if partition_by:
-            self.replace_partitions(name, merged, partition_by, touched, marks)
+            self.replace_partitions(name, merged, partition_by, touched, marks, extra)
         else:
-            self.overwrite(name, merged, marks=marks)
+            self.overwrite(name, merged, marks=marks, extra=extra)
 
     def replace_from(
         self,

@@ -250,3 +250,20 @@ def test_incremental_load_run_equals_full_load(spark, sf_mid, tmp_path):
             spark.conf.unset("spark.marketpanel.store")
         else:
             spark.conf.set("spark.marketpanel.store", previous)
+
+
+def test_price_load_ignores_run_order(spark, sf_small, tmp_path):
+    from marketpanel.operators import loads as load_ops
+    from marketpanel.plans import loads as load_jobs
+    from marketpanel.sources.store import TableStore
+
+    feed = series_jobs.Inputs(spark, sf_small).table("price_feed")
+    runs = sorted(r[0] for r in feed.select("run_id").distinct().collect())
+    groups = [runs[i::3] for i in range(3)]
+    store = TableStore(spark, str(tmp_path / "store"))
+    for g in reversed(groups):
+        load_jobs.load_daily_price(store, feed.where(F.col("run_id").isin(g)))
+    load_jobs.load_daily_price(store, feed.where(F.col("run_id").isin(groups[1])))  # a repeated load
+    got = store.read("daily_price").select(*load_jobs.BAR_COLUMNS)
+    want = load_ops.latest_bar_per_key(feed)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
