@@ -267,3 +267,38 @@ def test_price_load_ignores_run_order(spark, sf_small, tmp_path):
     got = store.read("daily_price").select(*load_jobs.BAR_COLUMNS)
     want = load_ops.latest_bar_per_key(feed)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _indicator_frame(bars):
+    out = indicators.rsi(bars)
+    out = indicators.macd(out)
+    out = indicators.atr(out)
+    out = indicators.ema(out, 25)
+    out = indicators.bollinger(out)
+    return out.select("code", "date", "rsi_sma", "rsi_zero", "macd", "signal", "atr", "ema", "mid", "lower")
+
+
+def _same(a, b):
+    assert a.count() == b.count()
+    cols = a.columns
+    pa = a.toPandas().sort_values(["code", "date"]).reset_index(drop=True)
+    pb = b.toPandas().sort_values(["code", "date"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(pa[cols], pb[cols], check_dtype=False, rtol=1e-9, atol=1e-9)
+
+
+def test_later_bars_never_change_earlier_indicators(spark, sf_small):
+    bars = series_jobs.Inputs(spark, sf_small).bars().select("code", "date", "open", "high", "low", "close", "volume")
+    cut = dt.date(2020, 6, 30)
+    full = _indicator_frame(bars).where(F.col("date") <= F.lit(cut))
+    early = _indicator_frame(bars.where(F.col("date") <= F.lit(cut)))
+    _same(full, early)
+
+
+def test_one_code_never_affects_another_and_order_is_irrelevant(spark, sf_small):
+    bars = series_jobs.Inputs(spark, sf_small).bars().select("code", "date", "open", "high", "low", "close", "volume")
+    code = bars.select(F.min("code")).collect()[0][0]
+    alone = _indicator_frame(bars.where(F.col("code") == code))
+    together = _indicator_frame(bars).where(F.col("code") == code)
+    _same(alone, together)
+    shuffled = _indicator_frame(bars.repartition(7, F.rand(11)))
+    _same(shuffled, _indicator_frame(bars))
