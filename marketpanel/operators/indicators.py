@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.columns import col, full_window_mean, safe_div
-from marketpanel.operators.series import by_key, running, sma, trailing
+from marketpanel.operators.series import (
+    BAR_NO,
+    by_key,
+    drop_running,
+    running,
+    sma,
+    trailing,
+    trailing_sum,
+    with_running_sums,
+)
 
 # Chunks keep (1 - a)^B below e^-60 and (1 - a)^-(B-1) below e^650.
 _DECAY_EXPONENT = 60.0
@@ -175,30 +184,32 @@ def atr(df: DataFrame, n: int = 14, key: str = "code") -> DataFrame:
 
 
 def bollinger(df: DataFrame, n: int = 20, k: float = 2.0, key: str = "code") -> DataFrame:
-    """Mean of n closes plus and minus k population standard deviations; NULL until n bars."""
-    w = trailing(by_key(key), n)
-    full = F.count("close").over(w) == n
-    out = df.withColumn("mid", F.when(full, F.avg("close").over(w))).withColumn(
-        "_sd", F.when(full, F.stddev_pop("close").over(w))
+    """Mean of n closes plus and minus k population standard deviations; NULL until n bars.
+
+    Sums of closes and squared closes come from running sums, so for integer
+    prices ``n * sum(x^2) - sum(x)^2`` is exact and each bar costs O(1), not O(n).
+    """
+    base = with_running_sums(df.withColumn("_sq", F.col("close") * F.col("close")), ["close", "_sq"], key)
+    s1, s2 = trailing_sum("close", n, key), trailing_sum("_sq", n, key)
+    out = base.withColumn("mid", s1.cast("double") / n).withColumn(
+        "_var", (s2 * n - s1 * s1).cast("double") / (n * n)
     )
-    return out.withColumn("upper", F.col("mid") + k * F.col("_sd")).withColumn(
-        "lower", F.col("mid") - k * F.col("_sd")
-    ).drop("_sd")
+    sd = F.sqrt(F.greatest(F.col("_var"), F.lit(0.0)))
+    out = out.withColumn("upper", F.col("mid") + k * sd).withColumn("lower", F.col("mid") - k * sd)
+    return drop_running(out.drop("_sq", "_var"))
 
 
 def wma(df: DataFrame, n: int = 25, x: str = "close", out: str = "wma", key: str = "code") -> DataFrame:
     """Linearly weighted mean of n bars (newest weight n), NULL until n bars.
 
-    With bar number ``i``: ``sum(i * x) - (t - n) * sum(x)`` over the frame, in exact
-    integer arithmetic for integer prices, divided by ``n(n + 1) / 2``.
+    With bar number ``i``: ``sum(i * x) - (t - n) * sum(x)`` over the frame, from
+    running sums, in exact integer arithmetic for integer prices, divided by ``n(n + 1) / 2``.
     """
     w = by_key(key)
-    frame = trailing(w, n)
-    i = F.row_number().over(w).cast("long")
-    tmp = df.withColumn("_i", i)
-    weighted = F.sum(F.col("_i") * col(x)).over(frame) - (F.col("_i") - n) * F.sum(col(x)).over(frame)
-    value = F.when(F.col("_i") >= n, weighted.cast("double") / (n * (n + 1) / 2))
-    return tmp.withColumn(out, value).drop("_i")
+    tmp = df.withColumn(BAR_NO, F.row_number().over(w).cast("long"))
+    tmp = with_running_sums(tmp.withColumn("_ix", F.col(BAR_NO) * col(x)), ["_ix", x], key)
+    weighted = trailing_sum("_ix", n, key) - (F.col(BAR_NO) - n) * trailing_sum(x, n, key)
+    return drop_running(tmp.withColumn(out, weighted.cast("double") / (n * (n + 1) / 2)).drop("_ix"))
 
 
 def stochastic_slow(df: DataFrame, n: int = 14, smooth_n: int = 3, key: str = "code") -> DataFrame:

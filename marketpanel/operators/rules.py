@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.columns import col, safe_div
-from marketpanel.operators.series import by_key, running, trailing
+from marketpanel.operators.series import BAR_NO, by_key, running, trailing_mean, trailing_sum, with_running_sums
 
 # --------------------------------------------------------------- signals
 WARMUP_BARS = 240
@@ -37,20 +37,19 @@ def ma_turn_signals(bars: DataFrame, warmup: int = WARMUP_BARS) -> DataFrame:
     ``10 * volume > sum of 20 volumes``: no rounding decides a signal.
     """
     w = by_key("code")
-    f20 = trailing(w, 20)
-    i = F.row_number().over(w)
+    base = with_running_sums(bars, ["close", "volume"])
 
     def slope(k: int) -> Column:
         return F.lag("close", k).over(w) - F.lag("close", k + 20).over(w)
 
-    out = bars.select(
+    out = base.select(
         "code", "date", "open", "high", "close", "volume",
-        i.alias("_i"),
-        F.avg("close").over(f20).alias("ma20"),
-        F.avg("volume").over(f20).alias("vma20"),
+        F.col(BAR_NO).alias("_i"),
+        trailing_mean("close", 20).alias("ma20"),
+        trailing_mean("volume", 20).alias("vma20"),
         (F.col("close") - F.lag("close", 20).over(w)).alias("_s0"),
         slope(1).alias("_s1"), slope(2).alias("_s2"), slope(3).alias("_s3"),
-        F.sum("volume").over(f20).alias("_v20"),
+        trailing_sum("volume", 20).alias("_v20"),
     )
     cond = (
         (F.col("_i") >= warmup + 4)

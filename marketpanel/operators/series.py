@@ -55,10 +55,10 @@ def with_returns(bars: DataFrame, key: str = "code", close: str = "close") -> Da
 
 def with_drawdown(df: DataFrame, price: str, key: str = "code", order: str = "date", n: int = 252) -> DataFrame:
     """``peak`` over up to ``n`` bars (partial windows count), ``drawdown`` and its ``n``-bar minimum."""
-    w = by_key(key, order)
-    out = df.withColumn("peak", F.max(col(price)).over(trailing(w, n)))
+    out = with_trailing_extreme(df, price, n, "peak", True, key, order)
     out = out.withColumn("drawdown", safe_div(price, "peak") - 1)
-    return out.withColumn("max_drawdown", F.min("drawdown").over(trailing(w, n)))
+    out = with_trailing_extreme(out, "drawdown", n, "max_drawdown", False, key, order)
+    return out.drop(BAR_NO)
 
 
 def monthly_bars(bars: DataFrame, period: str = "month") -> DataFrame:
@@ -94,14 +94,14 @@ def fill_gaps(x: str, key: str | list[str], order: str, backward_first: bool = T
 
 def chart_columns(bars: DataFrame) -> DataFrame:
     """Candle parts, moving averages of close (5..240) and volume (20), and disparity."""
-    w = by_key("code")
-    out = bars.select(
+    base = with_running_sums(bars, ["close", "volume"])
+    out = base.select(
         "code", "date", "open", "high", "low", "close", "volume",
         (F.col("close") - F.col("open")).alias("body"),
         (F.col("chg") > 0).alias("up"),
         F.date_format("date", "MM.dd").alias("label"),
-        *[sma("close", n, w).alias(f"ma{n}") for n in (5, 20, 60, 120, 240)],
-        sma("volume", 20, w).alias("vol_ma20"),
+        *[trailing_mean("close", n).alias(f"ma{n}") for n in (5, 20, 60, 120, 240)],
+        trailing_mean("volume", 20).alias("vol_ma20"),
     )
     return out.withColumn("disparity60", safe_div("close", "ma60") * 100).withColumn(
         "disparity120", safe_div("close", "ma120") * 100
@@ -119,3 +119,58 @@ def head_tail(df: DataFrame, n: int, key: str = "code", order: str = "date", las
     o = F.col(order).desc() if last else F.col(order)
     w = Window.partitionBy(key).orderBy(o)
     return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
+
+
+# ------------------------------------------------ linear-time trailing windows
+# Spark evaluates a sliding frame such as ``rowsBetween(-239, 0)`` by folding the
+# whole frame again for every row, which costs rows x frame length. The helpers
+# below give the same values in one pass per window: trailing sums as the
+# difference of two running sums (exact for integer columns), and trailing
+# extremes by splitting the series into blocks of the frame length, where any
+# frame is covered by a suffix of one block and a prefix of the next.
+
+BAR_NO = "_bar"
+
+
+def with_running_sums(df: DataFrame, columns: list[str], key: str = "code", order: str = "date") -> DataFrame:
+    """Adds the bar number and a running sum ``_cs_<c>`` of each column (columns must hold no NULLs)."""
+    w = by_key(key, order)
+    out = df if BAR_NO in df.columns else df.withColumn(BAR_NO, F.row_number().over(w))
+    for c in columns:
+        out = out.withColumn(f"_cs_{c}", F.sum(col(c)).over(running(w)))
+    return out
+
+
+def trailing_sum(c: str, n: int, key: str = "code", order: str = "date") -> Column:
+    """Sum of ``c`` over this bar and the ``n - 1`` before, from its running sum; NULL before bar ``n``."""
+    w = by_key(key, order)
+    total = F.col(f"_cs_{c}") - F.coalesce(F.lag(f"_cs_{c}", n).over(w), F.lit(0))
+    return F.when(F.col(BAR_NO) >= n, total)
+
+
+def trailing_mean(c: str, n: int, key: str = "code", order: str = "date") -> Column:
+    """Mean of the last ``n`` bars, NULL before bar ``n`` (needs :func:`with_running_sums`)."""
+    return trailing_sum(c, n, key, order).cast("double") / n
+
+
+def drop_running(df: DataFrame) -> DataFrame:
+    return df.drop(BAR_NO, *[c for c in df.columns if c.startswith("_cs_")])
+
+
+def with_trailing_extreme(
+    df: DataFrame, x: str, n: int, out: str, largest: bool = True, key: str = "code", order: str = "date"
+) -> DataFrame:
+    """``out`` = max (or min) of ``x`` over this bar and up to ``n - 1`` before (partial frames count)."""
+    agg = F.max if largest else F.min
+    pick = F.greatest if largest else F.least
+    w = by_key(key, order)
+    tmp = df if BAR_NO in df.columns else df.withColumn(BAR_NO, F.row_number().over(w))
+    block = f"_blk_{out}"
+    tmp = tmp.withColumn(block, F.floor((F.col(BAR_NO) - 1) / n))
+    up = Window.partitionBy(key, block).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(key, block).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    tmp = tmp.withColumn(f"_pre_{out}", agg(col(x)).over(up)).withColumn(f"_suf_{out}", agg(col(x)).over(down))
+    early = agg(col(x)).over(running(w))
+    spanning = pick(F.lag(f"_suf_{out}", n - 1).over(w), F.col(f"_pre_{out}"))
+    tmp = tmp.withColumn(out, F.when(F.col(BAR_NO) < n, early).otherwise(spanning))
+    return tmp.drop(block, f"_pre_{out}", f"_suf_{out}")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.operators import custom, indicators as ind, rules
-from marketpanel.operators.series import by_key, sma, trailing
+from marketpanel.operators.series import by_key, sma, trailing_mean, trailing_sum, with_running_sums
 from marketpanel.plans.common import BARS_SQL, DEFAULT_DAY, Inputs, as_date, company_info_sql
 from marketpanel.plans.indicators import _RSI_PARTS, _RSI_SELECT
 from marketpanel.plans.stores import store_for
@@ -100,12 +100,10 @@ WHERE window_complete GROUP BY 1, 2
 # -------------------------------------------------------------- regimes
 def sma_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's close labelled 'over' or 'under' its 15-bar mean (ties give no row)."""
-    w = by_key("code")
-    f15 = trailing(w, 15)
-    bars = _bars(spark, data_dir)
+    bars = with_running_sums(_bars(spark, data_dir), ["close"])
     out = bars.select(
-        "code", "date", "close", sma("close", 15, w).alias("sma15"),
-        (F.col("close") * 15 - F.sum("close").over(f15)).alias("_gap"),
+        "code", "date", "close", trailing_mean("close", 15).alias("sma15"),
+        (F.col("close") * 15 - trailing_sum("close", 15)).alias("_gap"),
     ).where(F.col("sma15").isNotNull() & (F.col("_gap") != 0))
     regime = F.when(F.col("_gap") > 0, F.lit("over")).otherwise(F.lit("under"))
     return out.select("code", "date", "close", "sma15", regime.alias("regime"))
@@ -189,12 +187,8 @@ src AS (SELECT code, date, low < lower AS entry, high < mid AS exit_ FROM b WHER
 
 def sma_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-bar mean rule position per bar: enter above the mean, exit below it, ties hold."""
-    w = by_key("code")
-    f15 = trailing(w, 15)
-    bars = _bars(spark, data_dir).withColumn("_n", F.count("close").over(f15)).withColumn(
-        "_gap", F.col("close") * 15 - F.sum("close").over(f15)
-    )
-    bars = bars.where(F.col("_n") == 15)
+    bars = with_running_sums(_bars(spark, data_dir), ["close"])
+    bars = bars.withColumn("_gap", F.col("close") * 15 - trailing_sum("close", 15)).where(F.col("_gap").isNotNull())
     out = rules.flip_positions(bars, F.col("_gap") > 0, F.col("_gap") < 0)
     return out.select("code", "date", "position", "changed")
 
@@ -221,10 +215,8 @@ def _rule_orders(spark: SparkSession, data_dir: str, preset: rules.Preset) -> tu
             bands, F.col("low") < F.col("lower"), F.col("high") < F.col("mid"), preset, F.col("lower")
         )
     elif preset.rule == "sma15":
-        w = by_key("code")
-        f15 = trailing(w, 15)
-        gap = F.when(F.count("close").over(f15) == 15, F.col("close") * 15 - F.sum("close").over(f15))
-        marked = bars.withColumn("_gap", gap)
+        marked = with_running_sums(bars, ["close"])
+        marked = marked.withColumn("_gap", F.col("close") * 15 - trailing_sum("close", 15))
         orders = rules.candidate_orders(marked, F.col("_gap") > 0, F.col("_gap") < 0, preset)
     else:
         raise ValueError(preset.rule)
