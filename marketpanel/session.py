@@ -32,11 +32,20 @@ def build_session(master: str | None = None, app_name: str = "marketpanel", **co
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names, if any.
+
+    ``spark.checkpoint.dir`` names the shared folder itself; the context's own
+    checkpoint directory is a per-application subfolder of it, used only when
+    the setting is absent.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
+    return spark.sparkContext.getCheckpointDir()
+
+
+# Layout version of the stored tables; a new layout gets a fresh namespace.
+STORE_FORMAT = "v2"
 
 
 def store_root(spark: SparkSession) -> str:
@@ -49,4 +58,4 @@ def store_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "no store location: set spark.marketpanel.store or spark.checkpoint.dir to a shared folder"
         )
-    return shared.rstrip("/") + "/marketpanel-store"
+    return shared.rstrip("/") + f"/marketpanel-store-{STORE_FORMAT}"
