@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.functions.columns import col
+from marketpanel.functions.joins import broadcast_if_small
 from marketpanel.operators import loads
 from marketpanel.plans.common import (
     AGENT_SQL,
@@ -204,17 +204,17 @@ def watch_history_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = src.table("load_runs")
     feed = src.table("price_feed")
     is_watch = (F.size("tasks") == 1) & (F.element_at("tasks", 1) == "watch")
-    watch = runs.where(is_watch).select("run_id", "started_at")
-    others = feed.join(F.broadcast(watch.select("run_id")), "run_id", "left_anti")
+    watch = broadcast_if_small(runs.where(is_watch).select("run_id", "started_at"))
+    others = feed.join(watch.select("run_id"), "run_id", "left_anti")
     base = loads.latest_bar_per_key(others).withColumn("chg", F.col("chg").cast("double"))
 
-    watch_rows = loads.complete_bars(feed.join(F.broadcast(watch), "run_id"))
+    watch_rows = loads.complete_bars(feed.join(watch, "run_id"))
     watch_bars = watch_rows.select(
         "code", "run_id", "started_at", F.col("trade_date").alias("date"),
         "open", "high", "low", "close", "volume", "chg", "received_at", "traded_value",
     ).dropDuplicates(["code", "run_id", "date", "open", "high", "low", "close", "volume", "chg"])
     # Earliest date of each (code, watch run); a run deletes from there on.
-    starts = feed.join(F.broadcast(watch), "run_id").groupBy("code", "run_id", "started_at").agg(
+    starts = feed.join(watch, "run_id").groupBy("code", "run_id", "started_at").agg(
         F.min("trade_date").alias("from_date")
     )
     # A row is superseded by any watch run of its code applied after it with from_date <= row date.

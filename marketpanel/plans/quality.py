@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketpanel.functions.joins import broadcast_if_small
 from marketpanel.operators import loads
 from marketpanel.plans.common import LATEST_FLOWS_SQL, Inputs
 from marketpanel.plans.stores import store_for
@@ -112,15 +113,12 @@ def investor_flow_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code-days of investor flows failing completeness or consistency checks, with the checks' names."""
     latest = Inputs(spark, data_dir).latest_flows()
     c = F.col
-    parts = [label for label in loads.SUBTOTAL_PARTS]
+    parts = loads.SUBTOTAL_PARTS
     labels = loads.ALL_LABELS
 
     def net_of(label: str) -> Column:
         return F.max(F.when(c("investor") == label, c("net_buy")))
 
-    def present(label: str) -> Column:
-        return F.max(F.when(c("investor") == label, F.lit(1)))
-
     agg = latest.groupBy("code", "trade_date").agg(
         F.count_distinct(F.when(c("investor").isin(labels), c("investor"))).alias("n_labels"),
         F.max(F.when(c("sell_value").isNull() | c("buy_value").isNull() | c("net_buy").isNull(), 1)).alias("any_null"),
@@ -178,7 +176,7 @@ def late_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars whose first delivery came in a price run for a later base date than the bar's own day."""
     src = Inputs(spark, data_dir)
     runs = src.table("load_runs").where(F.array_contains("tasks", "price")).select("run_id", "base_date")
-    feed = src.table("price_feed").select("run_id", "code", "trade_date", "received_at").join(runs, "run_id")
+    feed = src.table("price_feed").select("run_id", "code", "trade_date", "received_at").join(broadcast_if_small(runs), "run_id")
     first = feed.groupBy("code", "trade_date").agg(
         F.min_by(F.struct("run_id", "base_date", "received_at"), F.struct("received_at", "run_id")).alias("f")
     )
