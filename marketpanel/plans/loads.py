@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.joins import broadcast_if_small
@@ -194,11 +194,12 @@ SELECT 'investor', 'daily_agent', count(*), count(DISTINCT code) FROM ({AGENT_SQ
 def watch_history_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload watched codes' history: per watch run, delete from its first date, insert its bars.
 
-    Watch runs are applied in (started_at, run_id) order. Only the last watch run of
-    a code that reaches back furthest matters for each date range, so the whole
-    sequence collapses to: each stored bar survives unless a later-applied watch
-    run of its code starts at or before its date; among watch bars, a bar of run
-    ``r`` survives unless a later-applied run of the code starts at or before it.
+    Watch runs are applied in (started_at, run_id) order. The sequence of deletes
+    and inserts collapses to: a stored bar survives unless some watch run of its
+    code starts at or before its date; a bar of watch run ``r`` survives unless a
+    run of the code applied after ``r`` starts at or before it. The second test
+    needs, per (code, run), only the earliest start among later-applied runs: one
+    running window over the runs, so no bar is paired with every run.
     """
     src = Inputs(spark, data_dir)
     runs = src.table("load_runs")
@@ -217,19 +218,16 @@ def watch_history_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = feed.join(watch, "run_id").groupBy("code", "run_id", "started_at").agg(
         F.min("trade_date").alias("from_date")
     )
-    # A row is superseded by any watch run of its code applied after it with from_date <= row date.
-    later = starts.select(
-        "code", F.col("run_id").alias("l_run"), F.col("started_at").alias("l_started"), F.col("from_date").alias("l_from")
+    # A watch bar survives unless a run of its code applied later starts at or before its date:
+    # per (code, run), the earliest start among later-applied runs, from one window over runs.
+    later = Window.partitionBy("code").orderBy(F.col("started_at").desc(), F.col("run_id").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    cut = starts.select("code", "run_id", F.min("from_date").over(later).alias("later_from"))
     first_from = starts.groupBy("code").agg(F.min("from_date").alias("min_from"))
     kept_base = base.join(first_from, "code").where(F.col("date") < F.col("min_from")).drop("min_from")
-
-    applied_after = (F.col("l_started") > F.col("started_at")) | (
-        (F.col("l_started") == F.col("started_at")) & (F.col("l_run") > F.col("run_id"))
-    )
-    superseded = watch_bars.join(later, "code").where(applied_after & (F.col("l_from") <= F.col("date")))
-    kept_watch = watch_bars.join(
-        superseded.select("code", "run_id", "date").distinct(), ["code", "run_id", "date"], "left_anti"
+    kept_watch = watch_bars.join(cut, ["code", "run_id"]).where(
+        F.col("later_from").isNull() | (F.col("date") < F.col("later_from"))
     )
     # Within one run, copies with differing values resolve by delivery order.
     kept_watch = kept_watch.groupBy("code", "date").agg(
