@@ -31,6 +31,7 @@ from marketpanel.operators.series import (
     trailing,
     trailing_sum,
     with_running_sums,
+    with_trailing_extreme,
 )
 
 # Chunks keep (1 - a)^B below e^-60 and (1 - a)^-(B-1) below e^650.
@@ -215,11 +216,8 @@ def wma(df: DataFrame, n: int = 25, x: str = "close", out: str = "wma", key: str
 def stochastic_slow(df: DataFrame, n: int = 14, smooth_n: int = 3, key: str = "code") -> DataFrame:
     """Raw %K over n bars, K = its smooth_n-bar mean, D = K's smooth_n-bar mean."""
     w = by_key(key)
-    frame = trailing(w, n)
-    full = F.count("close").over(frame) == n
-    out = df.withColumn("_hh", F.when(full, F.max("high").over(frame))).withColumn(
-        "_ll", F.when(full, F.min("low").over(frame))
-    )
+    out = with_trailing_extreme(df, "high", n, "_hh", True, key, full_only=True)
+    out = with_trailing_extreme(out, "low", n, "_ll", False, key, full_only=True)
     out = out.withColumn(
         "raw_k", F.when(F.col("_hh") != F.col("_ll"), 100 * (F.col("close") - F.col("_ll")) / (F.col("_hh") - F.col("_ll")))
     )

@@ -23,7 +23,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.columns import col, safe_div
-from marketpanel.operators.series import BAR_NO, by_key, running, trailing_mean, trailing_sum, with_running_sums
+from marketpanel.operators.series import (
+    BAR_NO,
+    by_key,
+    running,
+    trailing_mean,
+    trailing_sum,
+    with_running_sums,
+    with_trailing_extreme,
+)
 
 # --------------------------------------------------------------- signals
 WARMUP_BARS = 240
@@ -62,8 +70,7 @@ def ma_turn_signals(bars: DataFrame, warmup: int = WARMUP_BARS) -> DataFrame:
 
 def forward_high(bars: DataFrame, n: int = 20) -> DataFrame:
     """Highest high over this bar and the next ``n - 1``; NULL when fewer bars follow."""
-    ahead = by_key("code").rowsBetween(0, n - 1)
-    return bars.withColumn("fwd_high", F.when(F.count("high").over(ahead) == n, F.max("high").over(ahead)))
+    return with_trailing_extreme(bars, "high", n, "fwd_high", True, ahead=True, full_only=True)
 
 
 def signal_outcomes(bars: DataFrame, gain_permille: int = 1033) -> DataFrame:

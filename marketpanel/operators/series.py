@@ -158,19 +158,33 @@ def drop_running(df: DataFrame) -> DataFrame:
 
 
 def with_trailing_extreme(
-    df: DataFrame, x: str, n: int, out: str, largest: bool = True, key: str = "code", order: str = "date"
+    df: DataFrame,
+    x: str,
+    n: int,
+    out: str,
+    largest: bool = True,
+    key: str = "code",
+    order: str = "date",
+    ahead: bool = False,
+    full_only: bool = False,
 ) -> DataFrame:
-    """``out`` = max (or min) of ``x`` over this bar and up to ``n - 1`` before (partial frames count)."""
+    """``out`` = max (or min) of ``x`` over this bar and up to ``n - 1`` before it.
+
+    With ``ahead`` the frame is this bar and the next ``n - 1``; with ``full_only``
+    the value is NULL unless the frame holds ``n`` bars (else partial frames count).
+    """
     agg = F.max if largest else F.min
     pick = F.greatest if largest else F.least
-    w = by_key(key, order)
-    tmp = df if BAR_NO in df.columns else df.withColumn(BAR_NO, F.row_number().over(w))
-    block = f"_blk_{out}"
-    tmp = tmp.withColumn(block, F.floor((F.col(BAR_NO) - 1) / n))
-    up = Window.partitionBy(key, block).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(key, block).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    o = F.col(order).desc() if ahead else F.col(order)
+    back = F.col(order) if ahead else F.col(order).desc()
+    w = Window.partitionBy(key).orderBy(o)
+    bar, block = f"_bn_{out}", f"_blk_{out}"
+    tmp = df.withColumn(bar, F.row_number().over(w))
+    tmp = tmp.withColumn(block, F.floor((F.col(bar) - 1) / n))
+    up = Window.partitionBy(key, block).orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(key, block).orderBy(back).rowsBetween(Window.unboundedPreceding, 0)
     tmp = tmp.withColumn(f"_pre_{out}", agg(col(x)).over(up)).withColumn(f"_suf_{out}", agg(col(x)).over(down))
-    early = agg(col(x)).over(running(w))
+    early = F.lit(None) if full_only else agg(col(x)).over(running(w))
     spanning = pick(F.lag(f"_suf_{out}", n - 1).over(w), F.col(f"_pre_{out}"))
-    tmp = tmp.withColumn(out, F.when(F.col(BAR_NO) < n, early).otherwise(spanning))
-    return tmp.drop(block, f"_pre_{out}", f"_suf_{out}")
+    tmp = tmp.withColumn(out, F.when(F.col(bar) < n, early).otherwise(spanning))
+    return tmp.drop(bar, block, f"_pre_{out}", f"_suf_{out}")
