@@ -130,6 +130,8 @@ def head_tail(df: DataFrame, n: int, key: str = "code", order: str = "date", las
 # frame is covered by a suffix of one block and a prefix of the next.
 
 BAR_NO = "_bar"
+# Frames up to this many bars are folded directly; longer ones use the block method.
+SHORT_FRAME = 32
 
 
 def with_running_sums(df: DataFrame, columns: list[str], key: str = "code", order: str = "date") -> DataFrame:
@@ -175,6 +177,13 @@ def with_trailing_extreme(
     """
     agg = F.max if largest else F.min
     pick = F.greatest if largest else F.least
+    if n <= SHORT_FRAME:
+        # A short frame is cheaper to fold per row than to sort into blocks.
+        frame = by_key(key, order).rowsBetween(0, n - 1) if ahead else trailing(by_key(key, order), n)
+        value = agg(col(x)).over(frame)
+        if full_only:
+            value = F.when(F.count(col(x)).over(frame) == n, value)
+        return df.withColumn(out, value)
     o = F.col(order).desc() if ahead else F.col(order)
     back = F.col(order) if ahead else F.col(order).desc()
     w = Window.partitionBy(key).orderBy(o)
