@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpanel.functions.columns import col, full_window_mean, safe_div
+from marketpanel.functions.columns import col, full_window_mean
 from marketpanel.operators.series import (
     BAR_NO,
     by_key,
@@ -228,8 +228,3 @@ def stochastic_slow(df: DataFrame, n: int = 14, smooth_n: int = 3, key: str = "c
 
 def sma15(df: DataFrame, key: str = "code") -> DataFrame:
     return df.withColumn("sma15", sma("close", 15, by_key(key)))
-
-
-__all__ = [
-    "Smoothing", "atr", "bollinger", "ema", "macd", "rsi", "smma", "smooth", "stochastic_slow", "wma", "safe_div",
-]
