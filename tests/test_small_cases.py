@@ -233,3 +233,14 @@ def test_jobs_can_read_stored_bars(spark, sf_small):
     fresh = series_jobs.return_study(spark, sf_small)
     assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
     assert common.Inputs(spark, sf_small).bars().count() == fresh.count()
+
+
+def test_lag_difference_and_date_order(spark):
+    bars = bars_of(spark, CLOSES).unionByName(bars_of(spark, [5, 7], code="000000"))
+    out = bars.withColumn("d", series.lag_diff("close", 1, series.by_key()))
+    rows = series.sort_by_date(out).collect()
+    assert [(r["code"], r["d"]) for r in rows] == [
+        ("000000", None), ("000000", 2), ("000001", None), ("000001", 10), ("000001", -11), ("000001", 0), ("000001", 22)
+    ]
+    newest_first = series.sort_by_date(out, descending=True).collect()
+    assert newest_first[0]["close"] == 7 and newest_first[2]["close"] == 121
