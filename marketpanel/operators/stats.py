@@ -16,29 +16,44 @@ from marketpanel.functions.distributions import t_two_sided_p_udf
 from marketpanel.operators.series import fill_gaps
 
 
-def align_pair(df: DataFrame, key: str, order: str, value: str, a: str, b: str) -> DataFrame:
-    """``(pair, x_code, y_code, <order>, x, y)`` on the union of both series' dates, gap-filled."""
-    rows = df.where(F.col(key).isin(a, b))
-    wide = rows.groupBy(order).agg(
-        F.max(F.when(F.col(key) == a, F.col(value))).alias("x0"),
-        F.max(F.when(F.col(key) == b, F.col(value))).alias("y0"),
+def align_pairs(df: DataFrame, key: str, order: str, value: str, pairs: DataFrame) -> DataFrame:
+    """Align every pair of series in ``pairs`` (``x_code``, ``y_code``) on the union of its dates, gap-filled.
+
+    Each pair becomes its own partition: the series are joined to the pairs table
+    (a pair lists two keys, so a series row lands in as many pairs as name it),
+    grouped per ``(pair, date)``, and filled by windows partitioned by the pair.
+    Returns ``(pair, x_code, y_code, <order>, x, y)``.
+    """
+    pairs = pairs.select(
+        F.concat_ws("\t", "x_code", "y_code").alias("pair"), "x_code", "y_code"
+    )
+    sides = pairs.select("pair", "x_code", "y_code", F.explode(F.array(F.col("x_code"), F.col("y_code"))).alias(key)).distinct()
+    rows = df.select(key, order, value).join(sides, key)
+    wide = rows.groupBy("pair", "x_code", "y_code", order).agg(
+        F.max(F.when(F.col(key) == F.col("x_code"), F.col(value))).alias("x0"),
+        F.max(F.when(F.col(key) == F.col("y_code"), F.col(value))).alias("y0"),
     )
-    wide = wide.withColumn("pair", F.lit(f"{a}\t{b}"))
     return wide.select(
-        "pair",
-        F.lit(a).alias("x_code"),
-        F.lit(b).alias("y_code"),
-        order,
+        "pair", "x_code", "y_code", order,
         fill_gaps("x0", "pair", order).cast("double").alias("x"),
         fill_gaps("y0", "pair", order).cast("double").alias("y"),
     )
 
 
-def pair_correlation(aligned: DataFrame, a: str, b: str) -> DataFrame:
-    """n, sample Pearson r and r squared of an aligned pair; NULL r if constant or n < 2."""
-    out = aligned.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), safe_corr("x", "y").alias("r"))
+def align_pair(df: DataFrame, key: str, order: str, value: str, a: str, b: str) -> DataFrame:
+    """:func:`align_pairs` for one pair ``(a, b)``."""
+    pairs = df.sparkSession.createDataFrame([(a, b)], "x_code string, y_code string")
+    return align_pairs(df, key, order, value, F.broadcast(pairs))
+
+
+def pair_correlation(aligned: DataFrame, a: str | None = None, b: str | None = None) -> DataFrame:
+    """Per aligned pair: n, sample Pearson r and r squared; NULL r if constant or n < 2."""
+    out = aligned.groupBy("pair", "x_code", "y_code").agg(
+        F.count(F.lit(1)).alias("n"), safe_corr("x", "y").alias("r")
+    )
     return out.select(
-        F.lit(a).alias("code_a"), F.lit(b).alias("code_b"), "n", "r", (F.col("r") * F.col("r")).alias("r_squared")
+        F.col("x_code").alias("code_a"), F.col("y_code").alias("code_b"), "n", "r",
+        (F.col("r") * F.col("r")).alias("r_squared"),
     )
 
 
@@ -89,7 +104,9 @@ def aligned_correlation_matrix(
     column is gap-filled along the dates, and one aggregate computes every
     pair's correlation, so no per-date pair rows are ever produced. The column
     list is the table's distinct series keys, which the pivot needs anyway;
-    this suits tens of series (index levels), not thousands.
+    this suits tens of series (index levels), not thousands. The fill runs along
+    the one shared date axis (a row per calendar date, bounded by the calendar),
+    so its windows have no partition key.
     """
     spark = df.sparkSession
     keys = [r[0] for r in df.select(key).distinct().orderBy(key).collect()]

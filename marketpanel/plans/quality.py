@@ -7,7 +7,7 @@ keyed by the natural key of what it checks (bar, code-day, run).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.functions.joins import broadcast_if_small
@@ -273,10 +273,11 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and market changes, new listings and disappearances between consecutive snapshots."""
     snaps = Inputs(spark, data_dir).table("listing_snapshots").dropDuplicates(["code", "snapshot_date"])
     snaps = snaps.select("code", "snapshot_date", "name", "market")
-    # The snapshot calendar is one row per snapshot date (a few per year), so ordering it in one partition is cheap.
-    dates = snaps.select("snapshot_date").distinct().withColumn(
-        "prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))
-    ).where(F.col("prev_date").isNotNull())
+    # The snapshot calendar is one date per snapshot (a few a year): pair each with its predecessor
+    # on the driver and broadcast the pairs, rather than ordering the calendar in one partition.
+    calendar = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
+    pairs = list(zip(calendar[1:], calendar[:-1]))
+    dates = F.broadcast(spark.createDataFrame(pairs, "snapshot_date date, prev_date date"))
     cur = snaps.join(dates, "snapshot_date")
     prev = snaps.select(
         "code", F.col("snapshot_date").alias("prev_date"), F.col("name").alias("old_name"), F.col("market").alias("old_market")
