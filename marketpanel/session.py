@@ -22,7 +22,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "marketpanel", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings above plus ``conf``."""
+    """Create (or reuse) a session with the settings above plus ``conf``.
+
+    On a cluster, leave ``spark.sql.shuffle.partitions`` high (a few per executor
+    core at the largest shuffle, e.g. 8000 for 1,000 executors) and let AQE
+    coalesce small partitions; keep ``spark.sql.files.maxPartitionBytes`` near the
+    Parquet row-group size (128 MB) so scans split evenly; and point
+    ``spark.checkpoint.dir`` (or ``spark.marketpanel.store``) at shared storage.
+    Locally, as in the tests, shuffle partitions equal to the cores is enough.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
