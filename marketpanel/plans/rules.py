@@ -204,8 +204,10 @@ src AS (SELECT code, date, gap > 0 AS entry, gap < 0 AS exit_ FROM s WHERE n = 1
 
 
 # ---------------------------------------------------------------- accounts
-def _rule_orders(spark: SparkSession, data_dir: str, preset: rules.Preset) -> tuple[DataFrame, DataFrame]:
-    bars = _bars(spark, data_dir)
+def _rule_orders(
+    spark: SparkSession, data_dir: str, preset: rules.Preset, bars: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    bars = bars if bars is not None else _bars(spark, data_dir)
     if preset.rule == "rsi":
         sig = rules.rsi_rule_signals(ind.rsi(bars))
         orders = rules.candidate_orders(sig, F.col("side") == "buy", F.col("side") == "sell", preset)
@@ -226,7 +228,7 @@ def _rule_orders(spark: SparkSession, data_dir: str, preset: rules.Preset) -> tu
 PRESETS = {p.rule: p for p in (rules.RSI_PRESET, rules.BOLLINGER_PRESET, rules.SMA_PRESET)}
 
 
-def rule_account(spark: SparkSession, data_dir: str, rule: str) -> dict[str, DataFrame]:
+def rule_account(spark: SparkSession, data_dir: str, rule: str, bars: DataFrame | None = None) -> dict[str, DataFrame]:
     """Ledger, equity curve and summary of one preset rule.
 
     The ledger is written once as a stored table and read back, so the grouped
@@ -234,7 +236,7 @@ def rule_account(spark: SparkSession, data_dir: str, rule: str) -> dict[str, Dat
     outputs' lineage starts at the stored table.
     """
     preset = PRESETS[rule]
-    bars, orders = _rule_orders(spark, data_dir, preset)
+    bars, orders = _rule_orders(spark, data_dir, preset, bars)
     store = store_for(spark, data_dir)
     store.overwrite(f"trade_ledger_{rule}", rules.trade_ledger(orders, preset))
     ledger = store.read(f"trade_ledger_{rule}")
@@ -243,9 +245,13 @@ def rule_account(spark: SparkSession, data_dir: str, rule: str) -> dict[str, Dat
 
 
 def _all_rules(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
+    """One output of every preset account; the bars are reduced from the feed once and stored for all."""
+    store = store_for(spark, data_dir)
+    store.overwrite("rule_bars", _bars(spark, data_dir))
+    bars = store.read("rule_bars")
     out = None
     for rule in PRESETS:
-        df = rule_account(spark, data_dir, rule)[part]
+        df = rule_account(spark, data_dir, rule, bars)[part]
         out = df if out is None else out.unionByName(df)
     return out
 
