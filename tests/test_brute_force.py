@@ -302,3 +302,26 @@ def test_one_code_never_affects_another_and_order_is_irrelevant(spark, sf_small)
     _same(alone, together)
     shuffled = _indicator_frame(bars.repartition(7, F.rand(11)))
     _same(shuffled, _indicator_frame(bars))
+
+
+def test_screen_run_stages(spark, data_root):
+    from marketpanel.plans import screens as screen_jobs
+
+    big = f"{data_root}/sf0.1"
+    screen = screen_jobs.investor_screen_run(spark, big, report=False, screen=True).toPandas()
+    direct = screen_jobs.buy_power_screen(spark, big).toPandas()
+    assert len(screen) == len(direct) >= 1
+    assert set(screen["stage"]) == {"screen"} and screen["market_cap"].isna().all()
+    assert sorted(screen["code"]) == sorted(direct["code"])
+    both = screen_jobs.investor_screen_run(spark, big, report=True, screen=True).toPandas()
+    assert set(both["stage"]) == {"report"} and both["buy_power"].isna().all()
+    assert screen_jobs.investor_screen_run(spark, big, report=False, screen=False).count() == 0
+
+
+def test_load_run_selects_tasks(spark, sf_small):
+    from marketpanel.plans import loads as load_jobs
+
+    only = load_jobs.daily_load_run(spark, sf_small, price=False, investor=False).toPandas()
+    assert list(only["task"]) == ["company"] and list(only["table_name"]) == ["company_info"]
+    everything = load_jobs.daily_load_run(spark, sf_small, company=False, price=False, investor=False, all_tasks=True)
+    assert sorted(r["task"] for r in everything.collect()) == ["company", "investor", "price"]
