@@ -2,12 +2,14 @@
 
 Jobs never read the wall clock and never pick machine-local folders: stored
 tables live under the folder named by ``spark.marketpanel.store`` or, when that
-is unset, under the cluster's ``spark.checkpoint.dir``.
+is unset, under the cluster's ``spark.checkpoint.dir`` or its warehouse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: ANSI arithmetic, AQE with skew handling, and a
 # session time zone fixed so that dates never shift between machines.
@@ -52,6 +54,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and all executors see: the checkpoint folder, else the warehouse."""
+    return (checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new shared folder for one run's intermediate tables."""
+    return f"{shared_folder(spark)}/marketpanel-{purpose}-{uuid.uuid4().hex}"
+
+
+def keep_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table at ``path`` and read it back.
+
+    This cuts the lineage: a lost executor repeats only work that follows, and later
+    joins plan from the written size.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # Layout version of the stored tables; a new layout gets a fresh namespace.
 STORE_FORMAT = "v2"
 
@@ -61,9 +83,4 @@ def store_root(spark: SparkSession) -> str:
     explicit = spark.conf.get("spark.marketpanel.store", None)
     if explicit:
         return explicit.rstrip("/")
-    shared = checkpoint_dir(spark)
-    if not shared:
-        raise RuntimeError(
-            "no store location: set spark.marketpanel.store or spark.checkpoint.dir to a shared folder"
-        )
-    return shared.rstrip("/") + f"/marketpanel-store-{STORE_FORMAT}"
+    return f"{shared_folder(spark)}/marketpanel-store-{STORE_FORMAT}"
