@@ -5,60 +5,34 @@ once. In the second pass a digest with a bit outside that filter is unique: its
 straight through. Only the others are grouped and joined, and grouping settles false alarms.
 
 Texts are equal when they are identical after each run of ASCII white space is replaced by one
-space; null texts count as empty. The filter has 16 bits for each document, up to
-``2 ** MOST_BITS`` (32 MB); beyond that more unique rows are grouped, with the same result.
+space; null texts count as empty. The filter's size is bounded (see ``bit_filters``); where it is
+too small for a table more unique rows are grouped, with the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpanel.llm.bit_filters import bit_of, bitmaps, bits_for, mark_set_bit
 from marketpanel.llm.text import BLANK
 from marketpanel.session import keep_table, scratch_folder
 
-LEAST_BITS, MOST_BITS = 16, 28
-
-
-def bits_of(digest: str, bits: int) -> list[Column]:
-    """Two bit numbers, from 1 on, in a filter of ``2 ** bits`` bits."""
-    size = F.lit(1 << bits)
-    return [F.pmod(F.xxhash64(digest), size) + 1, F.pmod(F.xxhash64(F.lit(1), digest), size) + 1]
-
-
-def repeated_bits(digests: DataFrame, bits: int) -> DataFrame:
-    """The bits set more than once, as ``part, bitmap`` rows of 32,768 bits each."""
-    return (
-        digests.select(F.explode(F.array(*bits_of("text_sha256", bits))).alias("bit"))
-        .groupBy("bit")
-        .count()
-        .where("count > 1")
-        .groupBy(F.bitmap_bucket_number("bit").alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap"))
-    )
-
-
-def _is_set(bitmap: str, bit: str) -> Column:
-    place = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring(F.col(bitmap), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
-
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id, keep_id, group_size, kept, text_sha256``; the smallest doc_id of equal texts stays."""
     folder = scratch_folder(docs.sparkSession, "exact-duplicates")
     plain = F.regexp_replace(F.coalesce("text", F.lit("")), BLANK, " ")
     digests = keep_table(docs.select("doc_id", F.sha2(plain, 256).alias("text_sha256")), f"{folder}/digests")
-    bits = min(max((16 * digests.count()).bit_length(), LEAST_BITS), MOST_BITS)
-    # never over 2 ** MOST_BITS bits
-    bitmaps = F.broadcast(keep_table(repeated_bits(digests, bits), f"{folder}/bitmaps"))
-    first, second = bits_of("text_sha256", bits)
-    marked = digests.withColumns({"bit_1": first, "bit_2": second})
-    for n in (1, 2):
-        own = bitmaps.toDF(f"part_{n}", f"bitmap_{n}")
-        marked = marked.join(own, F.bitmap_bucket_number(f"bit_{n}") == F.col(f"part_{n}"), "left")
-    repeated = _is_set("bitmap_1", "bit_1") & _is_set("bitmap_2", "bit_2")
-    marked = keep_table(marked.select("doc_id", "text_sha256", repeated.alias("repeated")), f"{folder}/marked")
+    bits = bits_for(digests.count())
+    first = bit_of(F.col("text_sha256"), bits)
+    second = bit_of(F.reverse("text_sha256"), bits)
+    repeated = digests.select(F.explode(F.array(first, second)).alias("bit")).groupBy("bit").count().where("count > 1")
+    stored = bitmaps(repeated, f"{folder}/bitmaps")
+    marked = mark_set_bit(mark_set_bit(digests, first, stored, "first"), second, stored, "second")
+    marked = keep_table(
+        marked.select("doc_id", "text_sha256", (F.col("first") & F.col("second")).alias("repeated")), f"{folder}/marked"
+    )
     suspects = marked.where("repeated").drop("repeated")
     groups = keep_table(
         suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")),

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpanel.llm.bit_filters import passing
 from marketpanel.llm.components import connected_components
 from marketpanel.session import keep_table, scratch_folder
 
@@ -156,7 +157,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
         indexed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"),
         f"{folder}/shared_keys",
     )
-    stars = indexed.join(shared, "key").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    meeting = passing(indexed, "key", shared.select("key"), f"{folder}/key_filter")
+    stars = meeting.join(shared, "key").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     families = connected_components(stars.distinct(), f"{folder}/families")
     links = _links(docs, signed, families, words, threshold, folder)
     merged = connected_components(links, f"{folder}/links")
@@ -202,7 +204,9 @@ def _links(docs, signed, families, words, threshold, folder) -> DataFrame:
             (F.col("own") > F.col("other")).cast("int").alias("side"),
         )
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = passing(
+        docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("id"), f"{folder}/member_filter"
+    )
     return (
         placed.join(texts, "doc_id")
         .groupBy("task", "low", "high")
