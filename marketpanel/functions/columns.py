@@ -52,4 +52,4 @@ def fixed2(x: str | Column) -> Column:
 
 def is_digits(c: str | Column) -> Column:
     """True when the text is one or more ASCII digits."""
-    return col(c).rlike(r"^[0-9]+$")
+    return col(c).rlike(r"^[0-9]+\z")

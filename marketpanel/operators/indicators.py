@@ -167,7 +167,15 @@ def rsi(df: DataFrame, n: int = 14, key: str = "code") -> DataFrame:
         ],
         key,
     )
-    out = out.withColumn("rsi_sma", _rsi_value("_g_sma", "_l_sma")).withColumn("rsi_zero", _rsi_value("_g_zero", "_l_zero"))
+    # A bar without a move shrinks gain and loss alike, so their ratio stays. Carrying the value on also
+    # keeps it where a long flat stretch has left both too small to divide.
+    moved = (F.col("gain") > 0) | (F.col("loss") > 0)
+    so_far = by_key(key).rowsBetween(Window.unboundedPreceding, 0)
+    for seed in ("sma", "zero"):
+        value = _rsi_value(f"_g_{seed}", f"_l_{seed}")
+        first = F.lag(f"_g_{seed}", 1).over(by_key(key)).isNull()
+        carried = F.last(F.when(F.col(f"_g_{seed}").isNotNull() & (moved | first), value), True).over(so_far)
+        out = out.withColumn(f"rsi_{seed}", F.when(F.col(f"_g_{seed}").isNotNull(), carried))
     return out.drop("gain", "loss", "_g_sma", "_l_sma", "_g_zero", "_l_zero")
 
 

@@ -193,11 +193,15 @@ def _long_only_ledger(pdf: pd.DataFrame, p: Preset) -> list[dict]:
     rows: list[dict] = []
     cash = p.cash
     holding: dict | None = None
+    pending_until = None
     for rec in pdf.itertuples(index=False):
         if rec.fill_date is None or pd.isna(rec.fill_price):
             continue  # the order would fill after the last bar
+        if pending_until is not None and rec.date < pending_until:
+            continue  # the last order has not filled yet
         price = float(rec.fill_price)
         if holding is None and rec.entry:
+            pending_until = rec.fill_date
             if p.fixed_size is not None:
                 size = p.fixed_size
             else:
@@ -214,6 +218,7 @@ def _long_only_ledger(pdf: pd.DataFrame, p: Preset) -> list[dict]:
             cash -= cost
             holding = {**base, "status": "open"}
         elif holding is not None and rec.exit:
+            pending_until = rec.fill_date
             size = holding["size"]
             cash += size * price * (1.0 - p.commission)
             _close_trade(holding, rec.fill_date, price, p)

@@ -1,14 +1,14 @@
 """Load jobs: listings, daily prices and investor flows into the stored tables.
 
-* ``company_info``  keyed by code, upserted from listing snapshots
-* ``daily_price``   keyed by (code, date), partitioned by year, upserted from the feed
-* ``daily_flows``   latest delivery per (code, date, investor), partitioned by year
-* ``daily_agent``   the pivot of ``daily_flows``, rebuilt for the touched years
-
-Loads are incremental: a price load takes the deliveries of runs it has not
-loaded yet, plus every bar dated from the stored maximum date on, and merges
-them by delivery order, so late, repeated and restarted deliveries, and runs
-loaded in any order, give the same table as one full load.
+* ``company_info``  keyed by code, replayed from listing snapshots
+* ``daily_price``   keyed by (code, date), partitioned by month, upserted from the feed
+* ``daily_flows``   latest delivery per (code, date, investor), partitioned by month
+* ``daily_agent``   the pivot of ``daily_flows``, rebuilt for the touched months
+
+Loads are incremental: a load takes the files that landed since the last one, plus
+every row dated from the stored maximum date on, and merges them by delivery order,
+so late, repeated and restarted deliveries, and files loaded in any order, give the
+same table as one full load.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ PRICE_ORDER = ["received_at", "run_id", "volume", "traded_value", "open", "high"
 
 # ---------------------------------------------------------------- listings
 def load_company_info(store: TableStore, snapshots: DataFrame, base_date: dt.date) -> DataFrame:
-    """Upsert the listing replay at ``base_date`` into ``company_info``; returns the replay."""
+    """Store the listing replay at ``base_date`` as ``company_info``; returns the replay."""
     info = loads.company_info(snapshots, base_date)
-    store.upsert("company_info", info, keys=["code"], order=["last_update", "name", "market"])
+    store.overwrite("company_info", info)
     return info
 
 
@@ -80,35 +80,51 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_snapshots) AND nam
 
 
 # ------------------------------------------------------------------ prices
-def incremental_feed(feed: DataFrame, marks: dict) -> DataFrame:
-    """Feed rows a load must consider given the stored table's marks.
-
-    Every bar dated from the stored maximum date (inclusive) on, plus every
-    delivery of a run not yet loaded, whatever its dates (late bars, revisions,
-    restarts, and runs loaded out of order). With nothing stored, the whole landed
-    history is loaded. The marks (maximum date, loaded run ids) live in the
-    table's manifest, so no stored rows are read to find them.
-    """
-    if not marks.get("date"):
-        return feed
-    max_date = dt.date.fromisoformat(marks["date"])
-    loaded = marks.get("runs", [])
-    fresh = ~F.col("run_id").isin(loaded) | F.col("run_id").isNull() if loaded else F.lit(True)
-    return feed.where((F.col("trade_date") >= F.lit(max_date)) | fresh)
+LANDED = "_metadata.file_modification_time"
 
 
-def load_daily_price(store: TableStore, feed: DataFrame) -> None:
-    marks = store.marks("daily_price")
-    rows = incremental_feed(feed, marks)
-    # Run ids of this load: one per load run, a list that grows by a few a day.
-    runs = sorted({r[0] for r in rows.select("run_id").distinct().collect() if r[0] is not None} | set(marks.get("runs", [])))
-    batch = loads.latest_bar_per_key(rows, keep_lineage=True).withColumn("year", F.year("date"))
+def landed_until(rows: DataFrame) -> str | None:
+    """When the last of the table's files landed, as text."""
+    return rows.agg(F.max(LANDED).cast("string")).first()[0]
+
+
+def incremental_rows(rows: DataFrame, marks: dict, date_col: str = "trade_date") -> DataFrame:
+    """Landed rows that a load must consider, given the stored table's marks.
+
+    Every row of files that landed at or after the last load's newest file, whatever its
+    dates, and every row dated from the stored maximum date (inclusive) on. With nothing
+    stored, the whole landed history.
+    """
+    if not marks.get("date") or not marks.get("landed"):
+        return rows
+    new_file = F.col(LANDED) >= F.lit(marks["landed"]).cast("timestamp")
+    return rows.where(new_file | (F.col(date_col) >= F.lit(marks["date"]).cast("date")))
+
+
+def upsert_daily_price(store: TableStore, feed: DataFrame, marks: dict | None = None) -> None:
+    """Merge all rows of ``feed`` into ``daily_price``; per code and day the last delivery wins."""
+    batch = loads.latest_bar_per_key(feed, keep_lineage=True).withColumn("month", F.date_format("date", "yyyy-MM"))
+    months, last = batch.agg(F.collect_set("month"), F.max("date")).first()
+    dates = [d for d in (store.marks("daily_price").get("date"), last and str(last)) if d]
+    marks = {**(marks or {}), **({"date": max(dates)} if dates else {})}
     store.upsert(
-        "daily_price", batch, keys=["code", "date"], order=PRICE_ORDER, partition_by=["year"],
-        marks=["date", "received_at"], extra={"runs": runs},
+        "daily_price", batch, keys=["code", "date"], order=PRICE_ORDER, partition_by=["month"],
+        marks=marks, touched=months,
     )
 
 
+def load_daily_price(store: TableStore, feed: DataFrame, base_date: dt.date | None = None) -> None:
+    """Load what landed since the last load; with ``base_date`` the table ends there."""
+    landed = landed_until(feed)
+    marks = store.marks("daily_price")
+    if base_date:
+        feed = feed.where(F.col("trade_date") <= F.lit(base_date))
+        if marks.get("date", "") > str(base_date):
+            store.keep_until("daily_price", "date", base_date, "month", {"date": str(base_date)})
+            marks["date"] = str(base_date)
+    upsert_daily_price(store, incremental_rows(feed, marks), {"landed": landed} if landed else None)
+
+
 def daily_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily price table after loading every delivered bar."""
     store = store_for(spark, data_dir)
@@ -120,21 +136,36 @@ DAILY_PRICE_LOAD_SQL = BARS_SQL
 
 
 # ------------------------------------------------------------------- flows
-def load_investor_flows(store: TableStore, flows: DataFrame) -> DataFrame:
-    """Upsert the latest delivery per (code, date, investor), then rebuild the touched agent years."""
-    batch = loads.latest_flows(flows).withColumn("year", F.year("trade_date"))
+def upsert_investor_flows(store: TableStore, flows: DataFrame, marks: dict | None = None) -> DataFrame:
+    """Upsert the latest delivery per (code, date, investor), then rebuild the touched agent months."""
+    batch = loads.latest_flows(flows).withColumn("month", F.date_format("trade_date", "yyyy-MM"))
+    touched, last = batch.agg(F.collect_set("month"), F.max("trade_date")).first()
+    dates = [d for d in (store.marks("daily_flows").get("date"), last and str(last)) if d]
+    marks = {**(marks or {}), **({"date": max(dates)} if dates else {})}
     store.upsert(
         "daily_flows", batch, keys=["code", "trade_date", "investor"],
-        order=["received_at", "net_buy", "buy_value", "sell_value"], partition_by=["year"],
+        order=["received_at", "net_buy", "buy_value", "sell_value"], partition_by=["month"],
+        marks=marks, touched=touched,
     )
-    # The years a batch touches: a short list bounded by the calendar, not by the data.
-    touched = [str(r[0]) for r in batch.select("year").distinct().collect()]
     stored = store.read("daily_flows", partitions=touched)
-    agent = loads.pivot_investors(stored).withColumn("year", F.year("date"))
-    store.replace_partitions("daily_agent", agent, ["year"], touched)
+    agent = loads.pivot_investors(stored).withColumn("month", F.date_format("date", "yyyy-MM"))
+    store.replace_partitions("daily_agent", agent, ["month"], touched)
     return store.read("daily_agent")
 
 
+def load_investor_flows(store: TableStore, flows: DataFrame, base_date: dt.date | None = None) -> DataFrame:
+    """Load what landed since the last load; with ``base_date`` the tables end there."""
+    landed = landed_until(flows)
+    marks = store.marks("daily_flows")
+    if base_date:
+        flows = flows.where(F.col("trade_date") <= F.lit(base_date))
+        if marks.get("date", "") > str(base_date):
+            store.keep_until("daily_agent", "date", base_date, "month")
+            store.keep_until("daily_flows", "trade_date", base_date, "month", {"date": str(base_date)})
+            marks["date"] = str(base_date)
+    return upsert_investor_flows(store, incremental_rows(flows, marks), {"landed": landed} if landed else None)
+
+
 def investor_flow_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """daily_agent: one net-purchase row per code-day with twelve investor columns."""
     store = store_for(spark, data_dir)
@@ -165,10 +196,10 @@ def daily_load_run(
         load_company_info(store, src.table("listing_snapshots"), base)
         reports.append(("company", "company_info", store.read("company_info")))
     if price:
-        load_daily_price(store, src.table("price_feed").where(F.col("trade_date") <= F.lit(base)))
+        load_daily_price(store, src.table("price_feed"), base)
         reports.append(("price", "daily_price", store.read("daily_price")))
     if investor:
-        load_investor_flows(store, src.table("investor_flows").where(F.col("trade_date") <= F.lit(base)))
+        load_investor_flows(store, src.table("investor_flows"), base)
         reports.append(("investor", "daily_agent", store.read("daily_agent")))
     out = None
     for task, table, rows in reports:
@@ -192,49 +223,41 @@ SELECT 'investor', 'daily_agent', count(*), count(DISTINCT code) FROM ({AGENT_SQ
 
 # ------------------------------------------------------------ watch reload
 def watch_history_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload watched codes' history: per watch run, delete from its first date, insert its bars.
-
-    Watch runs are applied in (started_at, run_id) order. The sequence of deletes
-    and inserts collapses to: a stored bar survives unless some watch run of its
-    code starts at or before its date; a bar of watch run ``r`` survives unless a
-    run of the code applied after ``r`` starts at or before it. The second test
-    needs, per (code, run), only the earliest start among later-applied runs: one
-    running window over the runs, so no bar is paired with every run.
+    """Reload watched codes' stored history: per watch run, delete from its first date, insert its bars.
+
+    Watch runs are applied in (started_at, run_id) order, each as one delete-then-insert on the
+    stored table. A run reloads one code's history, and the table holds the watched codes only.
+    All runs of a code at once would delete the same rows: a bar of a run survives if no run applied
+    later starts at or before its date. So the runs are folded into one batch first, with a window
+    over the runs, and the stored table is changed once.
     """
     src = Inputs(spark, data_dir)
-    runs = src.table("load_runs")
-    feed = src.table("price_feed")
     is_watch = (F.size("tasks") == 1) & (F.element_at("tasks", 1) == "watch")
-    watch = broadcast_if_small(runs.where(is_watch).select("run_id", "started_at"))
-    others = feed.join(watch.select("run_id"), "run_id", "left_anti")
+    watch = broadcast_if_small(src.table("load_runs").where(is_watch).select("run_id", "started_at"))
+    feed = src.table("price_feed")
+    reloaded = feed.join(watch, "run_id")
+    starts = reloaded.groupBy("code", "run_id", "started_at").agg(F.min("trade_date").alias("run_from"))
+    watched = starts.select("code").distinct()
+    others = feed.join(watched, "code", "left_semi").join(watch.select("run_id"), "run_id", "left_anti")
     base = loads.latest_bar_per_key(others).withColumn("chg", F.col("chg").cast("double"))
 
-    watch_rows = loads.complete_bars(feed.join(watch, "run_id"))
-    watch_bars = watch_rows.select(
-        "code", "run_id", "started_at", F.col("trade_date").alias("date"),
-        "open", "high", "low", "close", "volume", "chg", "received_at", "traded_value",
-    ).dropDuplicates(["code", "run_id", "date", "open", "high", "low", "close", "volume", "chg"])
-    # Earliest date of each (code, watch run); a run deletes from there on.
-    starts = feed.join(watch, "run_id").groupBy("code", "run_id", "started_at").agg(
-        F.min("trade_date").alias("from_date")
-    )
-    # A watch bar survives unless a run of its code applied later starts at or before its date:
-    # per (code, run), the earliest start among later-applied runs, from one window over runs.
     later = Window.partitionBy("code").orderBy(F.col("started_at").desc(), F.col("run_id").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    cut = starts.select("code", "run_id", F.min("from_date").over(later).alias("later_from"))
-    first_from = starts.groupBy("code").agg(F.min("from_date").alias("min_from"))
-    kept_base = base.join(first_from, "code").where(F.col("date") < F.col("min_from")).drop("min_from")
-    kept_watch = watch_bars.join(cut, ["code", "run_id"]).where(
-        F.col("later_from").isNull() | (F.col("date") < F.col("later_from"))
-    )
+    cut = starts.select("code", "run_id", F.min("run_from").over(later).alias("later_from"))
+    bars = loads.complete_bars(reloaded).withColumnRenamed("trade_date", "date").join(cut, ["code", "run_id"])
     # Within one run, copies with differing values resolve by delivery order.
-    kept_watch = kept_watch.groupBy("code", "date").agg(
-        F.max_by(F.struct("open", "high", "low", "close", "volume", "chg"),
+    batch = bars.where(F.col("later_from").isNull() | (F.col("date") < F.col("later_from"))).groupBy("code", "date").agg(
+        F.max_by(F.struct("open", "high", "low", "close", "volume", F.col("chg").cast("double").alias("chg")),
                  F.struct("started_at", "run_id", "received_at", "volume", "traded_value")).alias("w")
     ).select("code", "date", "w.*")
-    return kept_base.select(*BAR_COLUMNS).unionByName(kept_watch.select(*BAR_COLUMNS))
+
+    store = store_for(spark, data_dir)
+    store.overwrite("watched_price", base.select(*BAR_COLUMNS))
+    store.replace_from(
+        "watched_price", batch.select(*BAR_COLUMNS), "code", "date", starts.groupBy("code").agg(F.min("run_from").alias("from_date"))
+    )
+    return store.read("watched_price")
 
 
 WATCH_HISTORY_RELOAD_SQL = f"""

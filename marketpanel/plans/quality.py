@@ -72,7 +72,7 @@ def bar_rule() -> Column:
     """Name of the first price rule a delivered bar breaks, or NULL."""
     c = F.col
     missing = c("open").isNull() | c("high").isNull() | c("low").isNull() | c("close").isNull() | c("volume").isNull()
-    bad_code = ~F.coalesce(c("code").rlike(r"^[0-9A-Z]{6}$"), F.lit(False))
+    bad_code = ~F.coalesce(c("code").rlike(r"^[0-9A-Z]{6}\z"), F.lit(False))
     out_of_range = (c("low") > c("high")) | (c("open") < c("low")) | (c("open") > c("high")) | (
         c("close") < c("low")
     ) | (c("close") > c("high"))

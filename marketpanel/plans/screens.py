@@ -164,11 +164,16 @@ def leader_report_history(spark: SparkSession, data_dir: str, days: int = 20) ->
     ``(as_of, code)``, so no later bar leaks into an earlier report.
     """
     src = Inputs(spark, data_dir)
-    bars = src.bars()
-    dates = bars.select("date").distinct().orderBy(F.col("date").desc()).limit(days).withColumnRenamed("date", "as_of")
-    report = screens.leader_report_multi(bars, src.table("listing_snapshots"), src.agent(), src.table("market_cap"), dates)
-    # The report dates are a parameter-sized list (``days`` values).
-    touched = [str(r[0]) for r in dates.collect()]
+    # The report dates are a parameter-sized list (``days`` values), and they bound what is scanned.
+    found = src.bars().select("date").distinct().orderBy(F.col("date").desc()).limit(days).collect()
+    last, first = (found[0][0], found[-1][0]) if found else (None, None)
+    since = F.add_months(F.lit(first), -screens.MONTHS_BACK)
+    in_range = (F.col("date") > since) & (F.col("date") <= F.lit(last))
+    dates = spark.createDataFrame([(r[0],) for r in found], "as_of date")
+    report = screens.leader_report_multi(
+        src.bars().where(in_range), src.table("listing_snapshots"), src.agent().where(in_range), src.table("market_cap"), dates
+    )
+    touched = [str(r[0]) for r in found]
     store = store_for(spark, data_dir)
     store.replace_partitions("leader_report_dated", report, ["as_of"], touched)
     return store.read("leader_report_dated", partitions=touched).select("as_of", *screens.REPORT_COLUMNS)

@@ -5,11 +5,11 @@ A table is a set of immutable version folders plus a numbered manifest log:
 * every write puts its rows in a fresh ``<root>/<name>/v-<id>/`` folder (partitioned by
   at most one column, e.g. ``year`` or ``as_of``);
 * a manifest ``<root>/<name>/_manifest/<n>.json`` then lists which version folder holds
-  each live partition (and the schema). Publishing is writing manifest ``n + 1``,
-  created exclusively, so a concurrent writer fails instead of losing rows.
+  each live partition (and the schema). A change made from manifest ``n`` is published as
+  ``n + 1``, created exclusively; if another writer was faster, the change is made again.
 
-Nothing is ever overwritten or deleted: an upsert that touches one year writes
-that year again and points the manifest at it, leaving older folders for a
+Nothing is ever overwritten or deleted: an upsert that touches one month writes
+that month again and points the manifest at it, leaving older folders for a
 retention job to collect. A failed write leaves the current manifest, and so the
 table, unchanged; a rerun starts over from it. Reads only open the partitions the
 manifest lists (and, when asked, only some of them).
@@ -21,13 +21,18 @@ newer one, and repeating a load changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMMIT_TRIES = 10
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -81,49 +86,40 @@ class TableStore:
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def manifest(self, name: str) -> dict | None:
+        return self._latest(name)[1]
+
+    def _latest(self, name: str) -> tuple[int, dict | None]:
+        """Number and content of the current manifest; 0 and None without one."""
         numbers = self._manifest_numbers(name)
         if not numbers:
-            return None
-        text = self._read_text(f"{self._manifest_dir(name)}/{numbers[-1]:010d}.json")
-        return json.loads(text)
+            return 0, None
+        return numbers[-1], json.loads(self._read_text(f"{self._manifest_dir(name)}/{numbers[-1]:010d}.json"))
 
-    def _publish(
-        self, name: str, schema: T.StructType, partition_by: list[str], parts: list[dict], marks: dict | None = None
-    ) -> None:
-        numbers = self._manifest_numbers(name)
-        nxt = (numbers[-1] + 1) if numbers else 1
-        body = {"schema": schema.jsonValue(), "partition_by": partition_by, "parts": parts, "marks": marks or {}}
-        self._create_text(f"{self._manifest_dir(name)}/{nxt:010d}.json", json.dumps(body))
+    def _commit(self, name: str, change: Callable[[dict | None], dict]) -> None:
+        """Publish ``change(manifest)`` as the successor of the manifest it was made from.
+
+        Manifests are created exclusively. If another writer has published that number
+        meanwhile, the change is made again from the newer manifest, so no commit is lost.
+        """
+        for _ in range(COMMIT_TRIES):
+            number, manifest = self._latest(name)
+            text = json.dumps(change(manifest))
+            try:
+                self._create_text(f"{self._manifest_dir(name)}/{number + 1:010d}.json", text)
+                return
+            except Py4JJavaError:
+                if self._latest(name)[0] == number:
+                    raise
+        raise RuntimeError(f"{name}: other writers published first {COMMIT_TRIES} times")
 
     def exists(self, name: str) -> bool:
         return bool(self._manifest_numbers(name))
 
     def marks(self, name: str) -> dict:
-        """High-water marks kept with the table (e.g. latest date and landing time), as ISO text."""
+        """What the last loads noted with the table, such as its latest date, as text."""
         m = self.manifest(name)
         return dict(m.get("marks", {})) if m else {}
 
-    def _new_marks(self, name: str, parts: list[dict], columns: list[str], schema: T.StructType) -> dict:
-        """Old marks raised by the maxima of the folders just written (only their columns are read)."""
-        marks = self.marks(name)
-        if not columns or not parts:
-            return marks
-        by_root: dict[str, list[str]] = {}
-        for p in parts:
-            by_root.setdefault(p["root"], []).append(p["leaf"])
-        for root, leafs in by_root.items():
-            base = f"{self.root}/{name}/{root}"
-            paths = [f"{base}/{leaf}" if leaf else base for leaf in leafs]
-            row = (
-                self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-                .agg(*[F.max(c).cast("string").alias(c) for c in columns])
-                .collect()[0]
-            )
-            for c in columns:
-                if row[c] is not None and (c not in marks or row[c] > marks[c]):
-                    marks[c] = row[c]
-        return marks
-
     # -- reads -------------------------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None, partitions: list[str] | None = None) -> DataFrame:
         """The table's live rows; ``partitions`` limits the read to those partition values."""
@@ -132,6 +128,9 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(f"{self.root}/{name}")
             return self.spark.createDataFrame([], schema)
+        return self._rows(name, m, partitions)
+
+    def _rows(self, name: str, m: dict, partitions: list[str] | None = None) -> DataFrame:
         stored = T.StructType.fromJson(m["schema"])
         parts = m["parts"]
         if partitions is not None:
@@ -158,6 +157,8 @@ class TableStore:
             raise ValueError("tables are partitioned by at most one column")
         root = f"v-{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{root}"
+        if partition_by:  # few files per partition, whatever the number of shuffle partitions
+            rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -171,19 +172,23 @@ class TableStore:
             if d.startswith(prefix)
         ]
 
+    @staticmethod
+    def _body(rows: DataFrame, partition_by: list[str], parts: list[dict], old: dict | None, marks: dict | None) -> dict:
+        kept = old.get("marks", {}) if old else {}
+        return {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": partition_by,
+            "parts": parts,
+            "marks": {**kept, **(marks or {})},
+        }
+
     def overwrite(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: list[str] | None = None,
-        marks: list[str] | None = None,
-        extra: dict | None = None,
+        self, name: str, rows: DataFrame, partition_by: list[str] | None = None, marks: dict | None = None
     ) -> None:
         """Replace the table wholly."""
         partition_by = partition_by or []
         parts = self._write_version(name, rows, partition_by)
-        new_marks = {**self._new_marks(name, parts, marks or [], rows.schema), **(extra or {})}
-        self._publish(name, rows.schema, partition_by, parts, new_marks)
+        self._commit(name, lambda old: self._body(rows, partition_by, parts, old, marks))
 
     def replace_partitions(
         self,
@@ -191,16 +196,33 @@ class TableStore:
         rows: DataFrame,
         partition_by: list[str],
         touched: list[str] | None = None,
-        marks: list[str] | None = None,
-        extra: dict | None = None,
+        marks: dict | None = None,
     ) -> None:
         """Replace the partitions present in ``rows`` (and empty the ``touched`` ones that it lacks)."""
-        new_parts = self._write_version(name, rows, partition_by)
-        replaced = {p["value"] for p in new_parts} | {str(v) for v in (touched or [])}
-        m = self.manifest(name)
-        kept = [p for p in (m["parts"] if m else []) if p["value"] not in replaced]
-        new_marks = {**self._new_marks(name, new_parts, marks or [], rows.schema), **(extra or {})}
-        self._publish(name, rows.schema, partition_by, kept + new_parts, new_marks)
+        new = self._write_version(name, rows, partition_by)
+        self._commit(name, lambda old: self._body(rows, partition_by, self._swap(old, new, touched), old, marks))
+
+    @staticmethod
+    def _swap(old: dict | None, new: list[dict], touched: list[str] | None) -> list[dict]:
+        replaced = {p["value"] for p in new} | {str(v) for v in (touched or [])}
+        return [p for p in (old["parts"] if old else []) if p["value"] not in replaced] + new
+
+    def _merge(
+        self,
+        name: str,
+        partition_by: list[str],
+        touched: list[str] | None,
+        marks: dict | None,
+        merged: Callable[[DataFrame | None], DataFrame],
+    ) -> None:
+        """Write ``merged(stored rows of the touched partitions)`` in their place."""
+
+        def change(old: dict | None) -> dict:
+            rows = merged(self._rows(name, old, touched) if old else None)
+            new = self._write_version(name, rows, partition_by)
+            return self._body(rows, partition_by, self._swap(old, new, touched) if partition_by else new, old, marks)
+
+        self._commit(name, change)
 
     def upsert(
         self,
@@ -209,31 +231,24 @@ class TableStore:
         keys: list[str],
         order: list[str],
         partition_by: list[str] | None = None,
-        marks: list[str] | None = None,
-        extra: dict | None = None,
+        marks: dict | None = None,
+        touched: list[str] | None = None,
     ) -> None:
         """Merge ``batch`` into the table: per key the row last in ``order`` wins.
 
         For a partitioned table only the partitions the batch touches are read and
-        rewritten; their values (e.g. the few years a daily load covers) are collected
-        to the driver, which is a list bounded by the partitioning, not by the data.
+        rewritten; their values (e.g. the few months a daily load covers) are collected
+        to the driver unless ``touched`` gives them: a list bounded by the partitioning.
         """
         partition_by = partition_by or []
-        if not self.exists(name):
-            merged = last_per_key(batch, keys, order)
-            self.overwrite(name, merged, partition_by, marks, extra)
-            return
-        touched = None
-        if partition_by:
+        if partition_by and touched is None:
             touched = [str(r[0]) for r in batch.select(*partition_by).distinct().collect()]
-            stored = self.read(name, partitions=touched)
-        else:
-            stored = self.read(name)
-        merged = last_per_key(stored.unionByName(batch.select(*stored.columns)), keys, order)
-        if partition_by:
-            self.replace_partitions(name, merged, partition_by, touched, marks, extra)
-        else:
-            self.overwrite(name, merged, marks=marks, extra=extra)
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            rows = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
+            return last_per_key(rows, keys, order)
+
+        self._merge(name, partition_by, touched if partition_by else None, marks, merged)
 
     def replace_from(
         self,
@@ -249,21 +264,35 @@ class TableStore:
         ``from_dates`` holds ``(key, from_date)``; keys not in it keep every row.
         """
         partition_by = partition_by or []
-        if not self.exists(name):
-            self.overwrite(name, batch, partition_by)
-            return
-        stored = self.read(name)
-        kept = stored.join(from_dates, key, "left").where(
-            F.col("from_date").isNull() | (F.col(date_col) < F.col("from_date"))
-        ).drop("from_date")
-        merged = kept.unionByName(batch.select(*stored.columns))
+        touched = None
         if partition_by:
-            hit = stored.join(from_dates, key).where(F.col(date_col) >= F.col("from_date")).select(*partition_by)
-            touched = [str(r[0]) for r in hit.unionByName(batch.select(*partition_by)).distinct().collect()]
-            rows = merged.where(F.col(partition_by[0]).cast("string").isin(touched))
-            self.replace_partitions(name, rows, partition_by, touched)
-        else:
-            self.overwrite(name, merged)
+            hit = batch.select(*partition_by)
+            if self.exists(name):
+                old = self.read(name).join(from_dates, key).where(F.col(date_col) >= F.col("from_date"))
+                hit = hit.unionByName(old.select(*partition_by))
+            touched = [str(r[0]) for r in hit.distinct().collect()]
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            if stored is None:
+                return batch
+            kept = stored.join(from_dates, key, "left").where(
+                F.col("from_date").isNull() | (F.col(date_col) < F.col("from_date"))
+            )
+            return kept.select(*stored.columns).unionByName(batch.select(*stored.columns))
+
+        self._merge(name, partition_by, touched, None, merged)
+
+    def keep_until(self, name: str, date_col: str, last: dt.date, partition: str, marks: dict | None = None) -> None:
+        """Delete the rows after ``last`` from a table with a month (``yyyy-MM``) ``partition``."""
+        month = f"{last:%Y-%m}"
+
+        def change(old: dict) -> dict:
+            later = [p["value"] for p in old["parts"] if p["value"] > month]
+            rows = self._rows(name, old, [month]).where(F.col(date_col) <= F.lit(last))
+            new = self._write_version(name, rows, [partition])
+            return self._body(rows, [partition], self._swap(old, new, [month, *later]), old, marks)
+
+        self._commit(name, change)
 
 
 def last_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.plans.loads import AGENT_COLUMNS, BAR_COLUMNS, load_daily_price, load_investor_flows
+from marketpanel.plans.loads import AGENT_COLUMNS, BAR_COLUMNS, upsert_daily_price, upsert_investor_flows
 from marketpanel.plans.stores import store_for
 from marketpanel.sources.store import TableStore
 from marketpanel.sources.tables import SCHEMAS
@@ -48,7 +48,7 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str)
 
 def stream_price_feed(spark: SparkSession, source: str, store: TableStore) -> None:
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        load_daily_price(store, batch)
+        upsert_daily_price(store, batch)
 
     stream = landed_stream(spark, source, "price_feed")
     run_until_caught_up(stream, upsert, f"{store.root}/_streams/price_feed", "price_feed_upsert")
@@ -56,7 +56,7 @@ def stream_price_feed(spark: SparkSession, source: str, store: TableStore) -> No
 
 def stream_investor_flows(spark: SparkSession, source: str, store: TableStore) -> None:
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        load_investor_flows(store, batch)
+        upsert_investor_flows(store, batch)
 
     stream = landed_stream(spark, source, "investor_flows")
     run_until_caught_up(stream, upsert, f"{store.root}/_streams/investor_flows", "investor_flow_pivot")
