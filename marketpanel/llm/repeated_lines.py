@@ -113,11 +113,11 @@ def drop_repeated_lines(
         .agg(F.collect_set("position").alias("dropped")),
         f"{folder}/dropped",
     )
-    split = split_lines()
+    dropped = dropped.withColumnRenamed("doc_id", "dropped_doc").hint("merge")  # it grows with the documents
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     return (
-        docs.join(dropped.withColumnRenamed("doc_id", "dropped_doc"), F.col("doc_id") == F.col("dropped_doc"), "left")
-        .withColumn("lines", split)
+        docs.join(dropped, F.col("doc_id") == F.col("dropped_doc"), "left")
+        .withColumn("lines", split_lines())
         .withColumn("n_lines", F.size("lines").cast("long"))
         .withColumn("n_dropped", F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
         .withColumn(
