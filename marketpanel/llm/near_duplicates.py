@@ -11,6 +11,8 @@ key with n documents gives n - 1 links, not n * n). Inside families every pair i
 on its full shingle sets. A large family is cut into blocks and each pair of blocks is a
 task of its own, so no task holds more than two blocks and no pair is skipped.
 
+Tables that grow with the documents are joined by sort and merge at every size, never broadcast.
+
 Results: documents with equal shingle sets are one class; null, empty or blank texts have no
 shingles and are linked with nothing; extra columns are ignored; an empty table gives an
 empty result.
@@ -151,14 +153,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
         worded.groupBy("set_digest").agg(F.min("doc_id").alias("class_id")), f"{folder}/classes"
     )
     # one row of each class carries the class into the index
-    leaders = worded.join(classes, (signed.doc_id == classes.class_id), "left_semi")
+    leaders = worded.join(classes.hint("merge"), (signed.doc_id == classes.class_id), "left_semi")
     indexed = leaders.select("doc_id", F.explode("keys").alias("key"))
     shared = keep_table(
         indexed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"),
         f"{folder}/shared_keys",
     )
     meeting = passing(indexed, "key", shared.select("key"), f"{folder}/key_filter")
-    stars = meeting.join(shared, "key").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    stars = meeting.join(shared.hint("merge"), "key").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     families = connected_components(stars.distinct(), f"{folder}/families")
     links = _links(docs, signed, families, words, threshold, folder)
     merged = connected_components(links, f"{folder}/links")
@@ -208,7 +210,7 @@ def _links(docs, signed, families, words, threshold, folder) -> DataFrame:
         docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("id"), f"{folder}/member_filter"
     )
     return (
-        placed.join(texts, "doc_id")
+        placed.hint("merge").join(texts, "doc_id")
         .groupBy("task", "low", "high")
         .applyInPandas(_compare(words, threshold), "a long, b long")
     )
@@ -217,7 +219,7 @@ def _links(docs, signed, families, words, threshold, folder) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
     """The documents without near duplicates: of each component the smallest doc_id stays."""
     found = near_duplicates(docs, words, threshold)
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.where("not kept").select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
