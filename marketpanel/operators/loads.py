@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BAR_VALUES = ["open", "high", "low", "close", "volume", "chg"]
+from marketpanel.functions.columns import safe_div
+
+PRICES = ["open", "high", "low", "close", "volume"]
+BAR_VALUES = [*PRICES, "chg"]
 # Order in which deliveries of one bar are applied; the last one wins.
 DELIVERY_ORDER = ["received_at", "run_id", "volume", "traded_value"]
 
@@ -140,3 +143,48 @@ def pivot_investors(flows: DataFrame) -> DataFrame:
 def load_start_date(stored: DataFrame, date_col: str = "date", default: dt.date = DEFAULT_START) -> DataFrame:
     """One-row frame with the stored maximum date, or ``default`` when the table is empty."""
     return stored.agg(F.coalesce(F.max(date_col), F.lit(default)).alias("start_date"))
+
+
+def missing_ranges(bars: DataFrame, listed: DataFrame) -> DataFrame:
+    """Unbroken series of trading days on which a listed code has no bar.
+
+    ``listed`` holds ``(code, listing_date)``. Trading days are the dates of any bar. They are
+    numbered, so a series shows as a jump between the numbers of a code's successive bars, and
+    no row is made for a missing day. Only the calendar, some 250 days a year, goes to all tasks.
+    """
+    calendar = bars.agg(F.array_sort(F.collect_set("date")).alias("days"))
+    days = calendar.scalar()
+    with_listing = F.sort_array(F.array_append(days, F.col("listing_date")))
+    first_day = (F.array_position(with_listing, F.col("listing_date")) - 1).cast("int")
+    codes = listed.select("code", first_day.alias("first_day"), F.size(days).alias("day"))
+    numbered = bars.join(F.broadcast(calendar.select(F.posexplode("days").alias("day", "date"))), "date")
+    present = numbered.select("code", "day").join(codes.drop("day"), "code").where("day >= first_day")
+    before = F.coalesce(F.lag("day").over(Window.partitionBy("code").orderBy("day")), F.col("first_day") - 1)
+    # the day after the last one stands as a bar, so that a series at the end shows too
+    jumps = present.select("code", "first_day", "day").unionByName(codes).withColumn("before", before)
+    return jumps.where("day > before + 1").select(
+        "code",
+        F.get(days, F.col("before") + 1).alias("from_date"),
+        F.get(days, F.col("day") - 1).alias("to_date"),
+        (F.col("day") - F.col("before") - 1).cast("long").alias("missing_days"),
+    )
+
+
+def merge_vendor_bars(feed: DataFrame, pages: DataFrame) -> DataFrame:
+    """The feed's bars, and the pages' complete bars for the days that the feed lacks.
+
+    Both hold one row per ``(code, date)``; a bar is taken whole from one of them. A page bar's
+    change is counted from the code's previous merged bar: 0 without one, NULL if that closed at 0.
+    """
+    def bar(chg: Column, source: str) -> Column:
+        return F.struct(*[F.col(c).cast("long").alias(c) for c in PRICES], chg.cast("double").alias("chg"), F.lit(source).alias("source"))
+
+    ours = feed.select("code", "date", bar(F.col("chg"), "feed").alias("ours"))
+    theirs = pages.na.drop("any", subset=PRICES).select("code", "date", bar(F.lit(None), "page").alias("theirs"))
+    merged = ours.join(theirs, ["code", "date"], "full").select("code", "date", F.coalesce("ours", "theirs").alias("bar"))
+    merged = merged.select("code", "date", "bar.*")
+    previous = F.lag("close").over(Window.partitionBy("code").orderBy("date"))
+    change = F.when(F.col("previous").isNull(), 0.0).otherwise((safe_div("close", "previous") - 1) * 100)
+    return merged.withColumn("previous", previous).select(
+        "code", "date", *PRICES, F.when(F.col("source") == "feed", F.col("chg")).otherwise(change).alias("chg"), "source"
+    )

@@ -115,6 +115,59 @@ def leader_report_multi(
     return finish_report(panel, caps, ["as_of", "code"])
 
 
+def daily_leaders(bars: DataFrame, snapshots: DataFrame, agent: DataFrame, market_cap: DataFrame) -> DataFrame:
+    """``as_of, code, leader`` of the leader report of every day, in one pass over the bars.
+
+    A report correlates prices with flows summed since the start of its four months. Sums since
+    the code's first bar differ from those by a constant, which no correlation sees. So every
+    day's correlation follows from running totals at both ends of its four months, and no bar is
+    copied for each report that it belongs to. The totals are whole numbers, hence exact.
+    """
+    from marketpanel.operators.loads import LISTED_MARKETS
+
+    by_date = Window.partitionBy("code").orderBy("date")
+    upto = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    flows = institutional_flow(agent).select("code", "date", "inst", "foreign")
+    panel = bars.select("code", "date", "close").join(flows, ["code", "date"]).select(
+        "code", "date",
+        F.col("close").cast("decimal(20,0)").alias("p"),
+        F.sum("inst").over(upto).cast("decimal(20,0)").alias("i"),
+        F.sum("foreign").over(upto).cast("decimal(20,0)").alias("f"),
+    )
+    one = F.lit(1).cast("decimal(20,0)")
+    terms = {"n": one} | {a: F.col(a) for a in "pif"} | {a + b: F.col(a) * F.col(b) for a, b in ("pp", "ii", "ff", "pi", "pf")}
+    values = panel.select("code", "date", F.struct(*[v.alias(k) for k, v in terms.items()]).alias("v"))
+    totals = values.select("*", F.struct(*[F.sum(f"v.{k}").over(upto).alias(k) for k in terms]).alias("t"))
+    opening = F.expr(
+        "first(struct(date, v, t)) OVER (PARTITION BY code ORDER BY date "
+        f"RANGE BETWEEN INTERVAL '{MONTHS_BACK}' MONTH PRECEDING AND CURRENT ROW)"
+    )
+    # the day exactly four months back lies in the frame, but not in the report
+    outside = F.col("o.date") == F.add_months("date", -MONTHS_BACK)
+    ends = totals.withColumn("o", opening).select(
+        "code", "date",
+        *[(F.col(f"t.{k}") - F.col(f"o.t.{k}") + F.when(outside, 0).otherwise(F.col(f"o.v.{k}"))).alias(k) for k in terms],
+    )
+
+    def spread(a: str, b: str) -> F.Column:
+        return (F.col("n") * F.col(a + b) - F.col(a) * F.col(b)).cast("double")
+
+    def correlation(a: str) -> F.Column:
+        return F.try_divide(spread("p", a), F.sqrt(spread("p", "p")) * F.sqrt(spread(a, a)))
+
+    listed = snapshots.where(F.col("market").isin(LISTED_MARKETS)).groupBy("code").agg(F.min("snapshot_date").alias("since"))
+    caps = market_cap.where("market_cap is not null").select("code", F.col("trade_date").alias("date")).distinct()
+    return (
+        ends.where("n >= 5")
+        .select("code", "date", correlation("i").alias("corr_inst"), correlation("f").alias("corr_foreign"))
+        .where("corr_inst is not null and corr_foreign is not null")
+        .join(caps, ["code", "date"], "left_semi")
+        .join(listed, "code")
+        .where("date >= since")
+        .select(F.col("date").alias("as_of"), "code", leader_label().alias("leader"))
+    )
+
+
 def major_net_buy(agent: DataFrame) -> DataFrame:
     """daily_agent rows with ``major = ts + sm + yk + fr``."""
     return agent.withColumn("major", F.col("ts") + F.col("sm") + F.col("yk") + F.col("fr"))

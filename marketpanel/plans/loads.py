@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketpanel.functions.columns import is_digits
 from marketpanel.functions.joins import broadcast_if_small
 from marketpanel.operators import loads
 from marketpanel.plans.common import (
@@ -29,8 +30,11 @@ from marketpanel.plans.common import (
     bars_sql,
     company_info_sql,
 )
+from marketpanel.plans.pages import PRICE_PAGE_SCRAPE_SQL
 from marketpanel.plans.stores import store_for
+from marketpanel.sources import pages
 from marketpanel.sources.store import TableStore
+from marketpanel.sources.vendor import READER_LAYOUT, conform_bars
 
 BAR_COLUMNS = ["code", "date", "open", "high", "low", "close", "volume", "chg"]
 AGENT_COLUMNS = ["code", "date"] + [name for name, _ in loads.INVESTOR_COLUMNS]
@@ -135,6 +139,68 @@ def daily_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_PRICE_LOAD_SQL = BARS_SQL
 
 
+def reload_prices_from(
+    store: TableStore, name: str, delivery: DataFrame, snapshots: DataFrame, start_date: dt.date
+) -> DataFrame:
+    """Rebuild the stored prices ``name`` from ``start_date`` on with another vendor's delivery.
+
+    Every stored bar from then on goes, whatever its code; the delivered bars of codes in the
+    latest listing snapshot that are made of digits only take their place. The table is
+    partitioned by month, and a repeated reload changes nothing.
+    """
+    listed = loads.latest_snapshot(snapshots).where(is_digits("code")).select("code")
+    bars = conform_bars(delivery, READER_LAYOUT, from_date=start_date).join(listed, "code", "left_semi")
+    batch = bars.withColumn("chg", F.col("chg").cast("decimal(20,5)")).withColumn("month", F.date_format("date", "yyyy-MM"))
+    store.replace_since(name, "date", start_date, "month", batch)
+    return store.read(name).select(*BAR_COLUMNS)
+
+
+def price_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges that each listed code still lacks in the daily prices, from its listing on."""
+    src = Inputs(spark, data_dir)
+    latest = loads.latest_snapshot(src.table("listing_snapshots"))
+    listed = latest.where(F.col("market").isin(loads.LISTED_MARKETS) & ~F.col("name").contains("WR"))
+    return loads.missing_ranges(src.bars().select("code", "date"), listed)
+
+
+PRICE_BACKFILL_PLAN_SQL = f"""
+WITH bars AS ({BARS_SQL}),
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM bars)),
+listed AS (
+  SELECT DISTINCT code, listing_date FROM listing_snapshots
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_snapshots)
+    AND market IN ('KOSPI', 'KOSDAQ') AND name NOT LIKE '%WR%'
+),
+missing AS (
+  SELECT l.code, d.date, d.n - row_number() OVER (PARTITION BY l.code ORDER BY d.n) AS series
+  FROM listed l JOIN days d ON d.date >= l.listing_date ANTI JOIN bars b ON b.code = l.code AND b.date = d.date
+)
+SELECT code, min(date) AS from_date, max(date) AS to_date, count(*) AS missing_days FROM missing GROUP BY code, series
+"""
+
+
+def vendor_price_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily table of the feed's bars and, for days that it lacks, the scraped pages' bars."""
+    src = Inputs(spark, data_dir)
+    return loads.merge_vendor_bars(src.bars(), pages.scrape_bars(src.table("price_pages")))
+
+
+VENDOR_PRICE_MERGE_SQL = f"""
+WITH feed AS ({BARS_SQL}), pages AS ({PRICE_PAGE_SCRAPE_SQL}),
+merged AS (
+  SELECT code, date, open, high, low, close, volume, CAST(chg AS DOUBLE) AS chg, 'feed' AS source FROM feed
+  UNION ALL
+  SELECT code, date, open, high, low, close, volume, NULL, 'page' FROM pages ANTI JOIN feed USING (code, date)
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+),
+dated AS (SELECT *, lag(close) OVER (PARTITION BY code ORDER BY date) AS previous FROM merged)
+SELECT code, date, open, high, low, close, volume,
+  CASE WHEN source = 'feed' THEN chg WHEN previous IS NULL THEN 0 ELSE (close / nullif(previous, 0) - 1) * 100 END AS chg,
+  source
+FROM dated
+"""
+
+
 # ------------------------------------------------------------------- flows
 def upsert_investor_flows(store: TableStore, flows: DataFrame, marks: dict | None = None) -> DataFrame:
     """Upsert the latest delivery per (code, date, investor), then rebuild the touched agent months."""

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketpanel.functions.columns import safe_div
 from marketpanel.operators import screens
 from marketpanel.plans.common import AGENT_SQL, BARS_SQL, DEFAULT_DAY, LATEST_FLOWS_SQL, Inputs, as_date, company_info_sql
 from marketpanel.plans.stores import store_for
@@ -285,3 +286,26 @@ FROM ma m JOIN caps c ON m.code = c.code AND m.as_of = c.as_of
 WHERE date = m.as_of AND ma5_inst IS NOT NULL AND ma5_foreign IS NOT NULL
   AND corr_inst IS NOT NULL AND corr_foreign IS NOT NULL AND name IS NOT NULL AND close IS NOT NULL
 """
+
+
+def leader_outcome(spark: SparkSession, data_dir: str, horizon: int = 20) -> DataFrame:
+    """What each stock named as led returned over the next ``horizon`` bars, beside its day's whole report."""
+    src = Inputs(spark, data_dir)
+    bars = src.bars().select("code", "date", "close")
+    later = F.lead("close", horizon).over(Window.partitionBy("code").orderBy("date"))
+    returns = bars.select("code", F.col("date").alias("as_of"), "close", ((safe_div(later, "close") - 1) * 100).alias("return_pct"))
+    report = screens.daily_leaders(bars, src.table("listing_snapshots"), src.agent(), src.table("market_cap"))
+    market = F.avg("return_pct").over(Window.partitionBy("as_of"))
+    judged = report.join(returns, ["as_of", "code"]).withColumn("market_return_pct", market)
+    return judged.where("leader is not null").select("as_of", "code", "leader", "close", "return_pct", "market_return_pct")
+
+
+LEADER_OUTCOME_SQL = f"""
+WITH report AS ({LEADER_REPORT_HISTORY_SQL.replace("ORDER BY as_of DESC LIMIT 20", "")}),
+later AS (SELECT code, date, lead(close, 20) OVER (PARTITION BY code ORDER BY date) AS later FROM ({BARS_SQL})),
+judged AS (
+  SELECT r.as_of, r.code, r.leader, r.close, (l.later / nullif(r.close, 0) - 1) * 100 AS return_pct
+  FROM report r JOIN later l ON l.code = r.code AND l.date = r.as_of
+)
+SELECT * FROM (SELECT *, avg(return_pct) OVER (PARTITION BY as_of) AS market_return_pct FROM judged) WHERE leader IS NOT NULL
+"""

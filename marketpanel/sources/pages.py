@@ -32,28 +32,19 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
     return pages.groupBy("url").agg(best).select("url", "w.code", "w.page_no", "w.html", "w.fetched_at")
 
 
-def _cell_text(cell: Column) -> Column:
-    return F.trim(F.regexp_replace(cell, r"<[^>]*>", ""))
+def _cells(row: Column, tag: str) -> Column:
+    """Texts of a table row's cells, markup removed."""
+    found = F.regexp_extract_all(row, F.lit(rf"(?s)<{tag}[^>]*>(.*?)</{tag}>"), 1)
+    return F.transform(found, lambda cell: F.trim(F.regexp_replace(cell, r"<[^>]*>", "")))
 
 
 def parse_price_rows(pages: DataFrame) -> DataFrame:
     """``(code, page_no, date, open, high, low, close, volume)`` for every dated row of every page."""
     table = F.regexp_extract(F.col("html"), r"(?s)<table[^>]*>(.*?)</table>", 1)
-    rows = pages.select(
-        "code", "page_no", F.posexplode(F.regexp_extract_all(table, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1)).alias("r", "tr")
-    )
-    header = (
-        rows.where(F.col("r") == 0)
-        .select(
-            "code", "page_no",
-            F.transform(F.regexp_extract_all(F.col("tr"), F.lit(r"(?s)<t[hd][^>]*>(.*?)</t[hd]>"), 1), _cell_text).alias("hdr"),
-        )
-    )
-    body = rows.where(F.col("r") > 0).select(
-        "code", "page_no",
-        F.transform(F.regexp_extract_all(F.col("tr"), F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1), _cell_text).alias("cells"),
-    )
-    cells = body.join(header, ["code", "page_no"])
+    rows = pages.select("code", "page_no", F.regexp_extract_all(table, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1).alias("rows"))
+    body = F.slice("rows", F.lit(2), F.greatest(F.size("rows") - 1, F.lit(0)))
+    cells = rows.select("code", "page_no", _cells(F.get("rows", F.lit(0)), "t[hd]").alias("hdr"), F.explode(body).alias("row"))
+    cells = cells.select("code", "page_no", "hdr", _cells(F.col("row"), "td").alias("cells"))
 
     def field(label: str) -> Column:
         pos = F.array_position(F.col("hdr"), label).cast("int")

@@ -282,18 +282,35 @@ class TableStore:
 
         self._merge(name, partition_by, touched, None, merged)
 
-    def keep_until(self, name: str, date_col: str, last: dt.date, partition: str, marks: dict | None = None) -> None:
-        """Delete the rows after ``last`` from a table with a month (``yyyy-MM``) ``partition``."""
-        month = f"{last:%Y-%m}"
+    def replace_since(
+        self,
+        name: str,
+        date_col: str,
+        since: dt.date,
+        partition: str,
+        batch: DataFrame | None = None,
+        marks: dict | None = None,
+    ) -> None:
+        """Delete all rows dated ``since`` or later and insert ``batch``, in one commit.
+
+        The table has a month (``yyyy-MM``) ``partition``; earlier months are not touched.
+        """
+        month = f"{since:%Y-%m}"
 
         def change(old: dict) -> dict:
             later = [p["value"] for p in old["parts"] if p["value"] > month]
-            rows = self._rows(name, old, [month]).where(F.col(date_col) <= F.lit(last))
+            rows = self._rows(name, old, [month]).where(F.col(date_col) < F.lit(since))
+            if batch is not None:
+                rows = rows.unionByName(batch.select(*rows.columns))
             new = self._write_version(name, rows, [partition])
             return self._body(rows, [partition], self._swap(old, new, [month, *later]), old, marks)
 
         self._commit(name, change)
 
+    def keep_until(self, name: str, date_col: str, last: dt.date, partition: str, marks: dict | None = None) -> None:
+        """Delete the rows after ``last``."""
+        self.replace_since(name, date_col, last + dt.timedelta(days=1), partition, marks=marks)
+
 
 def last_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the maximum of ``order`` (all columns of the winning row)."""
