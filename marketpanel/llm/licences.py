@@ -1,9 +1,9 @@
 """Licence scan by canonical digests.
 
-A text is made canonical: lower case, without copyright lines and punctuation, with one spelling for
-words that licences write in several ways. Its digest is then looked up among those of known licence
-texts and notices. Looked up are the whole document, each paragraph and each line, always as entire
-texts, so a word more or less is another text.
+A text is made canonical: its letters and digits alone, in lower case, without copyright lines and with
+one spelling for words that licences write in several ways. Its digest is then looked up among those of
+known licence texts and notices. Looked up are the whole document, each paragraph and each line, always as
+entire texts, so a word more or less is another text. A document is made canonical once and then cut.
 
 Null and empty texts have no licence. Known texts can be given as ``licence, wording`` rows of any
 number. Only DataFrame functions are used.
@@ -16,26 +16,33 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.licence_texts import known_texts
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©))|\(c\)|©|all rights reserved).*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©))|\(c\)|©|all rights reserved).*$\n?"
 SPELLINGS = {
-    r"\b(sub ?)?licenc(e|ed|es|ing)\b": "$1licens$2",
-    r"\borganisation": "organization",
-    r"\bfavour": "favor",
-    r"\bmerchantib": "merchantab",
-    r"\bnon (infringement|commercial|derivative)": "non$1",
-    r"\bcopyright owner": "copyright holder",
-    r"\bhttp\b": "https",
+    "licenc": "licens",
+    "organis": "organiz",
+    "favour": "favor",
+    "merchantib": "merchantab",
+    "owner": "holder",
+    "https": "http",
 }
+PARAGRAPH = "\x1e"
 
 
 def canonical(text: Column) -> Column:
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    """The canonical text, with a newline between lines and ``PARAGRAPH`` between paragraphs."""
+    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    plain = F.replace(F.regexp_replace(plain, r"\n\s*\n", PARAGRAPH), F.lit(" "), F.lit(""))
+    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n\x1e]+", "")
     for spelling, usual in SPELLINGS.items():
-        plain = F.regexp_replace(plain, spelling, usual)
+        plain = F.replace(plain, F.lit(spelling), F.lit(usual))
     return plain
 
 
+def joined(plain: Column) -> Column:
+    """A canonical text without its line and paragraph marks."""
+    return F.replace(F.replace(plain, F.lit("\n"), F.lit("")), F.lit(PARAGRAPH), F.lit(""))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in texts and notices as ``licence, wording``."""
     rows = F.array(*[F.struct(F.lit(k).alias("licence"), F.lit(text).alias("wording")) for k, text in known_texts()])
@@ -45,20 +52,19 @@ def known_licences(spark: SparkSession) -> DataFrame:
 def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``doc_id, licence, whole`` for each licence found; ``whole`` where the document is nothing else."""
     known = known_licences(docs.sparkSession) if known is None else known
-    digests = known.select("licence", F.sha2(canonical(F.col("wording")), 256).alias("digest")).distinct()
-    text = F.coalesce("text", F.lit(""))
-    units = F.array_union(
-        F.array(F.struct(F.lit(True).alias("whole"), text.alias("unit"))),
-        F.transform(
-            F.array_union(F.split(text, r"\n\s*\n"), F.split(text, "\n")),
-            lambda unit: F.struct(F.lit(False).alias("whole"), unit.alias("unit")),
-        ),
+    digests = known.select("licence", F.sha2(joined(canonical(F.col("wording"))), 256).alias("digest")).distinct()
+    plain = F.col("plain")
+    digest = F.coalesce(F.sha2("unit", 256), F.lit(""))  # never null, so the join adds no filter that digests again
+    units = F.concat(
+        F.array(joined(plain)),
+        F.split(F.replace(plain, F.lit("\n"), F.lit("")), PARAGRAPH),
+        F.split(F.replace(plain, F.lit(PARAGRAPH), F.lit("\n")), "\n"),
     )
     return (
-        docs.select("doc_id", F.inline(units))
-        .select("doc_id", "whole", canonical(F.col("unit")).alias("unit"))
+        docs.select("doc_id", canonical(F.col("text")).alias("plain"))
+        .select("doc_id", F.posexplode(F.array_distinct(units)).alias("place", "unit"))
         .where("unit != ''")
-        .select("doc_id", "whole", F.sha2("unit", 256).alias("digest"))
+        .select("doc_id", (F.col("place") == 0).alias("whole"), digest.alias("digest"))
         .join(digests, "digest")
         .groupBy("doc_id", "licence")
         .agg(F.bool_or("whole").alias("whole"))
