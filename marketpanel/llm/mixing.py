@@ -52,9 +52,12 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     )
 
 
-def mix(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
-    """All columns of ``docs`` with ``size, source_size, target`` and the number of ``copies`` to take."""
-    sized = docs.withColumn("size", word_count())
+RESULTS = ("size", "source_size", "target", "copies")
+
+
+def _taken(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
+    """Each row of ``docs`` as the struct ``document``, which keeps its names apart from ``RESULTS``."""
+    sized = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", word_count().alias("size"))
     targets = source_targets(sized.select("source", "size"), **shares).withColumnRenamed("source", "target_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
@@ -63,14 +66,23 @@ def mix(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
         sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")), "left")
         .withColumn("rate", rate)
         .withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
-        .select(*docs.columns, "size", "source_size", "target", "copies")
+        .select("document", *RESULTS)
     )
 
 
+def mix(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
+    """All columns of ``docs`` with ``size, source_size, target`` and the number of ``copies`` to take.
+
+    Columns of ``docs`` with one of these four names are replaced.
+    """
+    others = [F.col("document")[c].alias(c) for c in docs.columns if c not in RESULTS]
+    return _taken(docs, seed, **shares).select(*others, *RESULTS)
+
+
 def mixed_documents(docs: DataFrame, **shares) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with its columns."""
+    """The mix itself: each document as often as it is taken, with its columns unchanged."""
     times = F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")
-    return mix(docs, **shares).select(*docs.columns, times).select(docs.columns)
+    return _taken(docs, **shares).select("document", times).select("document.*")
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,10 @@ def split_lines(text: str = "text") -> Column:
 def drop_repeated_lines(
     docs: DataFrame, min_docs: int = 3, min_length: int = 20, batches: int = 4
 ) -> DataFrame:
-    """All columns of ``docs``, ``text`` without its repeated lines, and ``n_lines, n_dropped``."""
+    """All columns of ``docs``, ``text`` without its repeated lines, and ``n_lines, n_dropped``.
+
+    Columns of ``docs`` named ``n_lines`` or ``n_dropped`` are replaced; other names may be any.
+    """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "repeated-lines")
     key = line_key(F.col("line"))
@@ -115,8 +118,11 @@ def drop_repeated_lines(
     )
     dropped = dropped.withColumnRenamed("doc_id", "dropped_doc").hint("merge")  # it grows with the documents
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
+    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    columns = [F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns if c in ("text", *others)]
     return (
-        docs.join(dropped, F.col("doc_id") == F.col("dropped_doc"), "left")
+        docs.select("doc_id", "text", F.struct(*others).alias("others"))
+        .join(dropped, F.col("doc_id") == F.col("dropped_doc"), "left")
         .withColumn("lines", split_lines())
         .withColumn("n_lines", F.size("lines").cast("long"))
         .withColumn("n_dropped", F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
@@ -126,7 +132,7 @@ def drop_repeated_lines(
                 F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
             ),
         )
-        .select(*docs.columns, "n_lines", "n_dropped")
+        .select(*columns, "n_lines", "n_dropped")
     )
 
 

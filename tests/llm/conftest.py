@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, size string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, size string, lines string, rate string"
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,7 @@ def documents():
     order = list(range(len(texts)))
     rng.shuffle(order)
     return [
-        (k, texts[i], None if k % 7 == 0 else "en", None if k % 5 == 0 else f"s{k % 4}", None, "x", "y")
+        (k, texts[i], None if k % 7 == 0 else "en", None if k % 5 == 0 else f"s{k % 4}", None, "x", "y", "z", "r")
         for k, i in enumerate(order)
     ]
 

@@ -92,6 +92,7 @@ def test_repeated_lines(docs, documents, no_docs):
     got = {r.doc_id: (r.n_lines, r.n_dropped, r.text or "") for r in drop_repeated_lines(docs).collect()}
     assert got == want
     assert sum(n for _, n, _ in want.values()) > 10
+    assert drop_repeated_lines(docs).where("kept = 'x' and size = 'y' and lines = 'z'").count() == len(documents)
     assert drop_repeated_lines(no_docs).count() == 0
 
 

@@ -83,6 +83,8 @@ def test_mix_takes_what_the_targets_say(spark, docs, no_docs):
         assert row.taken == pytest.approx(row.target, rel=0.05)
     assert mixed_documents(many).count() == mixed.agg(F.sum("copies")).first()[0]
     assert mixed_documents(docs).columns == docs.columns
+    assert mixed_documents(docs).exceptAll(docs.union(docs)).count() == 0  # own columns are left as they are
+    assert mix(docs).where("rate != 'r' or lines != 'z'").count() == 0
     assert mixed_documents(no_docs).count() == 0
 
 
