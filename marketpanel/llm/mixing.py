@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marketpanel.session import keep_table, scratch_folder
+
 WEIGHTS = (5, 2, 1)
 
 
@@ -59,10 +61,11 @@ def _taken(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     """Each row of ``docs`` as the struct ``document``, which keeps its names apart from ``RESULTS``."""
     sized = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", word_count().alias("size"))
     targets = source_targets(sized.select("source", "size"), **shares).withColumnRenamed("source", "target_source")
+    # Stored, so that Spark knows its size before it joins and need not shuffle texts by source.
+    targets = keep_table(targets, f"{scratch_folder(docs.sparkSession, 'mixing')}/targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (
-        # one row per source
         sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")), "left")
         .withColumn("rate", rate)
         .withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
