@@ -3,10 +3,14 @@
 A text is made canonical: its letters and digits alone, in lower case, without copyright lines and with
 one spelling for words that licences write in several ways. Its digest is then looked up among those of
 known licence texts and notices. Looked up are the whole document, each paragraph and each line, always as
-entire texts, so a word more or less is another text. A document is made canonical once and then cut.
-
-Null and empty texts have no licence. Known texts can be given as ``licence, wording`` rows of any
-number. Only DataFrame functions are used.
+entire texts, so a word more or less is another text. A known text of several paragraphs is also found
+inside a longer document, where all its paragraphs follow each other as paragraphs or as lines. Each
+paragraph is digested once, whatever the number of known texts. Lines without letters and digits, such as
+the empty lines of a comment block, end a paragraph.
+
+A document that is one known text as a whole states that licence only, not those of the notices that the
+text quotes. Null and empty texts have no licence. Known texts can be given as ``licence, wording`` rows of
+any number. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -16,7 +20,8 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.licence_texts import known_texts
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©))|\(c\)|©|all rights reserved).*$\n?"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?=.*(?:\d{4}|yyyy|\(c\)|©))|\(c\)|©|all rights reserved).*$\n?"
+BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
 SPELLINGS = {
     "licenc": "licens",
     "organis": "organiz",
@@ -31,7 +36,7 @@ PARAGRAPH = "\x1e"
 def canonical(text: Column) -> Column:
     """The canonical text, with a newline between lines and ``PARAGRAPH`` between paragraphs."""
     plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    plain = F.replace(F.regexp_replace(plain, r"\n\s*\n", PARAGRAPH), F.lit(" "), F.lit(""))
+    plain = F.replace(F.regexp_replace(plain, BLANK_LINES, PARAGRAPH), F.lit(" "), F.lit(""))
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n\x1e]+", "")
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
@@ -49,23 +54,48 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(rows))
 
 
+def parts(plain: Column, between: str, within: str) -> Column:
+    """What stands between the marks ``between`` of a canonical text, without empty parts and other marks."""
+    return F.array_remove(F.split(F.replace(plain, F.lit(within), F.lit("")), between), "")
+
+
+def known_digests(known: DataFrame) -> DataFrame:
+    """``licence, wording, n_parts, part, digest``: each wording as one part and by paragraph."""
+    plain = F.col("plain")
+    both = F.array(F.array(joined(plain)), parts(plain, PARAGRAPH, "\n"))
+    return (
+        known.select("licence", canonical(F.col("wording")).alias("plain"))
+        .select("licence", F.sha2("plain", 256).alias("wording"), F.explode(both).alias("units"))
+        .select("licence", "wording", F.size("units").alias("n_parts"), F.posexplode("units").alias("part", "unit"))
+        .select("licence", "wording", "n_parts", "part", F.sha2("unit", 256).alias("digest"))
+        .distinct()
+    )
+
+
 def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``doc_id, licence, whole`` for each licence found; ``whole`` where the document is nothing else."""
     known = known_licences(docs.sparkSession) if known is None else known
-    digests = known.select("licence", F.sha2(joined(canonical(F.col("wording"))), 256).alias("digest")).distinct()
     plain = F.col("plain")
     digest = F.coalesce(F.sha2("unit", 256), F.lit(""))  # never null, so the join adds no filter that digests again
-    units = F.concat(
-        F.array(joined(plain)),
-        F.split(F.replace(plain, F.lit("\n"), F.lit("")), PARAGRAPH),
-        F.split(F.replace(plain, F.lit(PARAGRAPH), F.lit("\n")), "\n"),
+    lines = parts(F.replace(plain, F.lit(PARAGRAPH), F.lit("\n")), "\n", PARAGRAPH)
+    apart = F.array(F.lit(""))  # so that no run of parts goes on from the document to paragraphs to lines
+    units = F.concat(F.array(joined(plain)), apart, parts(plain, PARAGRAPH, "\n"), apart, lines)
+    found = (
+        docs.select("doc_id", F.monotonically_increasing_id().alias("row"), canonical(F.col("text")).alias("plain"))
+        .select("doc_id", "row", F.posexplode(units).alias("place", "unit"))
+        .where("unit != ''")
+        .select("doc_id", "row", "place", digest.alias("digest"))
+        .join(known_digests(known), "digest")
+        .groupBy("doc_id", "row", "licence", "wording", "n_parts", (F.col("place") - F.col("part")).alias("start"))
+        .agg(F.count("*").alias("n_found"))
+        .where("n_found = n_parts")
     )
+    whole = F.when(F.col("start") == 0, F.col("licence"))
     return (
-        docs.select("doc_id", canonical(F.col("text")).alias("plain"))
-        .select("doc_id", F.posexplode(F.array_distinct(units)).alias("place", "unit"))
-        .where("unit != ''")
-        .select("doc_id", (F.col("place") == 0).alias("whole"), digest.alias("digest"))
-        .join(digests, "digest")
+        found.groupBy("doc_id", "row")
+        .agg(F.collect_set(whole).alias("wholly"), F.collect_set("licence").alias("stated"))
+        .withColumn("whole", F.size("wholly") > 0)
+        .select("doc_id", "whole", F.explode(F.when(F.col("whole"), F.col("wholly")).otherwise(F.col("stated"))).alias("licence"))
         .groupBy("doc_id", "licence")
         .agg(F.bool_or("whole").alias("whole"))
     )

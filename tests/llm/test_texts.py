@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketpanel.llm.decontamination import drop_contaminated, find_passages
 from marketpanel.llm.html_text import extract_text, page_text
 from marketpanel.llm.language_model import score_texts
-from marketpanel.llm.licence_texts import TEXTS
+from marketpanel.llm.licence_texts import TEXTS, known_texts
 from marketpanel.llm.licences import find_licences
 from marketpanel.llm.mixing import mix, mixed_documents, source_targets
 from marketpanel.llm.piece_lattice import WORD_START, Lattice, PieceTrie
@@ -191,6 +191,42 @@ def test_licences(spark, no_docs):
     assert find_licences(no_docs).count() == 0
 
 
+def test_long_licences_headers_and_texts_inside_documents(spark):
+    full = {k: text for k, text in known_texts() if k in ("Apache-2.0", "GPL-2.0-only", "MPL-2.0", "CC0-1.0") and len(text) > 5000}
+    clauses = re.sub(r"\n(?=\d\.|THIS SOFTWARE IS)", "\n\n", TEXTS["BSD-2-Clause"])
+    apache = """/*
+ * Copyright 2020 Some Body
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ */
+package some.body;"""
+    gnu = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+#
+# More words."""
+    mit = TEXTS["MIT"]
+    rows = {
+        "apache header": (apache, {("Apache-2.0", False)}),
+        "gnu header": (gnu, {("GPL-2.0-or-later", False)}),
+        "titled": ("The MIT License (MIT)\n\nCopyright (c) 2015 Some Body\n\n" + mit, {("MIT", True)}),
+        "inside": ("Read me.\n\n" + mit + "\n\nMore words.", {("MIT", False)}),
+        "inside, by line": ("Read me.\n" + "\n".join(p.replace("\n", " ") for p in mit.split("\n\n")) + "\nMore.", {("MIT", False)}),
+        "clauses apart": ("Read me.\n\n" + clauses + "\n\nMore words.", {("BSD-2-Clause", False)}),
+        "a paragraph short": ("Read me.\n\n" + mit[: mit.rindex("\n\n")] + "\n\nMore words.", set()),
+        "a paragraph between": ("Read me.\n\n" + mit.replace("\n\n", "\n\nBut not today.\n\n"), set()),
+    } | {k: (text, {(k, True)}) for k, text in full.items()}
+    halves = [(None, part) for part in ("a\n\n" + mit[: mit.rindex("\n\n")], "b\n\n" + mit[mit.rindex("\n\n") :])]
+    docs = [(name, text) for name, (text, _) in rows.items()] + halves
+    found = find_licences(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    assert len(full) == 4
+    assert {name: {(r.licence, r.whole) for r in found if r.doc_id == name} for name in [*rows, None]} == {
+        name: want for name, (_, want) in rows.items()
+    } | {None: set()}
+
+
 PAGE = """<!DOCTYPE html><head><title>t</title><style>p{}</style><body>Top <b>bold</b>  text<p>One<p>Two<br>three
 <ul><li>a<li>b<ol><li>x<li>y</ol></ul><div hidden>no</div><span style="display: none">no</span><script>no()</script>
 <table><tr><th>name<th>n<tr><td>long name<td>1<tr><td>b<td>22</table>&amp; end"""
