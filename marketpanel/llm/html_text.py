@@ -2,14 +2,14 @@
 
 The parser keeps a stack of open elements and closes those that HTML lets authors leave open
 (paragraphs, list items, table cells and rows, the head). Scripts, styles, the head and elements
-hidden by attribute or inline style are left out; all other text is kept. Blocks start new lines,
+hidden by attribute or inline style are left out, as are the parts of formulas and drawings that only
+describe or define something; all other text is kept. Blocks start new lines,
 paragraphs and headings stand apart, list items get bullets or numbers and an indent, and table
 columns are aligned. Null and empty pages give an empty text.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from html.parser import HTMLParser
 from itertools import zip_longest
@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript datalist object iframe svg math canvas audio video".split())
+HIDDEN = set("head script style template noscript datalist object iframe canvas audio video".split())
+# Parts that are not shown where they stand, by the element that gives them this meaning.
+UNSEEN = {
+    "svg": set("title desc defs metadata symbol clippath mask marker pattern".split()),
+    "math": set("annotation annotation-xml mphantom".split()),
+}
 HEAD = set("title base link meta style script template noscript html head".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCK = APART | set(
@@ -39,7 +44,6 @@ CLOSES = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
 }
 SHIELDS = {"td", "th", "table", "li", "button", "caption"}
-INVISIBLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 WIDEST = 40
 
 
@@ -72,6 +76,16 @@ class Box:
         return lines
 
 
+def hides(style: str) -> bool:
+    """Whether an inline style hides its element; important declarations win over others, then later ones."""
+    values = {}
+    for declaration in sorted(style.lower().split(";"), key=lambda d: "!" in d):
+        name, _, value = declaration.partition(":")
+        if value := value.partition("!")[0].strip():
+            values[name.strip()] = value
+    return values.get("display") == "none" or values.get("visibility") == "hidden"
+
+
 def aligned(rows: list[list[list[str]]]) -> list[str]:
     """Table rows with cells padded to their column's width, of at most WIDEST characters."""
     widths: list[int] = []
@@ -104,13 +118,16 @@ class PageText(HTMLParser):
         if tag in BLOCK and tag != "br":
             self._close_first({"p"}, SHIELDS)
         named = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in named or bool(INVISIBLE.search(named.get("style") or ""))
+        unseen = any(self.counts[outer] and tag in parts for outer, parts in UNSEEN.items())
+        hidden = tag in HIDDEN or unseen or "hidden" in named or hides(named.get("style") or "")
         if not self.hidden and not hidden and tag in BLOCK:
             self.box.end_line(bool(self.counts["pre"]))
             if tag in APART:
                 self.box.stand_apart()
         if tag in VOID:
             return
+        if not self.hidden and self._placed_apart(tag):
+            self.box.run.append(" ")
         self.open.append((tag, hidden, self.box))
         self.counts[tag] += 1
         self.hidden += hidden
@@ -121,6 +138,10 @@ class PageText(HTMLParser):
         elif not self.hidden and tag == "tr":
             self.box.rows.append([])
 
+    def _placed_apart(self, tag: str) -> bool:
+        """Whether a label, a matrix cell or a part of a fraction starts, which is drawn apart from the text before."""
+        return tag == "mtd" or (tag == "text" and self.counts["svg"] > 0) or bool(self.open and self.open[-1][0] == "mfrac")
+
     def handle_endtag(self, tag: str) -> None:
         if self.counts[tag]:
             self._close(tag)

@@ -240,5 +240,10 @@ def test_page_text(spark):
     assert page_text(None) == page_text("") == ""
     assert page_text("<pre>a\n  b</pre>") == "a\n  b"
     assert "deep" in page_text("<div><b><li>" * 3000 + "deep")
+    assert page_text('<p style="color: red; Backface-Visibility: hidden">seen') == "seen"
+    assert page_text('a<b style="display:none!important;display:block">b</b><i style="x:y; VISIBILITY : Hidden ">c</i>') == "a"
+    formula = "<math><semantics><mfrac><mi>a</mi><mi>b</mi></mfrac><mo>=</mo><mn>2</mn><annotation>no</annotation></semantics></math>"
+    drawing = "<svg><title>no</title><defs><text>no</text></defs><path d='M0'/><text>North</text><text>South</text></svg>"
+    assert page_text(f"<p>So {formula} holds<p>{drawing}<desc>end</desc>") == "So a b=2 holds\n\nNorth Southend"
     pages = spark.createDataFrame([(1, PAGE, "x"), (2, None, "y")], "page_id long, html string, text string")
     assert [r.text[:3] for r in extract_text(pages).orderBy("page_id").collect()] == ["Top", ""]
