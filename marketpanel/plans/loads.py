@@ -4,11 +4,12 @@
 * ``daily_price``   keyed by (code, date), partitioned by month, upserted from the feed
 * ``daily_flows``   latest delivery per (code, date, investor), partitioned by month
 * ``daily_agent``   the pivot of ``daily_flows``, rebuilt for the touched months
+* ``daily_price_files``, ``daily_flows_files``  path and time of each loaded file
 
-Loads are incremental: a load takes the files that landed since the last one, plus
-every row dated from the stored maximum date on, and merges them by delivery order,
-so late, repeated and restarted deliveries, and files loaded in any order, give the
-same table as one full load.
+Loads are incremental: a load takes the files that no load has taken yet, plus every
+row dated from the stored maximum date on, and merges them by delivery order, so late,
+repeated and restarted deliveries, and files loaded in any order, give the same table
+as one full load.
 """
 
 from __future__ import annotations
@@ -84,33 +85,34 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_snapshots) AND nam
 
 
 # ------------------------------------------------------------------ prices
-LANDED = "_metadata.file_modification_time"
+FILE = ["_metadata.file_path AS landed_file", "_metadata.file_modification_time AS landed_at"]
 
 
-def landed_until(rows: DataFrame) -> str | None:
-    """When the last of the table's files landed, as text."""
-    return rows.agg(F.max(LANDED).cast("string")).first()[0]
+def incremental_rows(store: TableStore, name: str, rows: DataFrame, since: str | None, date_col: str = "trade_date") -> DataFrame:
+    """Landed rows that a load of the stored table ``name`` must consider.
 
-
-def incremental_rows(rows: DataFrame, marks: dict, date_col: str = "trade_date") -> DataFrame:
-    """Landed rows that a load must consider, given the stored table's marks.
-
-    Every row of files that landed at or after the last load's newest file, whatever its
-    dates, and every row dated from the stored maximum date (inclusive) on. With nothing
-    stored, the whole landed history.
+    Every row of files not loaded yet, whatever their times and dates, and every row dated
+    ``since`` or later, the stored maximum date. With nothing stored, the whole landed history.
     """
-    if not marks.get("date") or not marks.get("landed"):
+    if not since or not store.exists(f"{name}_files"):
         return rows
-    new_file = F.col(LANDED) >= F.lit(marks["landed"]).cast("timestamp")
-    return rows.where(new_file | (F.col(date_col) >= F.lit(marks["date"]).cast("date")))
+    done = F.broadcast(store.read(f"{name}_files").withColumnsRenamed({"landed_file": "done_file", "landed_at": "done_at"}))
+    loaded = (F.col("landed_file") == F.col("done_file")) & (F.col("landed_at") == F.col("done_at"))
+    settled = F.col(date_col) < F.lit(since).cast("date")
+    return rows.selectExpr("*", *FILE).join(done, loaded & settled, "left_anti").drop("landed_file", "landed_at")
+
+
+def note_files(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Keep which files ``rows`` came from, once they are loaded; a load that fails before takes them again."""
+    store.overwrite(f"{name}_files", rows.selectExpr(*FILE).distinct())
 
 
-def upsert_daily_price(store: TableStore, feed: DataFrame, marks: dict | None = None) -> None:
+def upsert_daily_price(store: TableStore, feed: DataFrame) -> None:
     """Merge all rows of ``feed`` into ``daily_price``; per code and day the last delivery wins."""
     batch = loads.latest_bar_per_key(feed, keep_lineage=True).withColumn("month", F.date_format("date", "yyyy-MM"))
     months, last = batch.agg(F.collect_set("month"), F.max("date")).first()
     dates = [d for d in (store.marks("daily_price").get("date"), last and str(last)) if d]
-    marks = {**(marks or {}), **({"date": max(dates)} if dates else {})}
+    marks = {"date": max(dates)} if dates else None
     store.upsert(
         "daily_price", batch, keys=["code", "date"], order=PRICE_ORDER, partition_by=["month"],
         marks=marks, touched=months,
@@ -119,14 +121,15 @@ def upsert_daily_price(store: TableStore, feed: DataFrame, marks: dict | None =
 
 def load_daily_price(store: TableStore, feed: DataFrame, base_date: dt.date | None = None) -> None:
     """Load what landed since the last load; with ``base_date`` the table ends there."""
-    landed = landed_until(feed)
+    landed = feed
     marks = store.marks("daily_price")
     if base_date:
         feed = feed.where(F.col("trade_date") <= F.lit(base_date))
         if marks.get("date", "") > str(base_date):
             store.keep_until("daily_price", "date", base_date, "month", {"date": str(base_date)})
             marks["date"] = str(base_date)
-    upsert_daily_price(store, incremental_rows(feed, marks), {"landed": landed} if landed else None)
+    upsert_daily_price(store, incremental_rows(store, "daily_price", feed, marks.get("date")))
+    note_files(store, "daily_price", landed)
 
 
 def daily_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,12 +205,12 @@ FROM dated
 
 
 # ------------------------------------------------------------------- flows
-def upsert_investor_flows(store: TableStore, flows: DataFrame, marks: dict | None = None) -> DataFrame:
+def upsert_investor_flows(store: TableStore, flows: DataFrame) -> DataFrame:
     """Upsert the latest delivery per (code, date, investor), then rebuild the touched agent months."""
     batch = loads.latest_flows(flows).withColumn("month", F.date_format("trade_date", "yyyy-MM"))
     touched, last = batch.agg(F.collect_set("month"), F.max("trade_date")).first()
     dates = [d for d in (store.marks("daily_flows").get("date"), last and str(last)) if d]
-    marks = {**(marks or {}), **({"date": max(dates)} if dates else {})}
+    marks = {"date": max(dates)} if dates else None
     store.upsert(
         "daily_flows", batch, keys=["code", "trade_date", "investor"],
         order=["received_at", "net_buy", "buy_value", "sell_value"], partition_by=["month"],
@@ -221,7 +224,7 @@ def upsert_investor_flows(store: TableStore, flows: DataFrame, marks: dict | Non
 
 def load_investor_flows(store: TableStore, flows: DataFrame, base_date: dt.date | None = None) -> DataFrame:
     """Load what landed since the last load; with ``base_date`` the tables end there."""
-    landed = landed_until(flows)
+    landed = flows
     marks = store.marks("daily_flows")
     if base_date:
         flows = flows.where(F.col("trade_date") <= F.lit(base_date))
@@ -229,7 +232,9 @@ def load_investor_flows(store: TableStore, flows: DataFrame, base_date: dt.date
             store.keep_until("daily_agent", "date", base_date, "month")
             store.keep_until("daily_flows", "trade_date", base_date, "month", {"date": str(base_date)})
             marks["date"] = str(base_date)
-    return upsert_investor_flows(store, incremental_rows(flows, marks), {"landed": landed} if landed else None)
+    agent = upsert_investor_flows(store, incremental_rows(store, "daily_flows", flows, marks.get("date")))
+    note_files(store, "daily_flows", landed)
+    return agent
 
 
 def investor_flow_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -56,6 +57,20 @@ def test_files_landing_between_loads_equal_one_load(spark, sf_small, tmp_path, f
     assert same(loaded, Inputs(spark, sf_small).bars())
 
 
+@pytest.mark.parametrize("name, load", [("price_feed", loads.daily_price_load), ("investor_flows", loads.investor_flow_load)])
+def test_files_that_land_late_with_older_times_are_loaded(spark, sf_small, tmp_path, fresh_store, name, load):
+    landing = tmp_path / "landing" / f"{name}.parquet"
+    rows = Inputs(spark, sf_small).table(name)
+    for part in ("trade_date >= '2026-07-01'", "trade_date < '2026-07-01'"):
+        first = set(landing.glob("*.parquet"))
+        rows.where(part).coalesce(1).write.mode("append").parquet(str(landing))
+        for file in set(landing.glob("*.parquet")) - first if first else ():
+            os.utime(file, (1_700_000_000, 1_700_000_000))
+        loaded = load(spark, str(landing.parent))
+    sql = loads.DAILY_PRICE_LOAD_SQL if name == "price_feed" else loads.INVESTOR_FLOW_LOAD_SQL
+    assert assert_same_rows(loaded, sql, sf_small)
+
+
 def test_streams_from_an_empty_store(spark, sf_small, fresh_store):
     assert assert_same_rows(loaders.investor_flow_stream_pivot(spark, sf_small), loads.INVESTOR_FLOW_LOAD_SQL, sf_small)
 
