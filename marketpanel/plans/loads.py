@@ -4,12 +4,9 @@
 * ``daily_price``   keyed by (code, date), partitioned by month, upserted from the feed
 * ``daily_flows``   latest delivery per (code, date, investor), partitioned by month
 * ``daily_agent``   the pivot of ``daily_flows``, rebuilt for the touched months
-* ``daily_price_files``, ``daily_flows_files``  path and time of each loaded file
 
-Loads are incremental: a load takes the files that no load has taken yet, plus every
-row dated from the stored maximum date on, and merges them by delivery order, so late,
-repeated and restarted deliveries, and files loaded in any order, give the same table
-as one full load.
+Loads are incremental (see :mod:`marketpanel.plans.landed`): late, repeated and restarted
+deliveries, and files loaded in any order, give the same table as one full load.
 """
 
 from __future__ import annotations
@@ -31,6 +28,7 @@ from marketpanel.plans.common import (
     bars_sql,
     company_info_sql,
 )
+from marketpanel.plans.landed import FLOWS, PRICES, load_landed, merge_rows
 from marketpanel.plans.pages import PRICE_PAGE_SCRAPE_SQL
 from marketpanel.plans.stores import store_for
 from marketpanel.sources import pages
@@ -39,7 +37,6 @@ from marketpanel.sources.vendor import READER_LAYOUT, conform_bars
 
 BAR_COLUMNS = ["code", "date", "open", "high", "low", "close", "volume", "chg"]
 AGENT_COLUMNS = ["code", "date"] + [name for name, _ in loads.INVESTOR_COLUMNS]
-PRICE_ORDER = ["received_at", "run_id", "volume", "traded_value", "open", "high", "low", "close", "chg"]
 
 
 # ---------------------------------------------------------------- listings
@@ -85,57 +82,15 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_snapshots) AND nam
 
 
 # ------------------------------------------------------------------ prices
-FILE = ["_metadata.file_path AS landed_file", "_metadata.file_modification_time AS landed_at"]
-
-
-def incremental_rows(store: TableStore, name: str, rows: DataFrame, since: str | None, date_col: str = "trade_date") -> DataFrame:
-    """Landed rows that a load of the stored table ``name`` must consider.
-
-    Every row of files not loaded yet, whatever their times and dates, and every row dated
-    ``since`` or later, the stored maximum date. With nothing stored, the whole landed history.
-    """
-    if not since or not store.exists(f"{name}_files"):
-        return rows
-    done = F.broadcast(store.read(f"{name}_files").withColumnsRenamed({"landed_file": "done_file", "landed_at": "done_at"}))
-    loaded = (F.col("landed_file") == F.col("done_file")) & (F.col("landed_at") == F.col("done_at"))
-    settled = F.col(date_col) < F.lit(since).cast("date")
-    return rows.selectExpr("*", *FILE).join(done, loaded & settled, "left_anti").drop("landed_file", "landed_at")
-
-
-def note_files(store: TableStore, name: str, rows: DataFrame) -> None:
-    """Keep which files ``rows`` came from, once they are loaded; a load that fails before takes them again."""
-    store.overwrite(f"{name}_files", rows.selectExpr(*FILE).distinct())
-
-
-def upsert_daily_price(store: TableStore, feed: DataFrame) -> None:
+def load_daily_price(store: TableStore, feed: DataFrame) -> None:
     """Merge all rows of ``feed`` into ``daily_price``; per code and day the last delivery wins."""
-    batch = loads.latest_bar_per_key(feed, keep_lineage=True).withColumn("month", F.date_format("date", "yyyy-MM"))
-    months, last = batch.agg(F.collect_set("month"), F.max("date")).first()
-    dates = [d for d in (store.marks("daily_price").get("date"), last and str(last)) if d]
-    marks = {"date": max(dates)} if dates else None
-    store.upsert(
-        "daily_price", batch, keys=["code", "date"], order=PRICE_ORDER, partition_by=["month"],
-        marks=marks, touched=months,
-    )
-
-
-def load_daily_price(store: TableStore, feed: DataFrame, base_date: dt.date | None = None) -> None:
-    """Load what landed since the last load; with ``base_date`` the table ends there."""
-    landed = feed
-    marks = store.marks("daily_price")
-    if base_date:
-        feed = feed.where(F.col("trade_date") <= F.lit(base_date))
-        if marks.get("date", "") > str(base_date):
-            store.keep_until("daily_price", "date", base_date, "month", {"date": str(base_date)})
-            marks["date"] = str(base_date)
-    upsert_daily_price(store, incremental_rows(store, "daily_price", feed, marks.get("date")))
-    note_files(store, "daily_price", landed)
+    merge_rows(store, PRICES, feed)
 
 
 def daily_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily price table after loading every delivered bar."""
+    """The stored daily price table after loading what has been delivered since the last load."""
     store = store_for(spark, data_dir)
-    load_daily_price(store, Inputs(spark, data_dir).table("price_feed"))
+    load_landed(store, PRICES, Inputs(spark, data_dir))
     return store.read("daily_price").select(*BAR_COLUMNS)
 
 
@@ -154,7 +109,12 @@ def reload_prices_from(
     listed = loads.latest_snapshot(snapshots).where(is_digits("code")).select("code")
     bars = conform_bars(delivery, READER_LAYOUT, from_date=start_date).join(listed, "code", "left_semi")
     batch = bars.withColumn("chg", F.col("chg").cast("decimal(20,5)")).withColumn("month", F.date_format("date", "yyyy-MM"))
-    store.replace_since(name, "date", start_date, "month", batch)
+    first = f"{start_date:%Y-%m}"
+
+    def reloaded(stored: DataFrame) -> DataFrame:
+        return stored.where(F.col("date") < F.lit(start_date)).unionByName(batch.select(*stored.columns))
+
+    store.merge(name, reloaded, ["month"], [m for m in store.partitions(name) if m >= first])
     return store.read(name).select(*BAR_COLUMNS)
 
 
@@ -205,42 +165,23 @@ FROM dated
 
 
 # ------------------------------------------------------------------- flows
-def upsert_investor_flows(store: TableStore, flows: DataFrame) -> DataFrame:
-    """Upsert the latest delivery per (code, date, investor), then rebuild the touched agent months."""
-    batch = loads.latest_flows(flows).withColumn("month", F.date_format("trade_date", "yyyy-MM"))
-    touched, last = batch.agg(F.collect_set("month"), F.max("trade_date")).first()
-    dates = [d for d in (store.marks("daily_flows").get("date"), last and str(last)) if d]
-    marks = {"date": max(dates)} if dates else None
-    store.upsert(
-        "daily_flows", batch, keys=["code", "trade_date", "investor"],
-        order=["received_at", "net_buy", "buy_value", "sell_value"], partition_by=["month"],
-        marks=marks, touched=touched,
-    )
-    stored = store.read("daily_flows", partitions=touched)
-    agent = loads.pivot_investors(stored).withColumn("month", F.date_format("date", "yyyy-MM"))
-    store.replace_partitions("daily_agent", agent, ["month"], touched)
+def rebuild_agent(store: TableStore, months: list[str]) -> DataFrame:
+    """Pivot the given months of ``daily_flows`` anew; returns ``daily_agent``."""
+    flows = store.partitions("daily_flows")
+    months = sorted({*months, *(m for m in store.partitions("daily_agent") if m not in flows)})
+    agent = loads.pivot_investors(store.read("daily_flows", partitions=months))
+    store.replace_partitions("daily_agent", agent.withColumn("month", F.date_format("date", "yyyy-MM")), ["month"], months)
     return store.read("daily_agent")
 
 
-def load_investor_flows(store: TableStore, flows: DataFrame, base_date: dt.date | None = None) -> DataFrame:
-    """Load what landed since the last load; with ``base_date`` the tables end there."""
-    landed = flows
-    marks = store.marks("daily_flows")
-    if base_date:
-        flows = flows.where(F.col("trade_date") <= F.lit(base_date))
-        if marks.get("date", "") > str(base_date):
-            store.keep_until("daily_agent", "date", base_date, "month")
-            store.keep_until("daily_flows", "trade_date", base_date, "month", {"date": str(base_date)})
-            marks["date"] = str(base_date)
-    agent = upsert_investor_flows(store, incremental_rows(store, "daily_flows", flows, marks.get("date")))
-    note_files(store, "daily_flows", landed)
-    return agent
+def load_investor_flows(store: TableStore, src: Inputs, base_date: dt.date | None = None) -> DataFrame:
+    """``daily_agent`` after loading what has been delivered since; with ``base_date`` it ends there."""
+    return rebuild_agent(store, load_landed(store, FLOWS, src, base_date))
 
 
 def investor_flow_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """daily_agent: one net-purchase row per code-day with twelve investor columns."""
-    store = store_for(spark, data_dir)
-    return load_investor_flows(store, Inputs(spark, data_dir).table("investor_flows")).select(*AGENT_COLUMNS)
+    return load_investor_flows(store_for(spark, data_dir), Inputs(spark, data_dir)).select(*AGENT_COLUMNS)
 
 
 INVESTOR_FLOW_LOAD_SQL = AGENT_SQL
@@ -267,10 +208,10 @@ def daily_load_run(
         load_company_info(store, src.table("listing_snapshots"), base)
         reports.append(("company", "company_info", store.read("company_info")))
     if price:
-        load_daily_price(store, src.table("price_feed"), base)
+        load_landed(store, PRICES, src, base)
         reports.append(("price", "daily_price", store.read("daily_price")))
     if investor:
-        load_investor_flows(store, src.table("investor_flows"), base)
+        load_investor_flows(store, src, base)
         reports.append(("investor", "daily_agent", store.read("daily_agent")))
     out = None
     for task, table, rows in reports:

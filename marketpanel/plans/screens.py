@@ -79,8 +79,7 @@ LEADER_REPORT_SQL = leader_report_sql()
 
 def screen_from_report(store: TableStore, src: Inputs, as_of: dt.date) -> DataFrame:
     """Buy-power screen over the stored report of ``as_of`` (computed and stored first if absent)."""
-    stored = store.manifest("leader_report_dated")
-    if stored is not None and str(as_of) in {p["value"] for p in stored["parts"]}:
+    if str(as_of) in store.partitions("leader_report_dated"):
         report = store.read("leader_report_dated", partitions=[str(as_of)]).drop("as_of")
     else:
         report = store_report(store, compute_leader_report(src, as_of), as_of)

@@ -75,7 +75,7 @@ def keep_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 # Layout version of the stored tables; a new layout gets a fresh namespace.
-STORE_FORMAT = "v3"
+STORE_FORMAT = "v4"
 
 
 def store_root(spark: SparkSession) -> str:

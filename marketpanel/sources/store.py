@@ -1,37 +1,29 @@
-"""Stored tables on plain Parquet: upserts, replace-from-date, full refresh, dated reports.
+"""Stored tables on plain Parquet: folders of rows and one pointer to the live ones.
 
-A table is a set of immutable version folders plus a numbered manifest log:
+Every write puts its rows into a new folder, partitioned by at most one column, and then
+moves the table's pointer: a small file that names the live folder of each partition. Rows
+are never changed in place, so a failed write leaves the table as it was, and a change to
+one month writes that month only. Pointers are numbered and created exclusively; if another
+writer was faster, the change is made again from its result. Folders no longer named are left
+to a retention job.
 
-* every write puts its rows in a fresh ``<root>/<name>/v-<id>/`` folder (partitioned by
-  at most one column, e.g. ``year`` or ``as_of``);
-* a manifest ``<root>/<name>/_manifest/<n>.json`` then lists which version folder holds
-  each live partition (and the schema). A change made from manifest ``n`` is published as
-  ``n + 1``, created exclusively; if another writer was faster, the change is made again.
-
-Nothing is ever overwritten or deleted: an upsert that touches one month writes
-that month again and points the manifest at it, leaving older folders for a
-retention job to collect. A failed write leaves the current manifest, and so the
-table, unchanged; a rerun starts over from it. Reads only open the partitions the
-manifest lists (and, when asked, only some of them).
-
-Upserts are keyed: per key the row last in ``order`` wins, and stored rows keep
-their ordering columns, so an older delivery landing late never overwrites a
-newer one, and repeating a load changes nothing.
+Upserts are keyed: per key the row last in ``order`` wins, and stored rows keep their ordering
+columns, so an older delivery landing late never overwrites a newer one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_TRIES = 10
+TRIES = 10
 
 
 class TableStore:
@@ -39,282 +31,124 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file system -------------------------------------------------------
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+        context = self.spark.sparkContext
+        p = context._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(context._jsc.hadoopConfiguration()), p
 
-    def _read_text(self, path: str) -> str:
+    def _names(self, path: str) -> list[str]:
         fs, p = self._fs(path)
-        jvm = self.spark.sparkContext._jvm
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+    def _pointer(self, name: str) -> tuple[int, dict | None]:
+        """Number and content of the table's pointer; 0 and None without a table."""
+        number = max((int(n[:-5]) for n in self._names(f"{self.root}/{name}/_current") if n.endswith(".json")), default=0)
+        if not number:
+            return 0, None
+        fs, p = self._fs(f"{self.root}/{name}/_current/{number}.json")
         stream = fs.open(p)
         try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
+            return number, json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return "\n".join(lines)
-
-    def _create_text(self, path: str, text: str) -> None:
-        fs, p = self._fs(path)
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def _list_dirs(self, path: str) -> list[str]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-    # -- manifests ---------------------------------------------------------
-    def _manifest_dir(self, name: str) -> str:
-        return f"{self.root}/{name}/_manifest"
-
-    def _manifest_numbers(self, name: str) -> list[int]:
-        fs, p = self._fs(self._manifest_dir(name))
-        if not fs.exists(p):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def manifest(self, name: str) -> dict | None:
-        return self._latest(name)[1]
-
-    def _latest(self, name: str) -> tuple[int, dict | None]:
-        """Number and content of the current manifest; 0 and None without one."""
-        numbers = self._manifest_numbers(name)
-        if not numbers:
-            return 0, None
-        return numbers[-1], json.loads(self._read_text(f"{self._manifest_dir(name)}/{numbers[-1]:010d}.json"))
-
-    def _commit(self, name: str, change: Callable[[dict | None], dict]) -> None:
-        """Publish ``change(manifest)`` as the successor of the manifest it was made from.
-
-        Manifests are created exclusively. If another writer has published that number
-        meanwhile, the change is made again from the newer manifest, so no commit is lost.
-        """
-        for _ in range(COMMIT_TRIES):
-            number, manifest = self._latest(name)
-            text = json.dumps(change(manifest))
-            try:
-                self._create_text(f"{self._manifest_dir(name)}/{number + 1:010d}.json", text)
-                return
-            except Py4JJavaError:
-                if self._latest(name)[0] == number:
-                    raise
-        raise RuntimeError(f"{name}: other writers published first {COMMIT_TRIES} times")
 
     def exists(self, name: str) -> bool:
-        return bool(self._manifest_numbers(name))
+        return self._pointer(name)[1] is not None
 
     def marks(self, name: str) -> dict:
-        """What the last loads noted with the table, such as its latest date, as text."""
-        m = self.manifest(name)
-        return dict(m.get("marks", {})) if m else {}
-
-    # -- reads -------------------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None, partitions: list[str] | None = None) -> DataFrame:
-        """The table's live rows; ``partitions`` limits the read to those partition values."""
-        m = self.manifest(name)
-        if m is None:
-            if schema is None:
-                raise FileNotFoundError(f"{self.root}/{name}")
-            return self.spark.createDataFrame([], schema)
-        return self._rows(name, m, partitions)
-
-    def _rows(self, name: str, m: dict, partitions: list[str] | None = None) -> DataFrame:
-        stored = T.StructType.fromJson(m["schema"])
-        parts = m["parts"]
-        if partitions is not None:
-            wanted = {str(v) for v in partitions}
-            parts = [p for p in parts if p.get("value") in wanted]
-        if not parts:
-            return self.spark.createDataFrame([], stored)
-        by_root: dict[str, list[str]] = {}
-        for p in parts:
-            by_root.setdefault(p["root"], []).append(p["leaf"])
-        frames = []
-        for root, leafs in by_root.items():
-            base = f"{self.root}/{name}/{root}"
-            paths = [f"{base}/{leaf}" if leaf else base for leaf in leafs]
-            frames.append(self.spark.read.schema(stored).option("basePath", base).parquet(*paths))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    # -- writes ------------------------------------------------------------
-    def _write_version(self, name: str, rows: DataFrame, partition_by: list[str]) -> list[dict]:
-        if len(partition_by) > 1:
-            raise ValueError("tables are partitioned by at most one column")
-        root = f"v-{uuid.uuid4().hex}"
-        path = f"{self.root}/{name}/{root}"
-        if partition_by:  # few files per partition, whatever the number of shuffle partitions
-            rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        if not partition_by:
-            return [{"root": root, "leaf": "", "value": None}]
-        prefix = f"{partition_by[0]}="
-        return [
-            {"root": root, "leaf": d, "value": d[len(prefix):]}
-            for d in sorted(self._list_dirs(path))
-            if d.startswith(prefix)
-        ]
-
-    @staticmethod
-    def _body(rows: DataFrame, partition_by: list[str], parts: list[dict], old: dict | None, marks: dict | None) -> dict:
-        kept = old.get("marks", {}) if old else {}
-        return {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": partition_by,
-            "parts": parts,
-            "marks": {**kept, **(marks or {})},
-        }
-
-    def overwrite(
-        self, name: str, rows: DataFrame, partition_by: list[str] | None = None, marks: dict | None = None
-    ) -> None:
-        """Replace the table wholly."""
-        partition_by = partition_by or []
-        parts = self._write_version(name, rows, partition_by)
-        self._commit(name, lambda old: self._body(rows, partition_by, parts, old, marks))
-
-    def replace_partitions(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: list[str],
-        touched: list[str] | None = None,
-        marks: dict | None = None,
-    ) -> None:
-        """Replace the partitions present in ``rows`` (and empty the ``touched`` ones that it lacks)."""
-        new = self._write_version(name, rows, partition_by)
-        self._commit(name, lambda old: self._body(rows, partition_by, self._swap(old, new, touched), old, marks))
-
-    @staticmethod
-    def _swap(old: dict | None, new: list[dict], touched: list[str] | None) -> list[dict]:
-        replaced = {p["value"] for p in new} | {str(v) for v in (touched or [])}
-        return [p for p in (old["parts"] if old else []) if p["value"] not in replaced] + new
-
-    def _merge(
+        """What loads noted with the table, such as the date they go on from."""
+        return (self._pointer(name)[1] or {}).get("marks", {})
+
+    def partitions(self, name: str) -> list[str]:
+        """Values of the table's partitions."""
+        return sorted((self._pointer(name)[1] or {}).get("parts", {}))
+
+    def read(self, name: str, schema: T.StructType | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table's live rows, or those of some ``partitions``; an empty ``schema`` frame without a table."""
+        pointer = self._pointer(name)[1]
+        if pointer is None and schema is None:
+            raise FileNotFoundError(f"{self.root}/{name}")
+        return self._rows(name, pointer, partitions) if pointer else self.spark.createDataFrame([], schema)
+
+    def _rows(self, name: str, pointer: dict, partitions: Iterable[str] | None) -> DataFrame:
+        wanted = pointer["parts"] if partitions is None else set(map(str, partitions))
+        folders = [f"{self.root}/{name}/{folder}" for value, folder in pointer["parts"].items() if value in wanted]
+        schema = T.StructType.fromJson(pointer["schema"])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _write_version(self, name: str, rows: DataFrame, partition: str | None, sort_by: list[str]) -> dict[str, str]:
+        """Write ``rows`` into a new folder; returns the folder of each partition value."""
+        version = uuid.uuid4().hex
+        if partition:  # few files per partition, whatever the number of shuffle partitions
+            rows = rows.withColumn("_part", F.col(partition).cast("string")).hint("rebalance", "_part")
+        if sort_by:  # rows of one key lie together, so a read of few keys skips most row groups
+            rows = rows.sortWithinPartitions(*["_part"][: bool(partition)], *sort_by)
+        writer = rows.write.partitionBy("_part") if partition else rows.write
+        for key in sort_by[:1]:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
+        writer.parquet(f"{self.root}/{name}/{version}")
+        if not partition:
+            return {"": version}
+        leafs = [leaf for leaf in self._names(f"{self.root}/{name}/{version}") if leaf.startswith("_part=")]
+        return {unquote(leaf[6:]): f"{version}/{leaf}" for leaf in leafs}
+
+    def merge(
         self,
         name: str,
-        partition_by: list[str],
-        touched: list[str] | None,
-        marks: dict | None,
         merged: Callable[[DataFrame | None], DataFrame],
-    ) -> None:
-        """Write ``merged(stored rows of the touched partitions)`` in their place."""
-
-        def change(old: dict | None) -> dict:
-            rows = merged(self._rows(name, old, touched) if old else None)
-            new = self._write_version(name, rows, partition_by)
-            return self._body(rows, partition_by, self._swap(old, new, touched) if partition_by else new, old, marks)
-
-        self._commit(name, change)
-
-    def upsert(
-        self,
-        name: str,
-        batch: DataFrame,
-        keys: list[str],
-        order: list[str],
         partition_by: list[str] | None = None,
+        touched: Iterable[str] | None = None,
         marks: dict | None = None,
-        touched: list[str] | None = None,
+        sort_by: list[str] | None = None,
     ) -> None:
-        """Merge ``batch`` into the table: per key the row last in ``order`` wins.
-
-        For a partitioned table only the partitions the batch touches are read and
-        rewritten; their values (e.g. the few months a daily load covers) are collected
-        to the driver unless ``touched`` gives them: a list bounded by the partitioning.
-        """
-        partition_by = partition_by or []
-        if partition_by and touched is None:
-            touched = [str(r[0]) for r in batch.select(*partition_by).distinct().collect()]
-
-        def merged(stored: DataFrame | None) -> DataFrame:
-            rows = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
-            return last_per_key(rows, keys, order)
-
-        self._merge(name, partition_by, touched if partition_by else None, marks, merged)
-
-    def replace_from(
-        self,
-        name: str,
-        batch: DataFrame,
-        key: str,
-        date_col: str,
-        from_dates: DataFrame,
-        partition_by: list[str] | None = None,
-    ) -> None:
-        """Per key, delete stored rows with ``date_col >= from_date``, then insert ``batch``.
-
-        ``from_dates`` holds ``(key, from_date)``; keys not in it keep every row.
-        """
-        partition_by = partition_by or []
-        touched = None
-        if partition_by:
-            hit = batch.select(*partition_by)
-            if self.exists(name):
-                old = self.read(name).join(from_dates, key).where(F.col(date_col) >= F.col("from_date"))
-                hit = hit.unionByName(old.select(*partition_by))
-            touched = [str(r[0]) for r in hit.distinct().collect()]
-
-        def merged(stored: DataFrame | None) -> DataFrame:
-            if stored is None:
-                return batch
-            kept = stored.join(from_dates, key, "left").where(
-                F.col("from_date").isNull() | (F.col(date_col) < F.col("from_date"))
-            )
-            return kept.select(*stored.columns).unionByName(batch.select(*stored.columns))
+        """Put ``merged(stored rows)`` in place of the ``touched`` partitions, or of the whole table."""
+        touched = None if touched is None or not partition_by else set(map(str, touched))
+        for _ in range(TRIES):
+            number, old = self._pointer(name)
+            rows = merged(self._rows(name, old, touched) if old else None)
+            new = self._write_version(name, rows, partition_by[0] if partition_by else None, sort_by or [])
+            kept = {v: p for v, p in old["parts"].items() if v not in touched} if old and touched is not None else {}
+            noted = {**(old or {}).get("marks", {}), **(marks or {})}
+            text = json.dumps({"schema": rows.schema.jsonValue(), "parts": {**kept, **new}, "marks": noted})
+            fs, p = self._fs(f"{self.root}/{name}/_current/{number + 1}.json")
+            try:
+                out = fs.create(p, False)
+            except Py4JJavaError:
+                if self._pointer(name)[0] == number:
+                    raise
+                continue
+            out.write(bytearray(text.encode()))
+            out.close()
+            return
+        raise RuntimeError(f"{name}: other writers were faster {TRIES} times")
 
-        self._merge(name, partition_by, touched, None, merged)
+    def overwrite(self, name: str, rows: DataFrame, partition_by: list[str] | None = None, marks: dict | None = None) -> None:
+        """Replace the table wholly."""
+        self.merge(name, lambda _: rows, partition_by, marks=marks)
 
-    def replace_since(
-        self,
-        name: str,
-        date_col: str,
-        since: dt.date,
-        partition: str,
-        batch: DataFrame | None = None,
-        marks: dict | None = None,
-    ) -> None:
-        """Delete all rows dated ``since`` or later and insert ``batch``, in one commit.
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: list[str], touched: Iterable[str] = ()) -> None:
+        """Replace the partitions present in ``rows``, and empty the ``touched`` ones that it lacks."""
+        self.merge(name, lambda _: rows, partition_by, touched)
 
-        The table has a month (``yyyy-MM``) ``partition``; earlier months are not touched.
-        """
-        month = f"{since:%Y-%m}"
+    def upsert(self, name: str, batch: DataFrame, keys: list[str], order: list[str]) -> None:
+        """Merge ``batch`` into an unpartitioned table: per key the row last in ``order`` wins."""
+        self.merge(name, lambda stored: last_per_key(added(stored, batch), keys, order))
 
-        def change(old: dict) -> dict:
-            later = [p["value"] for p in old["parts"] if p["value"] > month]
-            rows = self._rows(name, old, [month]).where(F.col(date_col) < F.lit(since))
-            if batch is not None:
-                rows = rows.unionByName(batch.select(*rows.columns))
-            new = self._write_version(name, rows, [partition])
-            return self._body(rows, [partition], self._swap(old, new, [month, *later]), old, marks)
+    def replace_from(self, name: str, batch: DataFrame, key: str, date_col: str, from_dates: DataFrame) -> None:
+        """Delete each key's rows from its ``from_date`` on, then insert ``batch``; other keys keep every row."""
+        gone = (F.col(key) == F.col("_key")) & (F.col(date_col) >= F.col("from_date"))
+        starts = from_dates.select(F.col(key).alias("_key"), "from_date")
+        self.merge(name, lambda stored: added(stored.join(starts, gone, "left_anti") if stored else None, batch))
 
-        self._commit(name, change)
 
-    def keep_until(self, name: str, date_col: str, last: dt.date, partition: str, marks: dict | None = None) -> None:
-        """Delete the rows after ``last``."""
-        self.replace_since(name, date_col, last + dt.timedelta(days=1), partition, marks=marks)
+def added(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Stored rows, if any, and those of ``batch``."""
+    return batch if stored is None else stored.unionByName(batch.select(*stored.columns))
 
 
 def last_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the maximum of ``order`` (all columns of the winning row)."""
     others = [c for c in rows.columns if c not in keys]
-    ranked_order = [F.col(c) for c in order] + [F.col(c) for c in others if c not in order]
-    winner = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*ranked_order)).alias("w")
+    ranked = F.struct(*order, *[c for c in others if c not in order])
+    winner = F.max_by(F.struct(*others), ranked).alias("w")
     return rows.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"w.{c}").alias(c) for c in others])

@@ -5,14 +5,16 @@ as the batch loads (``foreachBatch``), and the stored rows keep their delivery
 order columns, so a late or repeated delivery, a replay or a restart leaves the
 table exactly as one full batch load would. Progress lives in a checkpoint
 under the store root, so a restarted query resumes with the files it has not
-yet processed.
+yet processed. Rows that a load for an earlier base date has removed are read
+again first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.plans.loads import AGENT_COLUMNS, BAR_COLUMNS, upsert_daily_price, upsert_investor_flows
+from marketpanel.plans.landed import FLOWS, PRICES, merge_rows, restore_for_stream
+from marketpanel.plans.loads import AGENT_COLUMNS, BAR_COLUMNS, rebuild_agent
 from marketpanel.plans.stores import store_for
 from marketpanel.sources.store import TableStore
 from marketpanel.sources.tables import SCHEMAS
@@ -48,16 +50,20 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str)
 
 def stream_price_feed(spark: SparkSession, source: str, store: TableStore) -> None:
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        upsert_daily_price(store, batch)
+        merge_rows(store, PRICES, batch)
 
+    restore_for_stream(store, PRICES, source)
     stream = landed_stream(spark, source, "price_feed")
     run_until_caught_up(stream, upsert, f"{store.root}/_streams/price_feed", "price_feed_upsert")
 
 
 def stream_investor_flows(spark: SparkSession, source: str, store: TableStore) -> None:
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        upsert_investor_flows(store, batch)
+        rebuild_agent(store, merge_rows(store, FLOWS, batch))
 
+    restored = restore_for_stream(store, FLOWS, source)
+    if restored:
+        rebuild_agent(store, restored)
     stream = landed_stream(spark, source, "investor_flows")
     run_until_caught_up(stream, upsert, f"{store.root}/_streams/investor_flows", "investor_flow_pivot")
 

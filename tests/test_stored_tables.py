@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from marketpanel.operators import indicators, rules
-from marketpanel.plans import loads, market, screens, series
+from marketpanel.plans import landed, loads, market, screens, series
 from marketpanel.plans.common import Inputs
+from marketpanel.plans.stores import store_for
 from marketpanel.sources.store import TableStore
 from marketpanel.streaming import loaders
 
@@ -71,6 +72,70 @@ def test_files_that_land_late_with_older_times_are_loaded(spark, sf_small, tmp_p
     assert assert_same_rows(loaded, sql, sf_small)
 
 
+def prices_of_some_runs(spark, folder):
+    feed = Inputs(spark, folder).table("price_feed")
+    loads.load_daily_price(store_for(spark, folder), feed.where("run_id % 3 = 1"))
+
+
+@pytest.mark.parametrize(
+    "name, load, stream, sql",
+    [
+        ("price_feed", loads.daily_price_load, loaders.price_feed_stream_upsert, loads.DAILY_PRICE_LOAD_SQL),
+        ("investor_flows", loads.investor_flow_load, loaders.investor_flow_stream_pivot, loads.INVESTOR_FLOW_LOAD_SQL),
+    ],
+)
+def test_no_order_of_loads_loses_rows(spark, sf_small, tmp_path, fresh_store, name, load, stream, sql):
+    """Streams, loads of some runs, earlier base dates and late files in turn: a last load or stream has all rows."""
+    folder = str(tmp_path / "landing")
+    parts = Inputs(spark, sf_small).table(name).withColumn("part", F.floor(F.rand(5) * 4)).cache()
+    Inputs(spark, sf_small).table("listing_snapshots").write.parquet(f"{folder}/listing_snapshots.parquet")
+    flags = {"company": False, "price": name == "price_feed", "investor": name != "price_feed"}
+    base = lambda day: loads.daily_load_run(spark, folder, day, **flags)
+    some_runs = [lambda: prices_of_some_runs(spark, folder)] if flags["price"] else []
+    steps = [
+        [lambda: stream(spark, folder), lambda: base("2026-10-30")],
+        [*some_runs, lambda: stream(spark, folder), lambda: base("2026-12-01"), lambda: base("2026-06-30")],
+        [lambda: load(spark, folder), lambda: base("2026-11-30")],
+        [*some_runs, lambda: base("2026-12-10")],
+    ]
+    for part, actions in enumerate(steps):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        for action in actions:
+            action()
+    assert assert_same_rows(stream(spark, folder), sql, sf_small)
+    base("2026-12-10")
+    assert assert_same_rows(load(spark, folder), sql, sf_small)
+
+
+def test_a_load_reads_new_files_and_recent_rows_only(spark, sf_small, tmp_path, fresh_store):
+    folder = str(tmp_path / "landing")
+    feed = Inputs(spark, sf_small).table("price_feed")
+    old, new = feed.where("trade_date < '2026-12-01'"), feed.where("trade_date >= '2026-12-01'")
+    old.coalesce(1).write.parquet(f"{folder}/price_feed.parquet")
+    loads.daily_price_load(spark, folder)
+    new.coalesce(1).write.mode("append").parquet(f"{folder}/price_feed.parquet")
+    src, store = Inputs(spark, folder), store_for(spark, folder)
+    files = landed.file_list(spark, f"{folder}/price_feed.parquet")
+    taken = landed.rows_to_load(store, landed.PRICES, src, files)
+    last = old.agg(F.max("trade_date")).first()[0]
+    assert taken.count() == 2 * new.count() + old.where(F.col("trade_date") == last).count()
+    assert taken.distinct().count() < feed.count() / 10
+
+
+def test_a_read_of_one_code_skips_row_groups(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("cast(id % 400 as string) code", "date'2024-01-01' date", "id v", "'2024-01' month")
+    spark.sparkContext._jsc.hadoopConfiguration().set("parquet.block.size", "65536")
+    store = TableStore(spark, str(tmp_path / "store"))
+    try:
+        store.merge("t", lambda _: rows, ["month"], [], sort_by=["code"])
+    finally:
+        spark.sparkContext._jsc.hadoopConfiguration().unset("parquet.block.size")
+    one = store.read("t").where("code = '77'")
+    assert len(one.collect()) == 1000
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 1000 <= scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_streams_from_an_empty_store(spark, sf_small, fresh_store):
     assert assert_same_rows(loaders.investor_flow_stream_pivot(spark, sf_small), loads.INVESTOR_FLOW_LOAD_SQL, sf_small)
 
