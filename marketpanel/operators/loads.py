@@ -145,14 +145,14 @@ def load_start_date(stored: DataFrame, date_col: str = "date", default: dt.date
     return stored.agg(F.coalesce(F.max(date_col), F.lit(default)).alias("start_date"))
 
 
-def missing_ranges(bars: DataFrame, listed: DataFrame) -> DataFrame:
+def missing_ranges(bars: DataFrame, listed: DataFrame, traded: DataFrame | None = None) -> DataFrame:
     """Unbroken series of trading days on which a listed code has no bar.
 
-    ``listed`` holds ``(code, listing_date)``. Trading days are the dates of any bar. They are
-    numbered, so a series shows as a jump between the numbers of a code's successive bars, and
+    ``listed`` holds ``(code, listing_date)``. Trading days are the dates of any bar, or of any row of
+    ``traded``. They are numbered, so a series shows as a jump between the numbers of a code's successive bars, and
     no row is made for a missing day. Only the calendar, some 250 days a year, goes to all tasks.
     """
-    calendar = bars.agg(F.array_sort(F.collect_set("date")).alias("days"))
+    calendar = (bars if traded is None else traded).agg(F.array_sort(F.collect_set("date")).alias("days"))
     days = calendar.scalar()
     with_listing = F.sort_array(F.array_append(days, F.col("listing_date")))
     first_day = (F.array_position(with_listing, F.col("listing_date")) - 1).cast("int")
@@ -170,6 +170,46 @@ def missing_ranges(bars: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def backfilled_listings(snapshots: DataFrame) -> DataFrame:
+    """``(code, listing_date)`` of the codes that need a bar on every trading day: no warrants, no KONEX."""
+    latest = latest_snapshot(snapshots).where(F.col("market").isin(LISTED_MARKETS) & ~F.col("name").contains("WR"))
+    return latest.select("code", "listing_date")
+
+
+def days_gained(gaps: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``gaps`` with the number of ``loaded`` bars ``(code, date)`` in each and of the days still missing.
+
+    Both are put in date order per code, where a bar belongs to the gap that started last. So bars
+    meet their gap in one pass, and no pairs of bars and gaps are made.
+    """
+    gap = F.struct("from_date", "to_date", "missing_days")
+    events = gaps.select("code", F.col("from_date").alias("date"), gap.alias("gap"), F.lit(0).alias("bar")).unionByName(
+        loaded.select("code", "date", F.lit(None).alias("gap"), F.lit(1).alias("bar"))
+    )
+    upto = Window.partitionBy("code").orderBy("date", "bar").rowsBetween(Window.unboundedPreceding, 0)
+    counted = events.select("code", F.last("gap", True).over(upto).alias("gap"), "bar").groupBy("code", "gap").agg(
+        F.sum("bar").alias("loaded_days")
+    )
+    return counted.select("code", "gap.*", "loaded_days", (F.col("gap.missing_days") - F.col("loaded_days")).alias("left_days"))
+
+
+def write_outcomes(feed: DataFrame) -> DataFrame:
+    """Every delivered row with its ``outcome`` for the daily prices, and whether it is the one that stays.
+
+    Rows of a code and day are written in delivery order: incomplete ones are ``dropped``, the first
+    complete one is ``inserted``, and others are ``unchanged`` or ``replaced`` by whether they equal the
+    complete row before them.
+    """
+    writes = Window.partitionBy("code", "trade_date").orderBy(*DELIVERY_ORDER, "open", "high", "low", "close", "chg")
+    complete = F.forall(F.array(*[F.col(c).isNotNull() for c in BAR_VALUES]), lambda present: present)
+    bar = F.when(complete, F.struct(*PRICES, F.col("chg").cast("decimal(20,5)")))
+    before = F.last(bar, True).over(writes.rowsBetween(Window.unboundedPreceding, -1))
+    outcome = F.when(bar.isNull(), "dropped").when(before.isNull(), "inserted").when(bar == before, "unchanged")
+    numbered = feed.withColumn("outcome", outcome.otherwise("replaced")).withColumn("number", F.row_number().over(writes))
+    last = F.max(F.when(F.col("outcome") != "dropped", F.col("number"))).over(Window.partitionBy("code", "trade_date"))
+    return numbered.withColumn("stays", F.coalesce(F.col("number") == last, F.lit(False))).drop("number")
+
+
 def merge_vendor_bars(feed: DataFrame, pages: DataFrame) -> DataFrame:
     """The feed's bars, and the pages' complete bars for the days that the feed lacks.
 

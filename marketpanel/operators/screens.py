@@ -168,6 +168,37 @@ def daily_leaders(bars: DataFrame, snapshots: DataFrame, agent: DataFrame, marke
     )
 
 
+def equal_parts(bars: DataFrame, leaders: DataFrame, index: DataFrame) -> DataFrame:
+    """An account that holds each day's led codes in equal parts until the next day's close, day by day.
+
+    ``leaders`` has ``(as_of, code, leader)`` for every code of each day's report, ``index`` one series
+    ``(date, close)``. Days are those of any bar, from the first report on. A code that doesn't trade on
+    the next day, or closed at 0, earns nothing on it. What is ordered by date alone is one row a day.
+    """
+    days = bars.select("date").distinct().withColumn("next_date", F.lead("date").over(Window.orderBy("date")))
+    following = F.lead(F.struct("date", "close")).over(Window.partitionBy("code").orderBy("date"))
+    moves = bars.select("code", F.col("date").alias("as_of"), "close", following.alias("then"))
+    held = leaders.where(F.col("leader").isNotNull()).join(moves, ["as_of", "code"]).join(
+        F.broadcast(days.withColumnRenamed("date", "as_of")), "as_of"
+    )
+    earned = F.when(F.col("then.date") == F.col("next_date"), (safe_div("then.close", "close") - 1) * 100)
+    returns = held.groupBy(F.col("next_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("holdings"), F.avg(F.coalesce(earned, F.lit(0.0))).alias("return_pct")
+    )
+    first = leaders.agg(F.min("as_of").alias("first"))
+    levels = index.where(F.col("close").isNotNull()).select("date", "close")
+    line = days.select("date").join(returns, "date", "left").join(levels, "date", "full")
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    line = line.withColumn("level", F.last("close", True).over(upto)).join(F.broadcast(first), F.col("date") >= F.col("first"))
+    line = line.join(F.broadcast(days.select("date")), "date", "left_semi")
+    rate = F.coalesce("return_pct", F.lit(0.0))
+    base = F.first("level").over(upto)
+    return line.select(
+        "date", F.coalesce("holdings", F.lit(0)).alias("holdings"), rate.alias("return_pct"),
+        (F.product(1 + rate / 100).over(upto) * 100).alias("value"), (safe_div("level", base) * 100).alias("index_value"),
+    )
+
+
 def major_net_buy(agent: DataFrame) -> DataFrame:
     """daily_agent rows with ``major = ts + sm + yk + fr``."""
     return agent.withColumn("major", F.col("ts") + F.col("sm") + F.col("yk") + F.col("fr"))

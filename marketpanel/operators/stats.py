@@ -1,4 +1,4 @@
-"""Statistics over aligned series: alignment, correlation, regression and correlation matrices.
+"""Statistics over aligned series: alignment, correlation and regression.
 
 Alignment puts two (or all) series on the union of their dates and fills gaps
 first from the next later value, then from the last earlier one. A pair of
@@ -93,38 +93,3 @@ def regression_fit(aligned: DataFrame, order: str = "trade_date") -> DataFrame:
     return out.select(
         order, "x", "y", (F.col("slope") * F.col("x") + F.col("intercept")).alias("fitted"), label.alias("label")
     )
-
-
-def aligned_correlation_matrix(
-    df: DataFrame, key: str, order: str, value: str, names: tuple[str, str] = ("a", "b")
-) -> DataFrame:
-    """Sample Pearson r of every ordered pair of series, aligned on the union of dates and gap-filled.
-
-    The series are pivoted into one row per date (one column per series), each
-    column is gap-filled along the dates, and one aggregate computes every
-    pair's correlation, so no per-date pair rows are ever produced. The column
-    list is the table's distinct series keys, which the pivot needs anyway;
-    this suits tens of series (index levels), not thousands. The fill runs along
-    the one shared date axis (a row per calendar date, bounded by the calendar),
-    so its windows have no partition key.
-    """
-    spark = df.sparkSession
-    keys = [r[0] for r in df.select(key).distinct().orderBy(key).collect()]
-    if not keys:
-        return spark.createDataFrame([], f"{names[0]} string, {names[1]} string, r double")
-    wide = df.groupBy(order).pivot(key, keys).agg(F.max(value))
-    wide = wide.toDF(order, *[f"c{i}" for i in range(len(keys))]).withColumn("_series", F.lit(0))
-    filled = wide.select(*[fill_gaps(f"c{i}", "_series", order).cast("double").alias(f"c{i}") for i in range(len(keys))])
-    pairs = [(i, j) for i in range(len(keys)) for j in range(len(keys))]
-    row = filled.agg(*[safe_corr(f"c{i}", f"c{j}").alias(f"r_{i}_{j}") for i, j in pairs])
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(keys[i]).alias("a"), F.lit(keys[j]).alias("b"), F.col(f"r_{i}_{j}").alias("r"))
-                for i, j in pairs
-            ]
-        )
-    )
-    return row.select(cells.alias("s")).select(
-        F.col("s.a").alias(names[0]), F.col("s.b").alias(names[1]), F.col("s.r").alias("r")
-    )

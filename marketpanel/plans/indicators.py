@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketpanel.operators import indicators as ind
-from marketpanel.plans.common import BARS_SQL, Inputs
+from marketpanel.operators import carry, indicators as ind
+from marketpanel.plans.common import BARS_SQL, Inputs, as_date
+from marketpanel.plans.stores import store_for
+from marketpanel.session import keep_table, scratch_folder
+from marketpanel.sources.store import TableStore, added
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +99,33 @@ def atr(spark: SparkSession, data_dir: str, n: int = 14) -> DataFrame:
     return ind.atr(_bars(spark, data_dir), n).select("code", "date", "tr", "atr")
 
 
+def add_indicator_days(store: TableStore, bars: DataFrame, keep_values: bool = True) -> None:
+    """Take new bars into the stored state ``indicator_state``, and their values into ``indicator_values``.
+
+    Values are stored before the state that contains their bars, so a load that fails between the two
+    only repeats them.
+    """
+    state = store.read("indicator_state", carry.STATE_SCHEMA)
+    steps = keep_table(carry.advance(state, bars), f"{scratch_folder(store.spark, 'indicators')}/steps")
+    if keep_values:
+        values = carry.new_values(steps).withColumn("month", F.date_format("date", "yyyy-MM"))
+        months = values.agg(F.collect_set("month")).first()[0]
+        store.merge(
+            "indicator_values", lambda stored: added(stored, values).dropDuplicates(["code", "date"]), ["month"], months
+        )
+    store.overwrite("indicator_state", carry.new_state(steps))
+
+
+def indicator_daily_update(spark: SparkSession, data_dir: str, from_date: dt.date | str = "2026-12-01") -> DataFrame:
+    """Smoothed indicators of the days from ``from_date`` on, carried forward from the state before it."""
+    store, bars, first = store_for(spark, data_dir), _bars(spark, data_dir), F.lit(as_date(from_date))
+    for table, schema in (("indicator_state", carry.STATE_SCHEMA), ("indicator_values", carry.VALUES_SCHEMA)):
+        store.overwrite(table, spark.createDataFrame([], schema))
+    add_indicator_days(store, bars.where(F.col("date") < first), keep_values=False)
+    add_indicator_days(store, bars.where(F.col("date") >= first))
+    return store.read("indicator_values").select("code", "date", *carry.VALUES)
+
+
 def _recursive_sql(source: str, x: str, alpha: str, n: int, out: str, report_from: int | None = None, zero_seed: bool = False) -> str:
     """DuckDB recursive CTE evaluating ``y = y + alpha * (x - y)`` bar by bar (reference only)."""
     if zero_seed:

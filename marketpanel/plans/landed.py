@@ -24,6 +24,7 @@ from marketpanel.operators import loads
 from marketpanel.plans.common import Inputs
 from marketpanel.sources.store import TableStore, added, last_per_key
 from marketpanel.sources.tables import SCHEMAS, table_path
+from marketpanel.sources.vendor import union_batches
 
 FILES = "path string, modified timestamp"
 
@@ -93,7 +94,7 @@ def rows_to_load(store: TableStore, load: KeyedLoad, src: Inputs, files: list[tu
     taken = set(map(tuple, store.read(f"{load.stored}_files", FILES).collect()))
     recent = landed.where(F.col("trade_date") >= F.lit(resume).cast("date"))
     new = [path for path, modified in files if (path, modified) not in taken]
-    return recent.unionByName(src.spark.read.schema(SCHEMAS[load.landed]).parquet(*new)) if new else recent
+    return union_batches(recent, src.spark.read.schema(SCHEMAS[load.landed]).parquet(*new)) if new else recent
 
 
 def load_landed(store: TableStore, load: KeyedLoad, src: Inputs, base_date: dt.date | None = None) -> list[str]:

@@ -12,6 +12,7 @@ deliveries, and files loaded in any order, give the same table as one full load.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,8 +32,9 @@ from marketpanel.plans.common import (
 from marketpanel.plans.landed import FLOWS, PRICES, load_landed, merge_rows
 from marketpanel.plans.pages import PRICE_PAGE_SCRAPE_SQL
 from marketpanel.plans.stores import store_for
-from marketpanel.sources import pages
-from marketpanel.sources.store import TableStore
+from marketpanel.session import keep_table, scratch_folder
+from marketpanel.sources import pages, text_bars
+from marketpanel.sources.store import TableStore, added, last_per_key
 from marketpanel.sources.vendor import READER_LAYOUT, conform_bars
 
 BAR_COLUMNS = ["code", "date", "open", "high", "low", "close", "volume", "chg"]
@@ -98,14 +100,17 @@ DAILY_PRICE_LOAD_SQL = BARS_SQL
 
 
 def reload_prices_from(
-    store: TableStore, name: str, delivery: DataFrame, snapshots: DataFrame, start_date: dt.date
+    store: TableStore, name: str, delivery: DataFrame, snapshots: DataFrame, start_date: dt.date | None = None
 ) -> DataFrame:
     """Rebuild the stored prices ``name`` from ``start_date`` on with another vendor's delivery.
 
+    Without ``start_date`` the latest stored day is the first to be rebuilt.
+
     Every stored bar from then on goes, whatever its code; the delivered bars of codes in the
     latest listing snapshot that are made of digits only take their place. The table is
     partitioned by month, and a repeated reload changes nothing.
     """
+    start_date = start_date or loads.load_start_date(store.read(name)).first()[0]
     listed = loads.latest_snapshot(snapshots).where(is_digits("code")).select("code")
     bars = conform_bars(delivery, READER_LAYOUT, from_date=start_date).join(listed, "code", "left_semi")
     batch = bars.withColumn("chg", F.col("chg").cast("decimal(20,5)")).withColumn("month", F.date_format("date", "yyyy-MM"))
@@ -121,8 +126,7 @@ def reload_prices_from(
 def price_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date ranges that each listed code still lacks in the daily prices, from its listing on."""
     src = Inputs(spark, data_dir)
-    latest = loads.latest_snapshot(src.table("listing_snapshots"))
-    listed = latest.where(F.col("market").isin(loads.LISTED_MARKETS) & ~F.col("name").contains("WR"))
+    listed = loads.backfilled_listings(src.table("listing_snapshots"))
     return loads.missing_ranges(src.bars().select("code", "date"), listed)
 
 
@@ -142,6 +146,81 @@ SELECT code, min(date) AS from_date, max(date) AS to_date, count(*) AS missing_d
 """
 
 
+def fill_price_gaps(store: TableStore, name: str, src: Inputs) -> DataFrame:
+    """Load the delivered bars that listed codes lack in the stored prices ``name``.
+
+    Returns one row per gap found before: how many of its days were delivered and are now stored, and
+    how many never came. Rows outside the gaps stay as they are, and a second run loads nothing.
+    Only landed rows of days that a code lacks are reduced and written.
+    """
+    spark, folder = src.spark, scratch_folder(src.spark, "price-gaps")
+    feed = loads.complete_bars(src.table("price_feed"))
+    stored = store.read(name).select("code", "date")
+    listed = loads.backfilled_listings(src.table("listing_snapshots"))
+    traded = feed.select(F.col("trade_date").alias("date"))
+    gaps = keep_table(loads.missing_ranges(stored, listed, traded), f"{folder}/gaps")
+    wanted = feed.join(listed, "code").where("trade_date >= listing_date").drop("listing_date")
+    lacking = wanted.join(stored.withColumnRenamed("date", "trade_date"), ["code", "trade_date"], "left_anti")
+    found = keep_table(lacking.select(*src.table("price_feed").columns), f"{folder}/bars")
+    merge_rows(store, replace(PRICES, stored=name), found)
+    return loads.days_gained(gaps, found.select("code", F.col("trade_date").alias("date")).distinct())
+
+
+def price_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load run, how many of its rows the price load inserted, replaced, left unchanged or dropped.
+
+    The feed is read once: its rows are kept with their outcomes, those that stay go into the stored
+    prices, and the runs are counted.
+    """
+    store, src = store_for(spark, data_dir), Inputs(spark, data_dir)
+    written = keep_table(loads.write_outcomes(src.table("price_feed")), f"{scratch_folder(spark, 'price-load')}/rows")
+    merge_rows(store, PRICES, written.where("stays").drop("outcome", "stays"))
+    kinds = [F.count_if(F.col("outcome") == k).alias(k) for k in ("inserted", "replaced", "unchanged", "dropped")]
+    return written.groupBy("run_id").agg(F.count(F.lit(1)).alias("delivered"), *kinds)
+
+
+PRICE_LOAD_COUNTS_SQL = """
+WITH rows AS (
+  SELECT *, open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+      AND chg IS NOT NULL AS complete,
+    row_number() OVER (PARTITION BY code, trade_date ORDER BY received_at NULLS FIRST, run_id NULLS FIRST,
+      volume NULLS FIRST, traded_value NULLS FIRST, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST,
+      close NULLS FIRST, chg NULLS FIRST) AS n
+  FROM price_feed
+),
+changes AS (
+  SELECT code, trade_date, n,
+    lag((open, high, low, close, volume, CAST(chg AS DECIMAL(20,5)))) OVER w AS before,
+    (open, high, low, close, volume, CAST(chg AS DECIMAL(20,5))) AS bar
+  FROM rows WHERE complete WINDOW w AS (PARTITION BY code, trade_date ORDER BY n)
+)
+SELECT run_id, count(*) AS delivered,
+  count(*) FILTER (WHERE complete AND before IS NULL) AS inserted,
+  count(*) FILTER (WHERE complete AND before IS NOT NULL AND before <> bar) AS replaced,
+  count(*) FILTER (WHERE complete AND before = bar) AS unchanged,
+  count(*) FILTER (WHERE NOT complete) AS dropped
+FROM rows LEFT JOIN changes USING (code, trade_date, n) GROUP BY run_id
+"""
+
+
+def load_price_lines(store: TableStore, name: str, path: str, delivery: str) -> DataFrame:
+    """Load a delivery of text lines into the stored prices ``name``; returns the stored bars.
+
+    Lines that fail their check go to ``<name>_quarantine`` as they came. Loading a delivery again
+    replaces its quarantined lines and changes no price.
+    """
+    lines = text_bars.read_bar_lines(store.spark, path)
+    bad = lines.where("not good").select("line", F.lit(delivery).alias("delivery"))
+    store.replace_partitions(f"{name}_quarantine", bad, ["delivery"], [delivery])
+    batch = text_bars.bars_of_lines(lines).withColumn("month", F.date_format("date", "yyyy-MM"))
+    months = batch.agg(F.collect_set("month")).first()[0]
+    store.merge(
+        name, lambda stored: last_per_key(added(stored, batch), ["code", "date"], text_bars.LINE_ORDER),
+        ["month"], months, sort_by=["code", "date"],
+    )
+    return store.read(name).select(*BAR_COLUMNS)
+
+
 def vendor_price_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily table of the feed's bars and, for days that it lacks, the scraped pages' bars."""
     src = Inputs(spark, data_dir)

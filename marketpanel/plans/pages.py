@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.operators.series import by_key, sma
+from marketpanel.operators.series import by_key, head_tail, sma
 from marketpanel.plans.common import Inputs
 from marketpanel.sources import pages
 
@@ -92,8 +91,7 @@ SELECT p.code, p.page_no, p.url, EXISTS (SELECT 1 FROM price_pages pp WHERE pp.u
 def page_chart_series(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The latest ``n`` scraped bars per code in date order, with 20- and 60-bar means taken after the cut."""
     bars = price_page_scrape(spark, data_dir)
-    newest = Window.partitionBy("code").orderBy(F.col("date").desc())
-    kept = bars.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= n).drop("_rank")
+    kept = head_tail(bars, n, last=True)
     w = by_key("code")
     return kept.select(
         "code", "date", "open", "high", "low", "close", "volume",

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.operators import custom, indicators as ind, rules
+from marketpanel.operators import custom, indicators as ind, rules, search, states
 from marketpanel.operators.series import by_key, sma, trailing_mean, trailing_sum, with_running_sums
 from marketpanel.plans.common import BARS_SQL, DEFAULT_DAY, Inputs, as_date, company_info_sql
 from marketpanel.plans.indicators import _RSI_PARTS, _RSI_SELECT
@@ -294,7 +294,7 @@ def rolling_mean(values: pd.Series, window: int) -> pd.Series:
 
 def custom_indicator(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
     """A user-supplied series function (here a rolling mean of close) applied per code in date order."""
-    return custom.apply_series_function(_bars(spark, data_dir), rolling_mean, ("close",), "value", (window,))
+    return custom.apply_series_function(_bars(spark, data_dir), rolling_mean, ("close",), "value", (window,), look_back=window - 1)
 
 
 def crossover_rule(bars: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
@@ -308,3 +308,26 @@ def custom_rule(spark: SparkSession, data_dir: str, fast: int = 5, slow: int = 2
     """A user-defined rule with parameters evaluated into positions, trades and a summary per code."""
     rule = custom.UserRule("crossover", crossover_rule, {"fast": fast, "slow": slow})
     return custom.evaluate_rule(_bars(spark, data_dir), rule)["summary"]
+
+
+def rule_parameter_search(
+    spark: SparkSession,
+    data_dir: str,
+    split_date: dt.date | str = "2022-01-01",
+    windows: tuple[int, ...] = (5, 20, 60, 120, 240),
+) -> DataFrame:
+    """Per code, the crossover of two averages that earned most before ``split_date``, and its later return."""
+    account = custom.UserRule("search", crossover_rule)
+    return search.search_averages(_bars(spark, data_dir), as_date(split_date), windows, account.cash, account.commission)
+
+
+def long_short_positions(spark: SparkSession, data_dir: str, warmup: int = 60) -> DataFrame:
+    """Positions of a reversal rule: long below RSI 30, short above 70, flat again at the 20-bar mean."""
+    bars = ind.bollinger(ind.rsi(_bars(spark, data_dir)))
+    bars = bars.withColumn("_number", F.row_number().over(by_key("code"))).where(F.col("_number") >= warmup)
+    moves = {
+        "flat": {"long": F.col("rsi_zero") < 30, "short": F.col("rsi_zero") > 70},
+        "long": {"flat": F.col("close") > F.col("mid")},
+        "short": {"flat": F.col("close") < F.col("mid")},
+    }
+    return states.positions(bars, ["flat", "long", "short"], moves)

@@ -308,3 +308,12 @@ judged AS (
 )
 SELECT * FROM (SELECT *, avg(return_pct) OVER (PARTITION BY as_of) AS market_return_pct FROM judged) WHERE leader IS NOT NULL
 """
+
+
+def leader_portfolio(spark: SparkSession, data_dir: str, index_code: str = "KRX_MAIN") -> DataFrame:
+    """Value per day of an account that holds the stocks led on the day before, beside an index."""
+    src = Inputs(spark, data_dir)
+    leaders = screens.daily_leaders(src.bars(), src.table("listing_snapshots"), src.agent(), src.table("market_cap"))
+    index = src.table("index_price").where(F.col("index_code") == index_code)
+    levels = index.select(F.col("trade_date").alias("date"), "close")
+    return screens.equal_parts(src.bars().select("code", "date", "close"), leaders, levels)

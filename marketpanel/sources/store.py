@@ -63,7 +63,7 @@ class TableStore:
         """Values of the table's partitions."""
         return sorted((self._pointer(name)[1] or {}).get("parts", {}))
 
-    def read(self, name: str, schema: T.StructType | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's live rows, or those of some ``partitions``; an empty ``schema`` frame without a table."""
         pointer = self._pointer(name)[1]
         if pointer is None and schema is None:

@@ -64,6 +64,13 @@ def format_dates(c: Column | str, fmt: str = "yyyyMMdd") -> Column:
     return F.date_format(F.col(c) if isinstance(c, str) else c, fmt)
 
 
+def whole(value: Column, name: str) -> Column:
+    """``value`` as a whole number; one with decimals fails the job, so none are lost unseen."""
+    number = value.cast("long")
+    broken = F.raise_error(F.concat(F.lit(f"{name} has decimals: "), value.cast("string")))
+    return F.when(value.isNull() | (value.cast("double") == number), number).otherwise(broken)
+
+
 def conform_bars(
     df: DataFrame,
     layout: BarLayout,
@@ -75,9 +82,10 @@ def conform_bars(
     cols = layout.columns
 
     def pick(name: str, kind: str) -> Column:
-        if name in cols:
-            return F.col(cols[name]).cast(kind)
-        return F.lit(None).cast(kind)
+        if name not in cols:
+            return F.lit(None).cast(kind)
+        value = F.col(cols[name])
+        return whole(value, cols[name]) if kind == "long" else value.cast(kind)
 
     if "code" in cols:
         code_col = F.col(cols["code"]).cast("string")

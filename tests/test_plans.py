@@ -8,10 +8,6 @@ import pytest
 
 from marketpanel.plans import indicators, market, pages, quality, rules, screens, series
 
-# The index correlation matrix fills each index's column along one shared date axis (one row per
-# calendar date, a few thousand rows whatever the data size), so its fill windows have no partition key.
-CALENDAR_ONE_SERIES = {"index_correlation_matrix"}
-
 READ_ONLY_JOBS = [
     screens.top_buy_power_daily, screens.market_buy_power, screens.investor_buy_streaks,
     market.sector_flow_daily, market.investor_flow_totals, market.market_breadth, market.return_quantiles_approx,
@@ -19,6 +15,7 @@ READ_ONLY_JOBS = [
     series.index_correlation_matrix, series.code_pair_correlation, series.relative_strength,
     indicators.macd, indicators.rsi, indicators.atr, indicators.bollinger_bands, indicators.wma, indicators.stochastic_slow,
     rules.signal_outcome, rules.bollinger_positions, rules.sma_positions, pages.page_chart_series,
+    series.code_correlation_matrix, rules.long_short_positions, rules.custom_indicator,
     quality.listing_changes, quality.late_bar_report, quality.bar_revision_audit,
 ]
 
@@ -48,8 +45,6 @@ def window_groups(line: str) -> int:
 def test_no_unpartitioned_window(spark, sf_small, job):
     plan = plan_of(job(spark, sf_small))
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
-    if job.__name__ in CALENDAR_ONE_SERIES:
-        return
     assert all(window_groups(line) == 3 for line in windows), windows
 
 
