@@ -3,16 +3,19 @@
 The parser keeps a stack of open elements and closes those that HTML lets authors leave open
 (paragraphs, list items, table cells and rows, the head). Scripts, styles, the head and elements
 hidden by attribute or inline style are left out, as are the parts of formulas and drawings that only
-describe or define something; all other text is kept. Blocks start new lines,
-paragraphs and headings stand apart, list items get bullets or numbers and an indent, and table
-columns are aligned. Null and empty pages give an empty text.
+describe or define something; all other text is kept, also visible parts of invisible elements. Blocks
+start new lines, paragraphs and headings stand apart, list items get bullets or their numbers and an
+indent, and table columns are aligned, cells that span rows or columns included. Marked sections that
+HTML doesn't know are comments, as in a browser. Null and empty pages give an empty text.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 from itertools import zip_longest
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +50,19 @@ SHIELDS = {"td", "th", "table", "li", "button", "caption"}
 WIDEST = 40
 
 
+class Cell(NamedTuple):
+    lines: list[str]
+    columns: int
+    rows: int
+
+
 class Box:
     """Lines of one flow of text; ``rows`` are a table's cells."""
 
     def __init__(self):
         self.lines: list[str] = []
         self.run: list[str] = []
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[Cell]] = []
         self.items = 0
 
     def end_line(self, keep_blanks: bool = False) -> None:
@@ -76,38 +85,69 @@ class Box:
         return lines
 
 
-def hides(style: str) -> bool:
-    """Whether an inline style hides its element; important declarations win over others, then later ones."""
+def declared(style: str) -> dict[str, str]:
+    """Values of an inline style; important declarations win over others, then later ones."""
     values = {}
     for declaration in sorted(style.lower().split(";"), key=lambda d: "!" in d):
         name, _, value = declaration.partition(":")
         if value := value.partition("!")[0].strip():
             values[name.strip()] = value
-    return values.get("display") == "none" or values.get("visibility") == "hidden"
+    return values
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Table rows with cells padded to their column's width, of at most WIDEST characters."""
-    widths: list[int] = []
+def number(value: str | None, usual: int) -> int:
+    """The whole number that an attribute starts with."""
+    found = re.match(r"\s*([-+]?\d{1,9})", value or "")
+    return int(found[1]) if found else usual
+
+
+def placed(rows: list[list[Cell]]) -> list[dict[int, Cell]]:
+    """Each row's cells by column; cells that reach down from rows above keep theirs."""
+    grid, reaching = [], []
     for row in rows:
-        for k, cell in enumerate(row):
-            width = min(WIDEST, max(map(len, cell), default=0))
-            if k == len(widths):
-                widths.append(width)
-            widths[k] = max(widths[k], width)
+        column, cells = 0, {}
+        here = [(first, last) for first, last, _ in reaching]
+        for cell in row:
+            while taken := next((last for first, last in here if first <= column < last), 0):
+                column = taken
+            cells[column] = cell
+            reaching.append((column, column + cell.columns, cell.rows))
+            column += cell.columns
+        reaching = [(first, last, left - 1) for first, last, left in reaching if left > 1]
+        grid.append(cells)
+    return grid
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """Table rows with cells padded to their column's width, of at most WIDEST characters."""
+    grid = placed(rows)
+    widths = dict.fromkeys(sorted({column for row in grid for column in row}), 0)
+    for row in grid:
+        for column, cell in row.items():
+            if cell.columns == 1:
+                widths[column] = max(widths[column], min(WIDEST, max(map(len, cell.lines), default=0)))
     lines = []
-    for row in rows:
-        for parts in zip_longest(*row, fillvalue=""):
-            lines.append("  ".join(part.ljust(width) for part, width in zip(parts, widths)).rstrip())
+    for row in grid:
+        texts, used, covered = [], [], 0
+        for column, width in widths.items():
+            if column < covered:  # by a cell that spans columns, which gets their width too
+                used[-1] += 2 + width
+            elif column <= max(row, default=-1):
+                texts.append(row[column].lines if column in row else [])
+                used.append(width)
+                covered = column + (row[column].columns if column in row else 1)
+        for parts in zip_longest(*texts, fillvalue=""):
+            lines.append("  ".join(part.ljust(width) for part, width in zip(parts, used)).rstrip())
     return [line for line in lines if line]
 
 
 class PageText(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, Box]] = []
+        self.open: list[tuple[str, bool, bool, Box, dict]] = []
         self.counts: Counter = Counter()
         self.hidden = 0
+        self.visible = True
         self.box = Box()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -118,23 +158,29 @@ class PageText(HTMLParser):
         if tag in BLOCK and tag != "br":
             self._close_first({"p"}, SHIELDS)
         named = dict(attrs)
+        style = declared(named.get("style") or "")
         unseen = any(self.counts[outer] and tag in parts for outer, parts in UNSEEN.items())
-        hidden = tag in HIDDEN or unseen or "hidden" in named or hides(named.get("style") or "")
+        hidden = tag in HIDDEN or unseen or "hidden" in named or style.get("display") == "none"
         if not self.hidden and not hidden and tag in BLOCK:
+            ended = "".join(self.box.run).strip()
             self.box.end_line(bool(self.counts["pre"]))
-            if tag in APART:
+            if tag in APART or (tag == "br" and not ended):
                 self.box.stand_apart()
         if tag in VOID:
             return
         if not self.hidden and self._placed_apart(tag):
             self.box.run.append(" ")
-        self.open.append((tag, hidden, self.box))
+        self.open.append((tag, hidden, self.visible, self.box, named))
         self.counts[tag] += 1
         self.hidden += hidden
+        self.visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"), self.visible)
+        if tag == "li" and "value" in named:
+            self.box.items = number(named["value"], self.box.items + 1) - 1
         if not self.hidden and tag in ("li", "td", "th", "table", "ul", "ol"):
             if tag in ("td", "th") and not self.box.rows:
                 self.box.rows.append([])
             self.box = Box()
+            self.box.items = number(named.get("start"), 1) - 1
         elif not self.hidden and tag == "tr":
             self.box.rows.append([])
 
@@ -149,12 +195,20 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
             self._close("head")
-        if not self.hidden:
+        if not self.hidden and self.visible:
             self.box.run.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section such as ``<![if x]>`` is a comment up to its first ``>``; within drawings and formulas CDATA is text."""
+        if self.rawdata.startswith("<![CDATA[", i) and (self.counts["svg"] or self.counts["math"]):
+            end = self.rawdata.find("]]>", i)
+            self.handle_data(self.rawdata[i + 9 : end if end >= 0 else None])
+            return end + 3 if end >= 0 else len(self.rawdata)
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def _close_first(self, tags: set, shields: set) -> None:
         if any(self.counts[t] for t in tags):
-            for tag, _, _ in reversed(self.open):
+            for tag, *_ in reversed(self.open):
                 if tag in tags:
                     self._close(tag)
                 if tag in tags or tag in shields:
@@ -165,24 +219,27 @@ class PageText(HTMLParser):
             pass
 
     def _close_last(self) -> str:
-        tag, hidden, outer = self.open.pop()
+        tag, hidden, visible, outer, named = self.open.pop()
         if not self.hidden:
-            self._finish(tag, outer)
+            self._finish(tag, outer, named)
         self.counts[tag] -= 1
         self.hidden -= hidden
+        self.visible = visible
         return tag
 
-    def _finish(self, tag: str, outer: Box) -> None:
+    def _finish(self, tag: str, outer: Box, named: dict) -> None:
         if tag not in BLOCK:
             return
         self.box.end_line(tag == "pre" or bool(self.counts["pre"]))
         if outer is not self.box:
             lines = self.box.contents()
             if tag in ("td", "th"):
-                outer.rows[-1].append(lines)
+                # HTML's own limits; a rowspan of 0 reaches to the end of the table
+                columns = min(max(number(named.get("colspan"), 1), 1), 1000)
+                outer.rows[-1].append(Cell(lines, columns, number(named.get("rowspan"), 1) or 65_534))
             elif tag == "li":
                 outer.items += 1
-                numbered = next((t for t, _, _ in reversed(self.open) if t in ("ul", "ol", "menu")), "ul") == "ol"
+                numbered = next((t for t, *_ in reversed(self.open) if t in ("ul", "ol", "menu")), "ul") == "ol"
                 mark = f"{outer.items}. " if numbered else "- "
                 outer.lines += [(mark if not k else " " * len(mark)) + line if line else "" for k, line in enumerate(lines)]
             else:
