@@ -7,17 +7,19 @@ end in it, parted by their first words, and a direct comparison confirms an occu
 
 Words are runs of digits, ASCII letters (A-Z lower-cased) and all non-ASCII characters.
 The benchmark is sent to the tasks in blocks of at most ``block_items`` items and each block
-searches all documents, so its size has no limit. Null texts have no words; repeated items
-count once; items without words never occur.
+searches all documents, so its size has no limit. Results are put together by row, whatever the
+number of blocks: rows of equal id stay apart, and so do rows without one. Null texts have no words;
+repeated items count once; items without words never occur.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -74,7 +76,7 @@ def build_searches(items: list[tuple], window: int) -> list[WuManber]:
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_items: int = 20_000) -> DataFrame:
     """``doc_id, n_words, hits, items``: word positions inside occurrences, and the items that occur.
 
-    Items without an id are searched for too and listed as an empty string.
+    ``full`` says whether a window of whole length occurs, and not only items that are shorter. Items without an id are searched for too and listed as an empty string.
     """
     spark = docs.sparkSession
     name = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
@@ -85,27 +87,34 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number)
         searches = spark.sparkContext.broadcast(build_searches([tuple(r) for r in block.toLocalIterator()], window))
         part = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-            _search(searches), "doc_id long, n_words long, hits array<int>, items array<string>"
-        )
+            _search(searches, window), "doc_id long, n_words long, hits array<int>, items array<string>, full boolean, row binary"
+        ).withColumn("block", F.lit(number))
         found = part if found is None else found.unionByName(part)
-    if blocks == 1:
-        return found
-    merged = {c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items")}
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged.values())
+    if blocks > 1:
+        # Copies of a row have the same results, so the copies of each block can be matched in any order.
+        copy = F.row_number().over(Window.partitionBy("doc_id", "row", "block").orderBy("n_words"))
+        merged = {c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items")}
+        found = found.withColumn("copy", copy).groupBy("doc_id", "row", "copy").agg(
+            F.max("n_words").alias("n_words"), *merged.values(), F.bool_or("full").alias("full")
+        )
+    return found.select("doc_id", "n_words", "hits", "items", "full")
 
 
-def _search(searches):
+def _search(searches, window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                words, hits, items = words_of(text), set(), set()
+                words, hits, items, full = words_of(text), set(), set(), False
                 for search in searches.value:
                     for start, named in search.search(words):
                         hits.update(range(start, start + search.length))
                         items |= named
-                rows.append((doc, len(words), sorted(hits), sorted(items)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "hits", "items"])
+                        full = full or search.length == window
+                row = hashlib.blake2b((text or "").encode("utf-8", "replace"), digest_size=16).digest()
+                rows.append((doc, len(words), sorted(hits), sorted(items), full, row))
+            out = pd.DataFrame(rows, columns=["doc_id", "n_words", "hits", "items", "full", "row"])
+            yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
     return run
 
@@ -125,7 +134,13 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without benchmark passages, with their columns."""
-    hit = find_passages(docs, benchmark).where(F.size("hits") > 0).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, short_share: float = 0.5) -> DataFrame:
+    """The documents without benchmark passages, with their columns.
+
+    An item of fewer words than a window says little by itself: such items count only where they make up
+    at least ``short_share`` of a document's words. Of rows with the same id all go if one holds a passage;
+    rows without an id stay.
+    """
+    found = find_passages(docs, benchmark, window)
+    hit = found.where(F.col("full") | ((F.size("hits") > 0) & (F.size("hits") >= short_share * F.col("n_words"))))
+    return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(docs.columns)

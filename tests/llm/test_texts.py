@@ -37,9 +37,9 @@ def test_passages_match_brute_force(spark, docs, documents, no_docs, block_items
     items = [(k, " ".join(t.split()[2:17]).upper() if k % 2 else t[:40]) for k, t in enumerate(texts[::9])]
     items += [(90, None), (91, "..."), (92, "ka"), (92, "ka"), (93, "ka, ka!")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    want = {}
+    want, unspoiled = {}, set()
     for doc, text, *_ in documents:
-        words, hits, found = words_of(text), set(), set()
+        words, hits, found, full = words_of(text), set(), set(), False
         for item, wanted in items:
             wanted = words_of(wanted)
             size = min(10, len(wanted))
@@ -48,15 +48,28 @@ def test_passages_match_brute_force(spark, docs, documents, no_docs, block_items
                 if tuple(words[i : i + size]) in windows:
                     hits |= set(range(i, i + size))
                     found.add(str(item))
+                    full |= size == 10
         want[doc] = (len(words), sorted(hits), sorted(found))
+        if not full and (not hits or 2 * len(hits) < len(words)):
+            unspoiled.add(doc)
     got = find_passages(docs, benchmark, block_items=block_items).collect()
     assert {r.doc_id: (r.n_words, sorted(r.hits), sorted(r["items"])) for r in got} == want
     clean = drop_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {d for d, w in want.items() if not w[1]}
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == unspoiled
+    assert {d for d, w in want.items() if not w[1]} < unspoiled < set(want)
     assert find_passages(no_docs, benchmark).count() == 0
     assert find_passages(docs, benchmark.limit(0)).where("n_words > 0 and size(hits) > 0").count() == 0
 
 
+def test_blocks_of_items_keep_rows_apart(spark):
+    """Rows without an id or with the same one have results of their own, for any number of blocks."""
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame([(None, "a b x"), (None, "c d"), (None, None), (7, "a b"), (7, "c d"), (7, "c d")], schema)
+    items = spark.createDataFrame([("p", "a b"), ("q", "c d"), ("r", "b x"), ("s", "x y")], "item_id string, text string")
+    rows = lambda size: sorted(str((r.doc_id, r.n_words, sorted(r.hits), sorted(r["items"]))) for r in find_passages(docs, items, block_items=size).collect())
+    assert rows(1) == rows(2) == rows(100) and len(rows(1)) == 6
+
+
 def test_targets_fill_up_to_their_limits(spark):
     sizes = {"a": 10, "b": 400, "c": 1000, "d": 3, "e": 0, None: 70}
     got = source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
@@ -175,6 +188,15 @@ def test_token_totals_follow_signed_batches(spark, docs, no_docs):
     assert as_dict() == first
 
 
+def test_an_empty_batch_clears_totals_under_any_name(spark, docs, no_docs):
+    totals = TokenTotals(spark, scratch_folder(spark, "test"))
+    for name in ("2024-01-01 10:00", "a/b=c%25 d", "é"):
+        totals.commit(name, docs, RANKS)
+        assert totals.totals().count() > 0
+        totals.commit(name, no_docs, RANKS)
+        assert totals.totals().count() == 0
+
+
 def test_licences(spark, no_docs):
     mit = TEXTS["MIT"]
     rows = [
@@ -247,3 +269,24 @@ def test_page_text(spark):
     assert page_text(f"<p>So {formula} holds<p>{drawing}<desc>end</desc>") == "So a b=2 holds\n\nNorth Southend"
     pages = spark.createDataFrame([(1, PAGE, "x"), (2, None, "y")], "page_id long, html string, text string")
     assert [r.text[:3] for r in extract_text(pages).orderBy("page_id").collect()] == ["Top", ""]
+
+
+def test_page_layout_of_spans_numbers_and_breaks():
+    table = "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>wide cell<td>f<tr><td>g</table>"
+    assert page_text(table).split("\n") == ["a  b  c", "   d  e", "wide cell  f", "g"]
+    assert page_text("<ol start=4><li>x<li value=9>y<li>z</ol>").split("\n") == ["4. x", "9. y", "10. z"]
+    assert page_text("a<br>b<br><br>c") == "a\nb\n\nc"
+    assert page_text('<div style="visibility:hidden">no<b style="visibility: visible">yes<i>too</i></b>no</div>') == "yestoo"
+    assert page_text('<div style="display:none">no<b style="visibility: visible">no</b></div>') == ""
+
+
+def test_any_markup_is_read():
+    """Sections unknown to HTML are comments, and no random mix of markup raises an error."""
+    for section in ("<![foo[bar]]>", "<![ foo]>", "<![*]>", "<![if IE]>", "<![endif]-->", "<![CDATA[no]]>", "<!>", "<!ELEMENT x>"):
+        assert page_text(f"<p>a {section}b").replace("-->", "") == "a b", section
+    assert page_text("<svg><text><![CDATA[a <b]]></text></svg>") == "a <b"
+    parts = ["<", ">", "<!", "<![", "[", "]]>", "--", "<!--", "&", "&#", "&#x110000;", "&amp", "/", "</", "=", '"', "'", "td", "table", "tr", "li", "ol",
+             "<td rowspan=0 colspan=-1>", "<td colspan=99999>", "<table>", "<tr>", "</table>", "<pre>", "<br>", "<p>", "script", "<script>", "CDATA[", "?", " ", "\n", "\0", "é", "x"]
+    rng = np.random.default_rng(6)
+    for _ in range(4000):
+        assert isinstance(page_text("".join(rng.choice(parts, rng.integers(1, 30)))), str)
