@@ -7,7 +7,8 @@ is turned into a probability on labelled rows the fit has not seen.
 
 The fit uses at most ``sample_rows`` labelled documents, chosen by a hash of their id; scoring
 runs over all documents and whole texts. Null and empty texts carry only the constant feature
-and get a score like any other. Without labels of both kinds every score is 1.
+and get a score like any other. With labels of one kind only, every score is that of the kind,
+and without any it is 1. Labels without a document, and those without an id or a value, don't count.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 BITS = 16
 SIZE = 1 << BITS
 CONSTANT, REPEATS = 0, (1, 2, 3)
+DRAWS = 4096
 
 
 def features(text: str | None) -> np.ndarray:
@@ -101,25 +103,45 @@ def calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def packed(found: np.ndarray) -> bytes:
+    """Feature numbers as a list or, from 4096 on, as one bit each: at most 8 kB."""
+    if len(found) < SIZE // 16:
+        return found.astype(np.uint16).tobytes()
+    present = np.zeros(SIZE, bool)
+    present[found] = True
+    return np.packbits(present).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    if len(data) < SIZE // 8:
+        return np.frombuffer(data, np.uint16).astype(np.int64)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8)))
+
+
 def _featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame(
             {
                 "doc_id": batch["doc_id"],
                 "good": batch["good"],
-                "found": [features(t).astype(np.uint16).tobytes() for t in batch["text"]],
+                "found": [packed(features(t)) for t in batch["text"]],
             }
         )
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> QualityModel:
-    """Fit on at most ``sample_rows`` rows of ``labels(doc_id, quality)`` that have a document."""
-    chosen = (
+    """Fit on at most ``sample_rows`` rows of ``labels(doc_id, quality)`` that have a document.
+
+    Rows are taken by a hash of their id, up to a limit that follows from counts of the hashes.
+    """
+    labelled = (
         labels.where("doc_id is not null and quality is not null")
-        .select("doc_id", (F.col("quality") > 0).alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
+        .select("doc_id", (F.col("quality") > 0).alias("good"), F.pmod(F.xxhash64("doc_id"), F.lit(DRAWS)).alias("draw"))
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
+    counts = dict(map(tuple, labelled.groupBy("draw").count().collect()))  # DRAWS rows at most
+    upto = np.cumsum([counts.get(draw, 0) for draw in range(DRAWS)])
+    chosen = labelled.where(F.col("draw") < int(np.searchsorted(upto, sample_rows, side="right"))).drop("draw")
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")  # no more than sample_rows rows of two numbers
@@ -129,8 +151,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -
     )
     good = rows["good"].to_numpy(bool)
     if len(set(good)) < 2:
-        return QualityModel(np.zeros(SIZE), 0.0, 500.0)
-    found = [np.frombuffer(x, np.uint16).astype(np.int64) for x in rows["found"]]
+        return QualityModel(np.zeros(SIZE), 0.0, 500.0 if good.all() else -500.0)
+    found = [unpacked(x) for x in rows["found"]]
     unseen = np.arange(len(found)) % 5 == 4
     if len(set(good[unseen])) < 2 or len(set(good[~unseen])) < 2:
         unseen = np.ones(len(found), bool)
