@@ -9,11 +9,12 @@ how much text is new. A text's score is the log of its probability over all segm
 languages, with an end after the last word. Its own language isn't looked at. Beside it stands a
 plain word model with half a count added to each word.
 
-Words are counted over all documents. Tasks get the pieces' weights and the ``FREQUENT`` most
-frequent words, both of fixed size; the other words reach their counts through a join.
+Words are counted over all documents. Tasks get the pieces' weights and at most ``FREQUENT`` of the most
+frequent words, both of bounded size; the other words reach their counts through a join.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. Null and empty
 texts consist of the end alone. Without training documents the pieces keep their first weights.
+Rows with the same id, or without one, have scores of their own.
 """
 
 from __future__ import annotations
@@ -96,6 +97,19 @@ def fit_pieces(words: DataFrame, pieces: list[str], first: np.ndarray, rounds: i
     return weights
 
 
+def frequent_from(words: DataFrame, most: int) -> int:
+    """The count from which on there are at most ``most`` words, by counts of words per eighth of a doubling."""
+    step = F.floor(F.log2("times") * 8).alias("step")
+    steps = sorted(words.groupBy(step).agg(F.count("*"), F.min("times"), F.max("times")).collect(), reverse=True)
+    least, taken = 1, 0
+    for _, count, low, high in steps:
+        taken += count
+        if taken > most:
+            return high + 1
+        least = low
+    return least
+
+
 def score_texts(docs: DataFrame, vocabulary: str, rounds: int = 3) -> DataFrame:
     """Scores of ``docs(doc_id, text, lang, held_out)``, learning from the rows that aren't held out.
 
@@ -146,8 +160,7 @@ def score_texts(docs: DataFrame, vocabulary: str, rounds: int = 3) -> DataFrame:
 
     columns = "".join(f", {c} double" for c in scores)
     scored = keep_table(counts.mapInPandas(weigh, f"word string, seen long, times long{columns}"), f"{folder}/words")
-    top = scored.orderBy(F.desc("times"), "word").limit(FREQUENT)
-    frequent = keep_table(top, f"{folder}/frequent").toPandas()
+    frequent = scored.where(F.col("times") >= frequent_from(scored, FREQUENT)).toPandas()
     known = spark.sparkContext.broadcast(
         (
             {w.encode(): k for k, w in enumerate(frequent["word"])},
@@ -171,13 +184,13 @@ def score_texts(docs: DataFrame, vocabulary: str, rounds: int = 3) -> DataFrame:
         docs.select("doc_id", "held_out", "text").mapInPandas(
             sum_frequent,
             f"doc_id long, held_out boolean, n_tokens long, known double, base double{columns}, rare array<string>",
-        ),
+        ).withColumn("row", F.monotonically_increasing_id()),
         f"{folder}/documents",
     )
     rare = (
-        partial.select("doc_id", F.explode("rare").alias("word"))
+        partial.select("row", F.explode("rare").alias("word"))
         .join(scored, "word")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(
             F.count_if(F.col("seen") > 0).alias("rare_known"),
             F.sum(F.log10(F.col("seen") + 0.5)).alias("rare_base"),
@@ -194,7 +207,7 @@ def score_texts(docs: DataFrame, vocabulary: str, rounds: int = 3) -> DataFrame:
     rest = F.aggregate("paths", F.lit(0.0), lambda total, path: total + F.pow(F.lit(10.0), path - best))
     learned_base = float(np.log10(texts.sum() + 0.5))
     return (
-        partial.join(rare, "doc_id", "left")
+        partial.join(rare, "row", "left")
         .withColumn("paths", paths)
         .select(
             "doc_id",
