@@ -6,11 +6,13 @@ import itertools
 import math
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketpanel.llm import quality
 from marketpanel.llm.decontamination import drop_contaminated, find_passages
 from marketpanel.llm.html_text import extract_text, page_text
 from marketpanel.llm.language_model import score_texts
@@ -118,9 +120,22 @@ def test_quality_on_rows_not_fitted(spark, no_docs):
     held_out = [(r.score >= 0.7) == (r.doc_id % 3 != 0) for r in scored if r.doc_id % 5 == 0 and r.doc_id < 600]
     assert np.mean(held_out) > 0.95
     assert keep_good(docs, labels.limit(0)).count() == len(rows)
+    assert keep_good(docs, labels.where("quality = 0")).count() == 0
+    assert keep_good(docs, labels.where("quality = 1")).count() == len(rows)
     assert keep_good(no_docs, labels).count() == 0
 
 
+def test_labels_without_documents_take_no_place(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(quality, "log_count_ratios", lambda rows, good: taken.append(len(rows)) or np.zeros(quality.SIZE))
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40_000)], "doc_id long, quality int")
+    fit_quality(docs, labels, sample_rows=200)
+    assert 140 <= taken[0] / 0.8 <= 200
+    for found in (np.arange(4095), np.arange(0, quality.SIZE, 3), np.arange(0)):
+        assert quality.unpacked(quality.packed(found)).tolist() == found.tolist()
+
+
 def test_lattice_sums_all_segmentations():
     pieces = [WORD_START, WORD_START + "a", "a", "b", "ab", "ba", "bab", WORD_START + "ab"]
     weights = np.log(np.random.default_rng(1).dirichlet(np.ones(len(pieces) + 4)))
@@ -157,7 +172,12 @@ def test_lattice_sums_all_segmentations():
 
 def test_text_scores(docs, documents, no_docs, monkeypatch):
     monkeypatch.setattr("marketpanel.llm.language_model.FREQUENT", 12)
-    rows = score_texts(docs.withColumn("held_out", F.col("doc_id") % 4 == 1), PIECES, rounds=1).collect()
+    held_out = docs.withColumn("held_out", F.col("doc_id") % 4 == 1)
+    rows = score_texts(held_out, PIECES, rounds=1).collect()
+    apart = {r.doc_id: r.n_known for r in rows}
+    copies = held_out.unionByName(held_out.where("held_out")).withColumn("doc_id", F.when(F.col("doc_id") != 2, F.col("doc_id")))
+    again = score_texts(copies, PIECES, rounds=1).collect()
+    assert len(again) == copies.count() and all(r.n_known == apart[2 if r.doc_id is None else r.doc_id] for r in again)
     tokens = {d: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [0] for d, t, *_ in documents}
     seen = [w for d, ws in tokens.items() if d % 4 != 1 for w in ws]
     counts = {w: seen.count(w) for w in set(itertools.chain(*tokens.values()))}
@@ -249,6 +269,15 @@ package some.body;"""
     } | {None: set()}
 
 
+def test_long_licences_are_whole_at_any_width(spark):
+    full = {k: text for k, text in known_texts() if len(text) > 5000}
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in re.split(r"\n\s*\n", text))
+    docs = [(f"{k} {width}", wrap(text, width)) for k, text in full.items() for width in (60, 100, 1_000_000)]
+    found = find_licences(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    assert len(full) >= 7
+    assert sorted((r.doc_id, r.licence, r.whole) for r in found) == sorted((name, name.split()[0], True) for name, _ in docs)
+
+
 PAGE = """<!DOCTYPE html><head><title>t</title><style>p{}</style><body>Top <b>bold</b>  text<p>One<p>Two<br>three
 <ul><li>a<li>b<ol><li>x<li>y</ol></ul><div hidden>no</div><span style="display: none">no</span><script>no()</script>
 <table><tr><th>name<th>n<tr><td>long name<td>1<tr><td>b<td>22</table>&amp; end"""
