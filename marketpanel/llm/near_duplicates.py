@@ -6,10 +6,13 @@ differ in at most 23 values have a chunk with at most one error, so each chunk i
 six times, once with each of its values left out, and such a pair always meets under one of
 the 72 keys. At a similarity of 0.8 a pair shares no key with a probability under 3e-6.
 
-Documents that share a key form a family (linked through the smallest id of each key, so a
-key with n documents gives n - 1 links, not n * n). Inside families every pair is compared
-on its full shingle sets. A large family is cut into blocks and each pair of blocks is a
-task of its own, so no task holds more than two blocks and no pair is skipped.
+Keys that the same documents share are searched once. Documents that share a key are compared by
+signature, and those that differ in at most 34 values are candidates (a pair at a similarity of 0.8
+differs in more with a probability under 2e-7). Candidates form families, and within a family
+candidates are confirmed on their full shingle sets. Both steps look for enough pairs to connect a
+group, not for all: a document that is connected already is not compared again, so a group of n
+copies takes about n comparisons. A large group is cut into blocks and each pair of blocks is a
+task of its own, so no task holds more than two blocks and no link is lost.
 
 Tables that grow with the documents are joined by sort and merge at every size, never broadcast.
 
@@ -21,7 +24,7 @@ empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,7 +36,8 @@ from marketpanel.llm.components import connected_components
 from marketpanel.session import keep_table, scratch_folder
 
 CHUNKS, CHUNK = 12, 6
-BLOCK_SHINGLES = 150_000
+DISTANCE = 34
+BLOCK_SHINGLES, BLOCK_SIGNATURES = 150_000, 8192
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIXERS = _random.integers(0, 2**63, (CHUNKS, CHUNK), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,6 +86,7 @@ def _sign(words: int):
                         "doc_id": part["doc_id"].to_numpy(),
                         "n_shingles": [len(s) for s in sets],
                         "set_digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
+                        "signature": [row.tobytes() for row in signed.astype(np.uint16)],
                         "keys": list(index_keys(signed).view(np.int64)),
                     }
                 )
@@ -89,52 +94,97 @@ def _sign(words: int):
     return run
 
 
-def links_within(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, threshold: int) -> Iterator[tuple]:
-    """Pairs (i, j), i from ``first`` and j from ``second``, with 100 * common >= threshold * union."""
+def spanning_pairs(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs that connect all of ``count`` items that links connect; ``near(i, others)`` tells i's links."""
+    left = np.arange(count)
+    while len(left):
+        waiting, left = [left[0]], left[1:]
+        while waiting and len(left):
+            i = waiting.pop()
+            found = near(i, left)
+            waiting.extend(left[found])
+            yield from ((i, j) for j in left[found])
+            left = left[~found]
+
+
+def _signatures(stored: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(stored), np.uint16).reshape(-1, CHUNKS * CHUNK)
+
+
+def _close(signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(signatures != others, axis=1) <= DISTANCE
+
+
+def _candidates(group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of close signatures that connect all close documents of each key."""
+    group = group.sort_values("group", kind="stable")
+    keys, ids, signatures = group["group"].to_numpy(), group["id"].to_numpy(), _signatures(group["signature"])
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sizes = np.diff(np.append(starts, len(keys)))
+    first = np.repeat(starts, sizes)
+    close = _close(signatures, signatures[first])
+    found = [np.stack([ids[first], ids], axis=1)[close & (first != np.arange(len(ids)))]]
+    # where the first document isn't close to all, others may still be close to each other
+    for k in np.flatnonzero((np.add.reduceat(close, starts, dtype=np.int64) < sizes) & (sizes > 2)):
+        own, own_ids = (x[starts[k] : starts[k] + sizes[k]] for x in (signatures, ids))
+        pairs = list(spanning_pairs(len(own), lambda i, others: _close(own[others], own[i])))
+        found.append(own_ids[np.array(pairs, np.int64).reshape(-1, 2)])
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def confirmed_pairs(sets: list[np.ndarray], signatures: np.ndarray, threshold: int) -> Iterator[tuple[int, int]]:
+    """Pairs with 100 * common >= threshold * union that connect all such documents with close signatures."""
     sizes = np.array([len(s) for s in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    spans = [flat[a : a + n] for a, n in zip(starts, sizes)]
-    other = np.concatenate([spans[j] for j in second])
-    cuts = np.concatenate([[0], np.cumsum(sizes[second])[:-1]])
+    spans = np.split(flat, np.cumsum(sizes)[:-1])
     marked = np.zeros(flat.max() + 1, np.int32)
-    for i in first:
-        marked[spans[i]] = 1
-        common = np.add.reduceat(marked[other], cuts)
-        marked[spans[i]] = 0
-        near = 100 * common >= threshold * (sizes[i] + sizes[second] - common)
-        for j in second[near]:
-            if i != j:
-                yield i, j
 
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        found = _close(signatures[others], signatures[i])
+        close = others[found]
+        if len(close):
+            marked[spans[i]] = 1
+            cuts = np.cumsum(sizes[close]) - sizes[close]
+            common = np.add.reduceat(marked[np.concatenate([spans[j] for j in close])], cuts)
+            marked[spans[i]] = 0
+            found[found] = 100 * common >= threshold * (sizes[i] + sizes[close] - common)
+        return found
 
-def _compare(words: int, threshold: int):
-    def root(parent: dict, x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
+    return spanning_pairs(len(sets), near)
 
+
+def _compare(words: int, threshold: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, family in group.groupby("family", sort=False):
-            ids, side = family["doc_id"].to_numpy(), family["side"].to_numpy()
+        for _, family in group.groupby("group", sort=False):
+            ids = family["id"].to_numpy()
             sets = [shingle_set(t, words) for t in family["text"]]
-            first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-            if not len(second):
-                second = first
-            if not len(first):
-                continue
-            parent = {k: k for k in range(len(ids))}
-            for i, j in links_within(sets, first, second, threshold):
-                a, b = root(parent, i), root(parent, j)
-                if a != b:
-                    parent[a] = b
-                    found.append((ids[i], ids[j]))
+            found += [(ids[i], ids[j]) for i, j in confirmed_pairs(sets, _signatures(family["signature"]), threshold)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return run
 
 
+def _in_blocks(members: DataFrame, total: int, block: int) -> DataFrame:
+    """Tasks for ``members(id, group, size, ...)``: small groups share a task, large ones have one for each two blocks.
+
+    ``size`` is the size of the whole group, ``total`` that of all groups, ``block`` that of a block.
+    """
+    blocks = F.ceil(F.col("size") / block).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    shared_task = F.pmod(F.xxhash64("group"), F.lit(total // block + 1))
+    return (
+        members.withColumn("blocks", blocks)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("blocks = 1 or own != other")
+        .withColumn("task", F.when(F.col("blocks") > 1, F.xxhash64("group")).otherwise(shared_task))
+        .withColumn("low", F.least("own", "other"))
+        .withColumn("high", F.greatest("own", "other"))
+        .drop("size", "blocks", "own", "other")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
     """Each document's component of links with a similarity of ``threshold`` percent or more.
 
@@ -144,7 +194,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     folder = scratch_folder(spark, "near-duplicates")
     signed = keep_table(
         docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-            _sign(words), "doc_id long, n_shingles long, set_digest binary, keys array<long>"
+            _sign(words), "doc_id long, n_shingles long, set_digest binary, signature binary, keys array<long>"
         ),
         f"{folder}/signatures",
     )
@@ -154,14 +204,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     )
     # one row of each class carries the class into the index
     leaders = worded.join(classes.hint("merge"), (signed.doc_id == classes.class_id), "left_semi")
-    indexed = leaders.select("doc_id", F.explode("keys").alias("key"))
-    shared = keep_table(
-        indexed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"),
-        f"{folder}/shared_keys",
-    )
-    meeting = passing(indexed, "key", shared.select("key"), f"{folder}/key_filter")
-    stars = meeting.join(shared.hint("merge"), "key").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    families = connected_components(stars.distinct(), f"{folder}/families")
+    families = connected_components(_close_pairs(leaders, folder), f"{folder}/families")
     links = _links(docs, signed, families, words, threshold, folder)
     merged = connected_components(links, f"{folder}/links")
     labelled = classes.join(merged.withColumnRenamed("id", "class_id"), "class_id", "left").select(
@@ -169,7 +212,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     )
     labels = keep_table(labelled, f"{folder}/labels")
     return (
-        signed.drop("keys")
+        signed.drop("keys", "signature")
         .withColumn("set_digest", F.when(F.col("n_shingles") > 0, F.col("set_digest")))
         .join(labels, "set_digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -177,40 +220,36 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     )
 
 
+def _close_pairs(leaders: DataFrame, folder: str) -> DataFrame:
+    """Pairs that share a key and have close signatures, enough of them to connect each family."""
+    indexed = leaders.select(F.col("doc_id").alias("id"), "signature", F.explode("keys").alias("group"))
+    shared = (
+        indexed.groupBy("group")
+        .agg(F.count("*").alias("size"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        .where("size > 1")
+    )
+    # keys with the same members lead to the same pairs
+    keys = keep_table(shared.groupBy("size", "least", "members").agg(F.min("group").alias("group")).select("group", "size"), f"{folder}/keys")
+    total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    meeting = passing(indexed, "group", keys.select("group"), f"{folder}/key_filter").join(keys.hint("merge"), "group")
+    pairs = _in_blocks(meeting, total, BLOCK_SIGNATURES).groupBy("task", "low", "high").applyInPandas(_candidates, "a long, b long")
+    return pairs.distinct()
+
+
 def _links(docs, signed, families, words, threshold, folder) -> DataFrame:
     """Links confirmed on full shingle sets, enough of them to connect each component."""
     members = keep_table(
-        families.withColumnRenamed("component", "family")
-        .join(signed.select(F.col("doc_id").alias("id"), "n_shingles"), "id"),
+        families.withColumnRenamed("component", "group")
+        .join(signed.select(F.col("doc_id").alias("id"), "n_shingles", "signature"), "id"),
         f"{folder}/members",
     )
-    sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("size"))
+    sizes = members.groupBy("group").agg(F.sum("n_shingles").alias("size"))
     total = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    groups = total // BLOCK_SHINGLES + 1
-    blocks = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Block i meets every block: as the first side of pairs (i, j >= i), as the second of (j < i, i).
-    placed = (
-        members.join(sizes, "family")
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("id").alias("doc_id"),
-            "family",
-            F.when(F.col("blocks") > 1, F.xxhash64("family"))
-            .otherwise(F.pmod(F.xxhash64("family"), F.lit(groups)))
-            .alias("task"),
-            F.least("own", "other").alias("low"),
-            F.greatest("own", "other").alias("high"),
-            (F.col("own") > F.col("other")).cast("int").alias("side"),
-        )
-    )
     texts = passing(
-        docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("id"), f"{folder}/member_filter"
+        docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id", members.select("id"), f"{folder}/member_filter"
     )
     return (
-        placed.hint("merge").join(texts, "doc_id")
+        _in_blocks(members.join(sizes, "group"), total, BLOCK_SHINGLES).hint("merge").join(texts, "id")
         .groupBy("task", "low", "high")
         .applyInPandas(_compare(words, threshold), "a long, b long")
     )

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.llm.components import connected_components
 from marketpanel.llm.exact_duplicates import exact_duplicates
-from marketpanel.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from marketpanel.llm.near_duplicates import drop_near_duplicates, near_duplicates, spanning_pairs
 from marketpanel.llm.repeated_lines import LineIndex, drop_repeated_lines
 from marketpanel.session import scratch_folder
 
@@ -69,9 +71,31 @@ def test_near_duplicates(docs, documents, no_docs, size):
 def test_large_families_are_compared_in_blocks(docs, monkeypatch):
     whole = {tuple(r) for r in near_duplicates(docs, 2).collect()}
     monkeypatch.setattr("marketpanel.llm.near_duplicates.BLOCK_SHINGLES", 60)
+    monkeypatch.setattr("marketpanel.llm.near_duplicates.BLOCK_SIGNATURES", 2)
     assert {tuple(r) for r in near_duplicates(docs, 2).collect()} == whole
 
 
+def test_connected_documents_are_not_compared_again():
+    tried = []
+
+    def near(linked):
+        def run(i, others):
+            tried.append(len(others))
+            return np.array([linked(i, j) for j in others], bool)
+
+        return run
+
+    copies = list(spanning_pairs(500, near(lambda i, j: True)))
+    assert copies == [(0, j) for j in range(1, 500)] and sum(tried) == 499
+    assert not list(spanning_pairs(50, near(lambda i, j: False)))
+    rng = random.Random(3)
+    links = {frozenset(rng.sample(range(80), 2)) for _ in range(60)}
+    found = list(spanning_pairs(80, near(lambda i, j: frozenset((i, j)) in links)))
+    assert all(frozenset(pair) in links for pair in found)
+    sets = lambda pairs: components({k: {frozenset(p) for p in pairs if k in p} or {k} for k in range(80)}, 0)
+    assert sets(found) == sets(links)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {tuple(r) for r in connected_components(links, scratch_folder(spark, "test")).collect()}
