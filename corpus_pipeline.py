@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``, works on all documents that the stage before it
 kept, and returns them with the columns of ``documents``; ``run`` writes every stage's result as
-a Parquet table and reads it back, so a failed run resumes from complete tables only.
+a Parquet table and reads it back, so lost executors never cost the work of finished stages. Each
+call takes a new folder and starts from ``documents``.
 """
 
 from __future__ import annotations
