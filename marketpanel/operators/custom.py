@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators import rules
 from marketpanel.operators.series import by_key
+from marketpanel.session import keep_table, scratch_folder
 from marketpanel.sources.vendor import cast_ohlcv
 
 
@@ -79,7 +80,8 @@ def evaluate_rule(bars: DataFrame, rule: UserRule, size_price: Column | None = N
     preset = rules.Preset(rule.name, rule.cash, rule.commission, "long_only", rule.fixed_size)
     price = size_price if size_price is not None else F.col("close").cast("double")
     orders = rules.candidate_orders(marked, entry, exit_, preset, price)
-    ledger = rules.trade_ledger(orders, preset)
+    # stored once, as the curve and the summary read it too
+    ledger = keep_table(rules.trade_ledger(orders, preset), f"{scratch_folder(bars.sparkSession, 'rule')}/ledger")
     curve = rules.equity_curve(bars, ledger, preset)
     summary = rules.strategy_summary(curve, ledger, preset)
     return {"positions": positions, "ledger": ledger, "equity": curve, "summary": summary}
