@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpanel.llm.bit_filters import passing
@@ -117,7 +117,7 @@ def _close(signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _candidates(group: pd.DataFrame) -> pd.DataFrame:
     """Pairs of close signatures that connect all close documents of each key."""
-    group = group.sort_values("group", kind="stable")
+    group = group.sort_values(["group", "id"])
     keys, ids, signatures = group["group"].to_numpy(), group["id"].to_numpy(), _signatures(group["signature"])
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     sizes = np.diff(np.append(starts, len(keys)))
@@ -233,7 +233,10 @@ def _close_pairs(leaders: DataFrame, folder: str) -> DataFrame:
     total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     meeting = passing(indexed, "group", keys.select("group"), f"{folder}/key_filter").join(keys.hint("merge"), "group")
     pairs = _in_blocks(meeting, total, BLOCK_SIGNATURES).groupBy("task", "low", "high").applyInPandas(_candidates, "a long, b long")
-    return pairs.distinct()
+    # a document found by several others is linked with the least one, and those with each other: about one link each
+    found = pairs.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
+    before = F.lag("low").over(Window.partitionBy("high").orderBy("low"))
+    return found.select(F.coalesce(before, "high").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _links(docs, signed, families, words, threshold, folder) -> DataFrame:

@@ -75,6 +75,26 @@ def test_large_families_are_compared_in_blocks(docs, monkeypatch):
     assert {tuple(r) for r in near_duplicates(docs, 2).collect()} == whole
 
 
+def test_near_copies_take_about_one_link_each(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = []
+    for doc in range(400):  # copies of one text, made up for the test, with three words changed in each
+        words = [f"w{k}" for k in range(300)]
+        for k in rng.sample(range(300), 3):
+            words[k] = f"x{rng.random()}"
+        rows.append((doc, " ".join(words)))
+    counts = []
+
+    def counted(links, folder):
+        counts.append(links.count())
+        return connected_components(links, folder)
+
+    monkeypatch.setattr("marketpanel.llm.near_duplicates.connected_components", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert len(counts) == 2 and max(counts) < 2 * len(rows)
+
+
 def test_connected_documents_are_not_compared_again():
     tried = []
 
