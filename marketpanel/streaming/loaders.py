@@ -25,13 +25,17 @@ def landed_files(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}*.parquet"
 
 
-def landed_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the landed files of one table, read with its declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def landed_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the landed files of one table, read with its declared schema.
+
+    A micro-batch takes all files that have landed since the last one, or up to ``files_per_batch``.
+    Each merge writes the months it touches anew, and most files touch many, so a backlog taken
+    file by file would write the table once per file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
@@ -48,23 +52,23 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str)
         raise RuntimeError(str(query.exception()))
 
 
-def stream_price_feed(spark: SparkSession, source: str, store: TableStore) -> None:
+def stream_price_feed(spark: SparkSession, source: str, store: TableStore, files_per_batch: int | None = None) -> None:
     def upsert(batch: DataFrame, _epoch: int) -> None:
         merge_rows(store, PRICES, batch)
 
     restore_for_stream(store, PRICES, source)
-    stream = landed_stream(spark, source, "price_feed")
+    stream = landed_stream(spark, source, "price_feed", files_per_batch)
     run_until_caught_up(stream, upsert, f"{store.root}/_streams/price_feed", "price_feed_upsert")
 
 
-def stream_investor_flows(spark: SparkSession, source: str, store: TableStore) -> None:
+def stream_investor_flows(spark: SparkSession, source: str, store: TableStore, files_per_batch: int | None = None) -> None:
     def upsert(batch: DataFrame, _epoch: int) -> None:
         rebuild_agent(store, merge_rows(store, FLOWS, batch))
 
     restored = restore_for_stream(store, FLOWS, source)
     if restored:
         rebuild_agent(store, restored)
-    stream = landed_stream(spark, source, "investor_flows")
+    stream = landed_stream(spark, source, "investor_flows", files_per_batch)
     run_until_caught_up(stream, upsert, f"{store.root}/_streams/investor_flows", "investor_flow_pivot")
 
 

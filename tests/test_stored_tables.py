@@ -49,6 +49,26 @@ def test_files_streamed_one_by_one_equal_one_load(spark, sf_small, tmp_path, fre
     assert same(streamed, Inputs(spark, sf_small).bars())
 
 
+@pytest.mark.parametrize("files_per_batch, merges", [(None, 1), (1, 3)])
+@pytest.mark.parametrize(
+    "name, stream, stored, columns, sql",
+    [
+        ("investor_flows", loaders.stream_investor_flows, "daily_agent", loads.AGENT_COLUMNS, loads.INVESTOR_FLOW_LOAD_SQL),
+    ],
+)
+def test_a_backlog_of_files_is_merged_once(
+    spark, sf_small, tmp_path, monkeypatch, name, stream, stored, columns, sql, files_per_batch, merges
+):
+    Inputs(spark, sf_small).table(name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    merged = []
+    merge_rows = loaders.merge_rows
+    monkeypatch.setattr(loaders, "merge_rows", lambda *args: merged.append(1) or merge_rows(*args))
+    store = TableStore(spark, str(tmp_path / "store"))
+    stream(spark, loaders.landed_files(str(tmp_path), name), store, files_per_batch)
+    assert len(merged) == merges
+    assert assert_same_rows(store.read(stored).select(*columns), sql, sf_small)
+
+
 def test_files_landing_between_loads_equal_one_load(spark, sf_small, tmp_path, fresh_store, split_feed):
     landing = tmp_path / "landing" / "price_feed.parquet"
     landing.mkdir(parents=True)
