@@ -53,6 +53,7 @@ def test_files_streamed_one_by_one_equal_one_load(spark, sf_small, tmp_path, fre
 @pytest.mark.parametrize(
     "name, stream, stored, columns, sql",
     [
+        ("price_feed", loaders.stream_price_feed, "daily_price", loads.BAR_COLUMNS, loads.DAILY_PRICE_LOAD_SQL),
         ("investor_flows", loaders.stream_investor_flows, "daily_agent", loads.AGENT_COLUMNS, loads.INVESTOR_FLOW_LOAD_SQL),
     ],
 )
