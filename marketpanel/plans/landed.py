@@ -38,17 +38,17 @@ class KeyedLoad:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     date: str
-    reduce: Callable[[DataFrame], DataFrame]
+    conform: Callable[[DataFrame], DataFrame]
 
 
 PRICES = KeyedLoad(
     "price_feed", "daily_price", ("code", "date"),
     ("received_at", "run_id", "volume", "traded_value", "open", "high", "low", "close", "chg"),
-    "date", lambda rows: loads.latest_bar_per_key(rows, keep_lineage=True),
+    "date", loads.delivered_bars,
 )
 FLOWS = KeyedLoad(
     "investor_flows", "daily_flows", ("code", "trade_date", "investor"),
-    ("received_at", "net_buy", "buy_value", "sell_value"), "trade_date", loads.latest_flows,
+    ("received_at", "net_buy", "buy_value", "sell_value"), "trade_date", loads.delivered_flows,
 )
 
 
@@ -61,7 +61,7 @@ def merge_rows(
     """
     if base_date:
         rows = rows.where(F.col("trade_date") <= F.lit(base_date))
-    batch = load.reduce(rows).withColumn("month", F.date_format(load.date, "yyyy-MM"))
+    batch = load.conform(rows).withColumn("month", F.date_format(load.date, "yyyy-MM"))
     months, last = batch.agg(F.collect_set("month"), F.max(load.date)).first()
     marks = dict(marks or {})
     if "resume" in marks and not base_date:

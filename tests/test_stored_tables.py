@@ -70,6 +70,22 @@ def test_a_backlog_of_files_is_merged_once(
     assert assert_same_rows(store.read(stored).select(*columns), sql, sf_small)
 
 
+def test_a_merge_shuffles_deliveries_once(spark, sf_small, tmp_path, monkeypatch):
+    plans = []
+    merge = TableStore.merge
+
+    def planned(store, name, merged, *args, **kwargs):
+        rows = merged(store.read(name) if store.exists(name) else None)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        merge(store, name, merged, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "merge", planned)
+    store = TableStore(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        loads.load_daily_price(store, Inputs(spark, sf_small).table("price_feed"))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+
+
 def test_files_landing_between_loads_equal_one_load(spark, sf_small, tmp_path, fresh_store, split_feed):
     landing = tmp_path / "landing" / "price_feed.parquet"
     landing.mkdir(parents=True)
