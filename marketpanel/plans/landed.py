@@ -27,6 +27,8 @@ from marketpanel.sources.tables import SCHEMAS, table_path
 from marketpanel.sources.vendor import union_batches
 
 FILES = "path string, modified timestamp"
+# A month of more rows is shared by several tasks, each with its own file.
+TASK_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -57,12 +59,15 @@ def merge_rows(
 ) -> list[str]:
     """Merge all landed ``rows`` into the stored table; returns the months that changed.
 
-    With ``base_date`` the table ends there: later rows are neither taken nor kept.
+    With ``base_date`` the table ends there: later rows are neither taken nor kept. Rows are dealt by
+    month and sorted once, which serves the grouping and the write alike.
     """
     if base_date:
         rows = rows.where(F.col("trade_date") <= F.lit(base_date))
-    batch = load.conform(rows).withColumn("month", F.date_format(load.date, "yyyy-MM"))
-    months, last = batch.agg(F.collect_set("month"), F.max(load.date)).first()
+    month = F.substring(F.col(load.date).cast("string"), 1, 7)
+    batch = load.conform(rows).withColumn("month", month)
+    days = batch.groupBy(load.date).count()
+    months, last, size = days.agg(F.collect_set(month), F.max(load.date), F.sum("count")).first()
     marks = dict(marks or {})
     if "resume" in marks and not base_date:
         marks["resume"] = max(filter(None, [marks["resume"], last and str(last)]), default=None)
@@ -70,10 +75,13 @@ def merge_rows(
         months = sorted({*months, *(m for m in store.partitions(load.stored) if m >= f"{base_date:%Y-%m}")})
 
     def merged(stored: DataFrame | None) -> DataFrame:
-        both = last_per_key(added(stored, batch), list(load.keys), list(load.order))
+        total = (size or 0) + (stored.count() if stored else 0)
+        shares = 1 + total // (TASK_ROWS * max(len(months), 1))
+        dealt = added(stored, batch).withColumn("share", F.pmod(F.hash("code"), F.lit(shares))).repartition("month", "share")
+        both = last_per_key(dealt, ["month", *load.keys, "share"], list(load.order)).drop("share")
         return both.where(F.col(load.date) <= F.lit(base_date)) if base_date else both
 
-    store.merge(load.stored, merged, ["month"], months, marks, sort_by=["code", load.date])
+    store.merge(load.stored, merged, ["month"], months, marks, sort_by=["code", load.date], dealt=True)
     return months
 
 

@@ -86,6 +86,20 @@ def test_a_merge_shuffles_deliveries_once(spark, sf_small, tmp_path, monkeypatch
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
 
 
+def test_stored_deliveries_are_moved_and_sorted_once(spark, sf_small, tmp_path, monkeypatch):
+    plans = []
+    frame = type(spark.range(1))
+    sort = frame.sortWithinPartitions
+
+    def planned(rows, *columns):
+        plans.append(sort(rows, *columns)._jdf.queryExecution().executedPlan().toString())
+        return sort(rows, *columns)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", planned)
+    landed.merge_rows(TableStore(spark, str(tmp_path / "store")), landed.PRICES, Inputs(spark, sf_small).table("price_feed"))
+    assert [(plan.count("Exchange "), plan.count("Sort [")) for plan in plans] == [(1, 1)]
+
+
 def test_files_landing_between_loads_equal_one_load(spark, sf_small, tmp_path, fresh_store, split_feed):
     landing = tmp_path / "landing" / "price_feed.parquet"
     landing.mkdir(parents=True)
