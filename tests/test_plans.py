@@ -54,3 +54,18 @@ def test_screen_pushes_dates_and_prunes_columns(spark, sf_small):
     flows_scan = [line for line in text.splitlines() if "investor_flows" in line and "FileScan" in line]
     assert flows_scan and all("trade_date" in line and "GreaterThan" in line for line in flows_scan)
     assert all("sell_value" not in line for line in flows_scan)
+
+
+def rsi_orders(spark, data_dir):
+    return rules._rule_orders(spark, data_dir, rules.PRESETS["rsi"])[1]
+
+
+# Two sorts make the daily prices, and one puts each code's bars in date order.
+@pytest.mark.parametrize(
+    "job, sorts",
+    [
+        (series.stock_drawdown, 3),
+    ],
+)
+def test_bars_are_put_in_order_once(spark, sf_small, job, sorts):
+    assert plan_of(job(spark, sf_small)).count("Sort [") == sorts
