@@ -2,15 +2,14 @@
 
 Exponential-type indicators (EMA, Wilder smoothing, MACD, RSI, ATR) follow the
 linear recurrence ``y_t = (1 - a) * y_(t-1) + a * x_t`` from a seed. Instead of a
-sequential scan per code, the recurrence is evaluated with window aggregates:
-
-``y_t = sum_j (1 - a)^(t - j) * u_j`` where ``u`` is the seed at the seed bar and
-``a * x`` after it. Bars are cut into chunks of ``B`` bars, short enough that
-``(1 - a)^-B`` stays finite and long enough that ``(1 - a)^B`` is below 1e-26, so
-a chunk's running sum of ``u_j * (1 - a)^-(offset_j)`` plus the previous chunk's
-final value reproduces the recurrence to double precision. Both passes are plain
-JVM window functions (a running sum within ``(code, chunk)`` and a running
-``last`` within ``code``), so they stay in generated code and spill like any sort.
+sequential scan per code, the recurrence is evaluated with window functions:
+
+``y_t = sum_j (1 - a)^j * u_(t-j)`` where ``u`` is the seed at the seed bar and
+``a * x`` after it. The sum over one bar is ``u``; the sum over four times as many
+bars adds up four shorter ones, each shrunk by its age. A few such steps reach back
+so far that ``(1 - a)^j`` is below 1e-26, which gives the recurrence to double
+precision. Every step looks at earlier bars of the same ``(code, date)`` order, so a
+task sorts its bars once, however many recurrences follow each other.
 """
 
 from __future__ import annotations
@@ -34,9 +33,10 @@ from marketpanel.operators.series import (
     with_trailing_extreme,
 )
 
-# Chunks keep (1 - a)^B below e^-60 and (1 - a)^-(B-1) below e^650.
+# Inputs count until (1 - a)^j is below e^-60.
 _DECAY_EXPONENT = 60.0
-_MAX_EXPONENT = 650.0
+# Shorter sums added up in one step.
+_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -64,67 +64,35 @@ def wilder_alpha(n: int) -> float:
     return 1.0 / n
 
 
-def _drive(spec: Smoothing, w: Window) -> tuple[Column, Column]:
-    """The driving term ``u`` and the reported-from flag of one recurrence."""
+def _drive(spec: Smoothing, w: Window) -> Column:
+    """The driving term ``u`` of one recurrence."""
     x = F.col(spec.x).cast("double")
     if spec.seed == "mean":
         seen = F.count(x).over(running(w))
         seed = F.sum(x).over(running(w)) / spec.n
         u = F.when(x.isNotNull() & (seen == spec.n), seed).when(seen > spec.n, F.lit(spec.alpha) * x)
-        return F.coalesce(u, F.lit(0.0)), seen >= spec.n
+        return F.coalesce(u, F.lit(0.0))
     if spec.seed == "zero":
-        i = F.row_number().over(w)
-        u = F.when(i > 1, F.coalesce(F.lit(spec.alpha) * x, F.lit(0.0))).otherwise(F.lit(0.0))
-        return u, i >= spec.n
+        return F.when(F.row_number().over(w) > 1, F.coalesce(F.lit(spec.alpha) * x, F.lit(0.0))).otherwise(F.lit(0.0))
     raise ValueError(f"unknown seed {spec.seed!r}")
 
 
 def smooth(df: DataFrame, specs: list[Smoothing], key: str = "code", order: str = "date") -> DataFrame:
     """Add one column per recurrence in ``specs`` (see module docstring)."""
     w = by_key(key, order)
-    out = df.withColumn("_i", F.row_number().over(w))
-    for s in specs:
-        u, ok = _drive(s, w)
-        out = out.withColumn(f"_u_{s.out}", u).withColumn(f"_ok_{s.out}", ok)
-    groups: list[list[Smoothing]] = []
-    for s in sorted(specs, key=lambda s: s.alpha):
-        for g in groups:
-            c_min = -math.log1p(-g[0].alpha) if g[0].alpha < 1 else math.inf
-            c = -math.log1p(-s.alpha) if s.alpha < 1 else math.inf
-            if c < math.inf and c_min < math.inf and c * (math.ceil(_DECAY_EXPONENT / c_min) - 1) <= _MAX_EXPONENT:
-                g.append(s)
-                break
-        else:
-            groups.append([s])
-    for g in groups:
-        out = _smooth_group(out, g, key, order, w)
-    return out.drop("_i", *[f"_u_{s.out}" for s in specs], *[f"_ok_{s.out}" for s in specs])
-
-
-def _smooth_group(df: DataFrame, specs: list[Smoothing], key: str, order: str, w: Window) -> DataFrame:
-    if specs[0].alpha >= 1.0:
+    out = df.withColumns({s.out: _drive(s, w) for s in specs})
+    reach = {s.out: math.ceil(_DECAY_EXPONENT / -math.log1p(-s.alpha)) if s.alpha < 1 else 1 for s in specs}
+    width = 1
+    while width < max(reach.values()):
+        longer = {}
         for s in specs:
-            df = df.withColumn(s.out, F.when(F.col(f"_ok_{s.out}"), F.col(f"_u_{s.out}")))
-        return df
-    c_min = -math.log1p(-specs[0].alpha)
-    size = max(1, math.ceil(_DECAY_EXPONENT / c_min))
-    tag = f"_b{size}"
-    df = df.withColumn(f"{tag}_chunk", F.floor((F.col("_i") - 1) / size)).withColumn(
-        f"{tag}_off", (F.col("_i") - 1) - F.col(f"{tag}_chunk") * size
-    )
-    off = F.col(f"{tag}_off").cast("double")
-    within = Window.partitionBy(key, f"{tag}_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    for s in specs:
-        c = -math.log1p(-s.alpha)
-        local = F.sum(F.col(f"_u_{s.out}") * F.exp(off * c)).over(within) * F.exp(-off * c)
-        df = df.withColumn(f"_loc_{s.out}", local)
-    for s in specs:
-        c = -math.log1p(-s.alpha)
-        prev = F.last(F.when(F.col(f"{tag}_off") == size - 1, F.col(f"_loc_{s.out}")), True).over(before)
-        value = F.col(f"_loc_{s.out}") + F.exp(-(off + 1.0) * c) * F.coalesce(prev, F.lit(0.0))
-        df = df.withColumn(s.out, F.when(F.col(f"_ok_{s.out}"), value))
-    return df.drop(f"{tag}_chunk", f"{tag}_off", *[f"_loc_{s.out}" for s in specs])
+            ages = range(width, min(_PARTS * width, reach[s.out]), width)
+            older = [F.lag(s.out, age, 0.0).over(w) * (1 - s.alpha) ** age for age in ages]
+            longer[s.out] = sum(older, F.col(s.out))
+        out = out.withColumns(longer)
+        width *= _PARTS
+    started = {"mean": lambda s: F.count(s.x), "zero": lambda s: F.count(F.lit(1))}
+    return out.withColumns({s.out: F.when(started[s.seed](s).over(running(w)) >= s.n, F.col(s.out)) for s in specs})
 
 
 # ----------------------------------------------------------------- indicators

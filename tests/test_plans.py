@@ -65,6 +65,7 @@ def rsi_orders(spark, data_dir):
     "job, sorts",
     [
         (series.stock_drawdown, 3),
+        (indicators.smma, 3),
     ],
 )
 def test_bars_are_put_in_order_once(spark, sf_small, job, sorts):
