@@ -67,6 +67,7 @@ def rsi_orders(spark, data_dir):
         (series.stock_drawdown, 3),
         (indicators.smma, 3),
         (indicators.macd, 3),
+        (rules.long_short_positions, 4),
     ],
 )
 def test_bars_are_put_in_order_once(spark, sf_small, job, sorts):
