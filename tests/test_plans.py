@@ -69,6 +69,7 @@ def rsi_orders(spark, data_dir):
         (indicators.macd, 3),
         (rules.long_short_positions, 4),
         (indicators.rsi, 3),
+        (rules.rsi_signals, 3),
     ],
 )
 def test_bars_are_put_in_order_once(spark, sf_small, job, sorts):
