@@ -70,6 +70,7 @@ def rsi_orders(spark, data_dir):
         (rules.long_short_positions, 4),
         (indicators.rsi, 3),
         (rules.rsi_signals, 3),
+        (rsi_orders, 3),
     ],
 )
 def test_bars_are_put_in_order_once(spark, sf_small, job, sorts):
