@@ -1,17 +1,21 @@
 """Correlation of every pair of series over a shared calendar, for thousands of series.
 
-Series are dealt into blocks by a hash of their key. Each pair of blocks is one task, which holds two
-blocks of aligned series and multiplies them as matrices; a series travels once per block. A series
-is bounded by the calendar, some 250 dates a year, and stays in its stored form until its task.
+Series are dealt into blocks by a hash of their key. Each block is aligned once and stored as one
+matrix, and every pair of blocks is multiplied where both are read, so series are shuffled once,
+however many blocks there are. A series is bounded by the calendar, some 250 dates a year.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.session import keep_table, scratch_folder
+
 BLOCK = 256
 
 
@@ -47,26 +51,32 @@ def correlation_pairs(df: DataFrame, key: str, order: str, value: str, block: in
         F.col("points.day").alias("days"),
         F.col("points.value").alias("values"),
         F.size(calendar.scalar()).alias("dates"),
-        F.pmod(F.xxhash64(key), blocks).cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        F.pmod(F.xxhash64(key), blocks).cast("int").alias("block"),
     )
-    sides = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
-    def multiply(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("name", ignore_index=True)
+    def align(frame: pd.DataFrame) -> pd.DataFrame:
         filled = frame["days"].map(len).to_numpy() > 0
         units = np.full((len(frame), int(frame["dates"].iloc[0])), np.nan)
         if filled.any():
             units[filled] = aligned_units(frame[filled], units.shape[1])
-        own = frame["own"].to_numpy()
-        a, b = np.triu_indices(len(frame), 1)
-        across = (own[a] != own[b]) | (frame["low"].iloc[0] == frame["high"].iloc[0])
-        a, b = a[across], b[across]
-        r = np.clip((units @ units.T)[a, b], -1, 1)
-        names = frame["name"].to_numpy()
-        return pd.DataFrame({"a": names[a], "b": names[b], "r": r})
-
-    pairs = sides.groupBy("low", "high").applyInPandas(multiply, "a string, b string, r double")
+        return pd.DataFrame({"block": frame["block"].iloc[:1], "names": [frame["name"].to_numpy()], "units": [units.tobytes()]})
+
+    def multiply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for pair in frame.itertuples(index=False):
+                left, right = (np.frombuffer(u).reshape(len(n), -1) for u, n in ((pair.units, pair.names), (pair.units_b, pair.names_b)))
+                r = np.clip(left @ right.T, -1, 1)
+                a, b = np.triu_indices(len(left), 1) if pair.block == pair.block_b else map(np.ravel, np.indices(r.shape))
+                names, others = pair.names[a], pair.names_b[b]
+                first = names < others
+                yield pd.DataFrame({"a": np.where(first, names, others), "b": np.where(first, others, names), "r": r[a, b]})
+
+    packed = dealt.groupBy("block").applyInPandas(align, "block int, names array<string>, units binary")
+    stored = keep_table(packed, f"{scratch_folder(df.sparkSession, 'correlation')}/blocks")
+    others = stored.select(*[F.col(c).alias(f"{c}_b") for c in stored.columns])
+    # pairs read their blocks from storage; any other join would send blocks through a shuffle or the driver
+    both = stored.join(others.hint("shuffle_replicate_nl"), F.col("block") <= F.col("block_b"))
+    pairs = both.mapInPandas(multiply, "a string, b string, r double")
     return pairs.select("a", "b", F.when(~F.isnan("r"), F.col("r")).alias("r"))
 
 

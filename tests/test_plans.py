@@ -75,3 +75,8 @@ def rsi_orders(spark, data_dir):
 )
 def test_bars_are_put_in_order_once(spark, sf_small, job, sorts):
     assert plan_of(job(spark, sf_small)).count("Sort [") == sorts
+
+
+def test_pairs_of_series_are_not_shuffled(spark, sf_small):
+    plan = plan_of(series.code_correlation_matrix(spark, sf_small))
+    assert "CartesianProduct" in plan and "Exchange" not in plan
