@@ -256,12 +256,11 @@ def candidate_orders(bars: DataFrame, entry: Column, exit_: Column, p: Preset, s
     if p.mode == "exclusive":
         fill_price, fill_date = F.col("close").cast("double"), F.col("date")
     else:
-        # The next bar that trades (halted bars have no open); a descending running
-        # frame finds it in one pass instead of a frame reaching to the series end.
-        later = Window.partitionBy("code").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        # The next bar that trades (halted bars have no open), found in the order that the bars have already.
         tradable = (F.col("volume") > 0) & (F.col("open") > 0)
-        nxt = F.last(F.when(tradable, F.struct(F.col("open").cast("double").alias("o"), F.col("date").alias("d"))), True)
-        bars = bars.withColumn("_next", nxt.over(later))
+        fill = F.when(tradable, F.struct(F.col("open").cast("double").alias("o"), F.col("date").alias("d")))
+        following = F.expr("lead(_fill) IGNORE NULLS OVER (PARTITION BY code ORDER BY date)")
+        bars = bars.withColumn("_fill", fill).withColumn("_next", following)
         fill_price, fill_date = F.col("_next.o"), F.col("_next.d")
     out = bars.select(
         "code", "date",

@@ -60,6 +60,14 @@ def rsi_orders(spark, data_dir):
     return rules._rule_orders(spark, data_dir, rules.PRESETS["rsi"])[1]
 
 
+def bollinger_orders(spark, data_dir):
+    return rules._rule_orders(spark, data_dir, rules.PRESETS["bollinger"])[1]
+
+
+def sma_orders(spark, data_dir):
+    return rules._rule_orders(spark, data_dir, rules.PRESETS["sma15"])[1]
+
+
 # Two sorts make the daily prices, and one puts each code's bars in date order.
 @pytest.mark.parametrize(
     "job, sorts",
@@ -71,6 +79,8 @@ def rsi_orders(spark, data_dir):
         (indicators.rsi, 3),
         (rules.rsi_signals, 3),
         (rsi_orders, 3),
+        (bollinger_orders, 3),
+        (sma_orders, 3),
     ],
 )
 def test_bars_are_put_in_order_once(spark, sf_small, job, sorts):
