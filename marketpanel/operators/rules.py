@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -278,12 +279,8 @@ def trade_ledger(orders: DataFrame, p: Preset) -> DataFrame:
 
 
 # ---------------------------------------------------------------- equity
-def equity_curve(bars: DataFrame, ledger: DataFrame, p: Preset) -> DataFrame:
-    """Cash plus position value at each bar's close, with running peak and drawdown.
-
-    Fills become cash and share deltas on their fill date; running sums over
-    the bars give cash and shares held at each close.
-    """
+def _account_moves(ledger: DataFrame, p: Preset) -> DataFrame:
+    """What each fill adds to the account's cash and shares, on its fill date."""
     t = ledger.where(F.col("status") != "rejected")
     sign = F.when(F.col("direction") == "long", 1).otherwise(-1)
     entries = t.select(
@@ -296,25 +293,50 @@ def equity_curve(bars: DataFrame, ledger: DataFrame, p: Preset) -> DataFrame:
         (sign * F.col("size") * F.col("exit_price") - F.col("size") * F.col("exit_price") * p.commission).alias("d_cash"),
         (-sign * F.col("size")).alias("d_shares"),
     )
-    deltas = entries.unionByName(exits).groupBy("code", "date").agg(
-        F.sum("d_cash").alias("d_cash"), F.sum("d_shares").alias("d_shares")
+    return entries.unionByName(exits)
+
+
+def equity_curve(bars: DataFrame, ledger: DataFrame, p: Preset) -> DataFrame:
+    """Cash plus position value at each bar's close, with running peak and drawdown."""
+    return equity_curves(bars, [(ledger, p)])
+
+
+def equity_curves(bars: DataFrame, accounts: list[tuple[DataFrame, Preset]]) -> DataFrame:
+    """The equity curve of every account, one row per bar and account.
+
+    Fills become cash and share deltas on their fill date; running sums over
+    the bars give cash and shares held at each close. All accounts are summed
+    over the same rows, so the bars are sorted once for any number of them.
+    """
+    moves = reduce(
+        DataFrame.unionByName,
+        [_account_moves(ledger, p).withColumn("account", F.lit(i)) for i, (ledger, p) in enumerate(accounts)],
+    )
+    numbers = range(len(accounts))
+    deltas = moves.groupBy("code", "date").agg(
+        *[F.sum(F.when(F.col("account") == i, F.col(d))).alias(f"{d}_{i}") for i in numbers for d in ("d_cash", "d_shares")]
     )
-    w = by_key("code")
+    so_far = running(by_key("code"))
     curve = bars.select("code", "date", "close").join(deltas, ["code", "date"], "left")
-    curve = curve.withColumn("cash", p.cash + F.sum(F.coalesce("d_cash", F.lit(0.0))).over(running(w)))
-    curve = curve.withColumn("shares", F.sum(F.coalesce("d_shares", F.lit(0))).over(running(w)).cast("long"))
-    curve = curve.withColumn("equity", F.col("cash") + F.col("shares") * F.col("close"))
-    curve = curve.withColumn("peak", F.max("equity").over(running(w)))
-    curve = curve.withColumn("drawdown", safe_div("equity", "peak") - 1)
-    return curve.select(
-        "code", F.lit(p.rule).alias("rule"), "date", "close", "cash", "shares", "equity", "peak", "drawdown"
+    held = {}
+    for i, (_, p) in enumerate(accounts):
+        held[f"cash_{i}"] = p.cash + F.sum(F.coalesce(f"d_cash_{i}", F.lit(0.0))).over(so_far)
+        held[f"shares_{i}"] = F.sum(F.coalesce(f"d_shares_{i}", F.lit(0))).over(so_far).cast("long")
+    curve = curve.withColumns(held)
+    curve = curve.withColumns({f"equity_{i}": F.col(f"cash_{i}") + F.col(f"shares_{i}") * F.col("close") for i in numbers})
+    curve = curve.withColumns({f"peak_{i}": F.max(f"equity_{i}").over(so_far) for i in numbers})
+    values = ("cash", "shares", "equity", "peak")
+    rows = [
+        F.struct(F.lit(p.rule).alias("rule"), *[F.col(f"{v}_{i}").alias(v) for v in values]) for i, (_, p) in enumerate(accounts)
+    ]
+    return curve.select("code", "date", "close", F.inline(F.array(*rows))).select(
+        "code", "rule", "date", "close", *values, (safe_div("equity", "peak") - 1).alias("drawdown")
     )
 
 
-def strategy_summary(curve: DataFrame, ledger: DataFrame, p: Preset) -> DataFrame:
-    """Per code: start and final value, returns, maximum drawdown, exposure and trade statistics."""
+def strategy_summary(curve: DataFrame, ledger: DataFrame, *presets: Preset) -> DataFrame:
+    """Per code and rule of ``presets``: start and final value, returns, maximum drawdown, exposure and trade statistics."""
     eq = curve.groupBy("code", "rule").agg(
-        F.lit(p.cash).alias("start_value"),
         F.max_by("equity", "date").alias("final_value"),
         F.min_by("close", "date").alias("_first_close"),
         F.max_by("close", "date").alias("_last_close"),
@@ -323,7 +345,7 @@ def strategy_summary(curve: DataFrame, ledger: DataFrame, p: Preset) -> DataFram
         F.count(F.lit(1)).alias("bars"),
     )
     closed = F.col("status") == "closed"
-    tr = ledger.groupBy("code").agg(
+    tr = ledger.groupBy("code", "rule").agg(
         F.count_if(F.col("status") != "rejected").alias("trade_count"),
         F.count_if(closed).alias("closed_trades"),
         F.count_if(F.col("status") == "rejected").alias("rejected_orders"),
@@ -334,7 +356,8 @@ def strategy_summary(curve: DataFrame, ledger: DataFrame, p: Preset) -> DataFram
         F.sum(F.when(closed & (F.col("net_pnl") > 0), F.col("net_pnl"))).alias("_gain"),
         F.sum(F.when(closed & (F.col("net_pnl") < 0), -F.col("net_pnl"))).alias("_loss"),
     )
-    out = eq.join(tr, "code", "left")
+    start = F.coalesce(*[F.when(F.col("rule") == p.rule, F.lit(p.cash)) for p in presets])
+    out = eq.join(tr, ["code", "rule"], "left").withColumn("start_value", start)
     return out.select(
         "code", "rule", "start_value", "final_value",
         ((F.col("final_value") / F.col("start_value") - 1) * 100).alias("return_pct"),

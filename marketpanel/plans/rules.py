@@ -11,6 +11,7 @@ Three preset accounts mirror the rules the desk evaluates:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -228,18 +229,25 @@ def _rule_orders(
 PRESETS = {p.rule: p for p in (rules.RSI_PRESET, rules.BOLLINGER_PRESET, rules.SMA_PRESET)}
 
 
-def rule_account(spark: SparkSession, data_dir: str, rule: str, bars: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Ledger, equity curve and summary of one preset rule.
+def _stored_ledger(
+    spark: SparkSession, data_dir: str, preset: rules.Preset, bars: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The bars and the ledger of one preset rule.
 
     The ledger is written once as a stored table and read back, so the grouped
     scan runs once however many outputs (equity, summary) read it, and the
     outputs' lineage starts at the stored table.
     """
-    preset = PRESETS[rule]
     bars, orders = _rule_orders(spark, data_dir, preset, bars)
     store = store_for(spark, data_dir)
-    store.overwrite(f"trade_ledger_{rule}", rules.trade_ledger(orders, preset))
-    ledger = store.read(f"trade_ledger_{rule}")
+    store.overwrite(f"trade_ledger_{preset.rule}", rules.trade_ledger(orders, preset))
+    return bars, store.read(f"trade_ledger_{preset.rule}")
+
+
+def rule_account(spark: SparkSession, data_dir: str, rule: str, bars: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Ledger, equity curve and summary of one preset rule."""
+    preset = PRESETS[rule]
+    bars, ledger = _stored_ledger(spark, data_dir, preset, bars)
     curve = rules.equity_curve(bars, ledger, preset)
     return {"ledger": ledger, "equity": curve, "summary": rules.strategy_summary(curve, ledger, preset)}
 
@@ -249,11 +257,12 @@ def _all_rules(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
     store = store_for(spark, data_dir)
     store.overwrite("rule_bars", _bars(spark, data_dir))
     bars = store.read("rule_bars")
-    out = None
-    for rule in PRESETS:
-        df = rule_account(spark, data_dir, rule, bars)[part]
-        out = df if out is None else out.unionByName(df)
-    return out
+    accounts = [(_stored_ledger(spark, data_dir, preset, bars)[1], preset) for preset in PRESETS.values()]
+    ledger = reduce(DataFrame.unionByName, [ledger for ledger, _ in accounts])
+    if part == "ledger":
+        return ledger
+    curves = rules.equity_curves(bars, accounts)
+    return curves if part == "equity" else rules.strategy_summary(curves, ledger, *PRESETS.values())
 
 
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,9 @@ def test_bars_are_put_in_order_once(spark, sf_small, job, sorts):
 def test_pairs_of_series_are_not_shuffled(spark, sf_small):
     plan = plan_of(series.code_correlation_matrix(spark, sf_small))
     assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("job", [rules.equity_curve, rules.strategy_summary])
+def test_accounts_share_one_order_of_bars(spark, sf_small, job):
+    plan = plan_of(job(spark, sf_small))
+    assert len(re.findall(r"Sort \[code#\d+ ASC NULLS FIRST, date#\d+ ASC NULLS FIRST\], false", plan)) == 1
